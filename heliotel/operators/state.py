@@ -31,8 +31,8 @@ def latest_upsert(state: DataFrame, updates: DataFrame, catalog: Catalog, order:
     """
     now = F.current_timestamp() if now is None else now
     cols = ["timestamp"] + [s.name for s in catalog.signals]
-    ordkey = F.struct(*[F.col(c) for c in order])
-    aggs = [F.max_by(F.col(q(c)), F.when(F.col(q(c)).isNotNull(), ordkey)).alias(c)
+    ordkey = "struct(" + ", ".join(q(c) for c in order) + ")"
+    aggs = [F.expr(f"max_by({q(c)}, CASE WHEN {q(c)} IS NOT NULL THEN {ordkey} END) AS {q(c)}")
             for c in cols if c in updates.columns]
     new = updates.groupBy(F.col(key).alias("id")).agg(*aggs).withColumn("_new", F.lit(True))
     old = state.withColumn("_old", F.lit(True))

@@ -118,26 +118,27 @@ def typed_lines(lines: DataFrame, files: DataFrame, catalog: Catalog) -> DataFra
     f = files.select("file_id", source_key("source_id").alias("source_id"), "received_at")
     d = data_lines(lines).join(pos, "file_id", "left").join(f, "file_id", "left")
     wanted = [TIMESTAMP] + catalog.names
-    cells = [F.expr(f"CASE WHEN coalesce(_pos[{i}], 0) > 0 THEN try_element_at(cells, _pos[{i}]) END AS _c{i}")
-             for i in range(len(wanted))]
-    d = d.select("file_id", "line_no", "source_id", "received_at", "line", *cells)
+    keep = ["file_id", "line_no", "source_id", "received_at", "line"]
+    # Plain SQL text throughout: one call per projection keeps plan building cheap.
+    d = d.selectExpr(*keep, *[f"CASE WHEN coalesce(_pos[{i}], 0) > 0 THEN try_element_at(cells, _pos[{i}]) END AS _c{i}"
+                              for i in range(len(wanted))])
     pattern = sql_str(PLAIN_DECIMAL)
     vals = []
     for i in range(len(wanted)):
-        c = f"_c{i}"
-        vals.append(F.expr(f"CASE WHEN {c} RLIKE {pattern} THEN CAST({c} AS DOUBLE) END AS _v{i}"))
-        vals.append(F.expr(f"({c} IS NULL OR {c} = '' OR {c} RLIKE {pattern}) AS _ok{i}"))
-    d = d.select("file_id", "line_no", "source_id", "received_at", "line", *vals)
-    ts_reason = ("CASE WHEN NOT _ok0 THEN 'timestamp:not_number' "
+        vals.append(f"CASE WHEN _c{i} RLIKE {pattern} THEN CAST(_c{i} AS DOUBLE) END AS _v{i}")
+        vals.append(f"(_c{i} IS NULL OR _c{i} = '') AS _e{i}")
+    d = d.selectExpr(*keep, *vals)
+    ts_reason = ("CASE WHEN _v0 IS NULL AND NOT _e0 THEN 'timestamp:not_number' "
                  "WHEN _v0 IS NULL THEN 'timestamp:missing' "
                  "WHEN _v0 <> floor(_v0) THEN 'timestamp:not_integer' "
                  "WHEN abs(_v0) >= 9.2e18D THEN 'timestamp:out_of_range' END")
-    reasons = [ts_reason] + [reason_sql(s, f"_v{i + 1}", f"_ok{i + 1}") for i, s in enumerate(catalog.signals)]
-    typed = [F.expr(f"CASE WHEN ({ts_reason}) IS NULL THEN CAST(_v0 AS BIGINT) END AS `timestamp`")]
-    typed += [F.expr(f"CASE WHEN ({r}) IS NULL THEN {typed_sql(s, f'_v{i + 1}')} END AS {q(s.name)}")
+    reasons = [ts_reason] + [reason_sql(s, f"_v{i + 1}", f"_v{i + 1} IS NOT NULL OR _e{i + 1}")
+                             for i, s in enumerate(catalog.signals)]
+    typed = [f"CASE WHEN ({ts_reason}) IS NULL THEN CAST(_v0 AS BIGINT) END AS `timestamp`"]
+    typed += [f"CASE WHEN ({r}) IS NULL THEN {typed_sql(s, f'_v{i + 1}')} END AS {q(s.name)}"
               for i, (s, r) in enumerate(zip(catalog.signals, reasons[1:]))]
-    errors = F.expr(f"array_compact(array({', '.join(reasons)}))").alias("errors")
-    return d.select("file_id", "line_no", "source_id", "received_at", "line", *typed, errors)
+    errors = f"array_compact(array({', '.join(reasons)})) AS errors"
+    return d.selectExpr(*keep, *typed, errors)
 
 
 def layout_profile(lines: DataFrame, catalog: Catalog) -> DataFrame:
