@@ -205,3 +205,21 @@ def frame_dedup(spark: SparkSession, root: str) -> DataFrame:
             .agg(F.min(F.struct("received_at", "seq")).alias("first"), F.count("*").alias("copies"),
                  F.sum("n").alias("deliveries"))
             .select(F.col("first.seq").alias("kept_seq"), "source_id", "timestamp", "copies", "deliveries"))
+
+
+def catalog_load(spark: SparkSession, root: str) -> DataFrame:
+    """The catalog as a typed lookup table: category, subsystem, Spark type, class, has_range."""
+    from heliotel.functions.catalog import catalog_load as load
+    return load(read_table(spark, root, "signal_catalog"))
+
+
+def conform_types(spark: SparkSession, root: str) -> DataFrame:
+    """Every delivered frame (one per seq) typed against the catalog, with its errors list."""
+    frames, cat = _inputs(spark, root)
+    return conform.conform_types(frames, cat).distinct()
+
+
+def fill_nominal(spark: SparkSession, root: str) -> DataFrame:
+    """Accepted frames with unsupplied readings filled where the default is certain."""
+    frames, cat = _inputs(spark, root)
+    return signals.fill_nominal(conform.accepted_frames(frames, cat), cat)
