@@ -101,3 +101,16 @@ def stream_minute_rollup(spark: SparkSession, root: str, base: str | None = None
     schema = "source_id string, minute_start bigint, frames bigint, avg_speed double, max_speed double, " \
              "last_soc double, avg_pack_power double"
     return spark.read.schema(schema).parquet(out)
+
+
+def stream_latest(spark: SparkSession, root: str, base: str | None = None) -> DataFrame:
+    """Keep the current-state table up to date from the feed; returns the newest state."""
+    base = base or run_dir(spark, "stream_latest")
+    cat = read_catalog(spark, root)
+    initial = read_table(spark, root, "telemetry_state")
+    state_root = f"{base}/telemetry_state"
+    _run(_stream(spark, root, "telemetry_frames"),
+         sf.state_upsert_batch(spark, cat, sf.FeedBatches(spark, base), initial, state_root, f"{base}/changes"),
+         f"{base}/_checkpoint")
+    newest = sf.latest_snapshot_dir(spark, state_root)
+    return spark.read.schema(initial.schema).parquet(newest) if newest else initial

@@ -239,3 +239,40 @@ def minute_rollup_stream(frames_stream: DataFrame, catalog: Catalog, delay: str
               F.avg("pack_power").alias("avg_pack_power")))
     return g.select("source_id", F.unix_millis(F.col("w.start")).alias("minute_start"), "frames",
                     "avg_speed", "max_speed", "last_soc", "avg_pack_power")
+
+
+def latest_snapshot_dir(spark: SparkSession, root: str, before: int | None = None) -> str | None:
+    """The newest complete state snapshot ``<root>/batch_id=<n>`` (with ``_SUCCESS``), n < ``before``."""
+    jvm = spark.sparkContext._jvm
+    p = jvm.org.apache.hadoop.fs.Path(f"{root}/batch_id=*/_SUCCESS")
+    fs = p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    found = fs.globStatus(p) or []
+    ids = [int(s.getPath().getParent().getName().split("=", 1)[1]) for s in found]
+    ids = [i for i in ids if before is None or i < before]
+    return f"{root}/batch_id={max(ids)}" if ids else None
+
+
+def state_upsert_batch(spark: SparkSession, catalog: Catalog, batches: FeedBatches, initial_state: DataFrame,
+                       state_root: str, changes_path: str):
+    """foreachBatch function keeping the current-state table up to date.
+
+    Each batch merges its new accepted frames into the newest complete
+    snapshot and writes the change rows first and the new snapshot
+    (``<state_root>/batch_id=N``) last; the snapshot being read is never
+    overwritten, and a replayed batch whose snapshot is complete is skipped.
+    """
+    from heliotel.operators import state as st
+
+    def handle(batch: DataFrame, batch_id: int) -> None:
+        if path_exists(spark, f"{state_root}/batch_id={batch_id}/_SUCCESS"):
+            return
+        prev_dir = latest_snapshot_dir(spark, state_root, batch_id)
+        prev = spark.read.schema(initial_state.schema).parquet(prev_dir) if prev_dir else initial_state
+        new = batches.new_frames(batch, batch_id)
+        acc = conform.accepted_frames(new.drop("received_date"), catalog)
+        new_state, changes = st.latest_upsert(prev, acc, catalog, ["received_at", "seq"])
+        write_batch(changes, changes_path, batch_id)
+        new_state.write.mode("overwrite").parquet(f"{state_root}/batch_id={batch_id}")
+        batches.record(new.select("seq", "received_date"), batch_id)
+
+    return handle

@@ -1,10 +1,12 @@
 """Streaming jobs over several micro-batches equal their batch counterparts, also after a restart."""
 
+import time
+
 import pytest
 from pyspark.sql import functions as F
 
 from heliotel.functions.catalog import HISTORY_SIGNALS
-from heliotel.plans import feed, streams, uploads
+from heliotel.plans import feed, state, streams, uploads
 from heliotel.sources.tables import read_table
 
 
@@ -14,10 +16,20 @@ def split_root(spark, sf001, tmp_path_factory):
     root = str(tmp_path_factory.mktemp("split"))
     for name in ("signal_catalog", "telemetry_history", "telemetry_state", "upload_files"):
         read_table(spark, sf001, name).write.parquet(f"{root}/{name}.parquet")
-    (read_table(spark, sf001, "telemetry_frames").repartitionByRange(3, "received_at", "seq")
-     .write.parquet(f"{root}/telemetry_frames.parquet"))
-    (read_table(spark, sf001, "upload_lines").repartitionByRange(3, "file_id", "line_no")
-     .write.parquet(f"{root}/upload_lines.parquet"))
+    # Files land one after another in arrival order, as a live feed writes them.
+    frames = read_table(spark, sf001, "telemetry_frames")
+    cuts = frames.approxQuantile("seq", [1 / 3, 2 / 3], 0.0)
+    for lo, hi in zip([None] + cuts, cuts + [None]):
+        part = frames.orderBy("received_at", "seq")
+        part = part.filter(F.col("seq") > lo) if lo is not None else part
+        part = part.filter(F.col("seq") <= hi) if hi is not None else part
+        part.coalesce(1).write.mode("append").parquet(f"{root}/telemetry_frames.parquet")
+        time.sleep(1.1)
+    lines = read_table(spark, sf001, "upload_lines")
+    for k in range(3):
+        (lines.filter(F.col("file_id") % 3 == k).coalesce(1)
+         .write.mode("append").parquet(f"{root}/upload_lines.parquet"))
+        time.sleep(1.1)
     return root
 
 
@@ -45,3 +57,12 @@ def test_csv_stream_equals_batch_upload(spark, split_root, tmp_path):
     want = uploads.csv_batch_upload(spark, split_root, str(tmp_path / "csvbatch"))
     cols = ["file_id", "line_no", "source_id", "timestamp", *HISTORY_SIGNALS, "event_date"]
     assert sorted(got.select(*cols).collect()) == sorted(want.select(*cols).collect())
+
+
+def test_stream_latest_equals_batch_upsert(spark, split_root, tmp_path):
+    base = str(tmp_path / "latest")
+    got = streams.stream_latest(spark, split_root, base).drop("updated_at")
+    want = state.latest_upsert(spark, split_root).drop("updated_at")
+    assert sorted(got.collect()) == sorted(want.collect())
+    again = streams.stream_latest(spark, split_root, base).drop("updated_at")
+    assert sorted(again.collect()) == sorted(got.collect())
