@@ -10,6 +10,7 @@ from __future__ import annotations
 
 import uuid
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -50,14 +51,14 @@ def _typed(spark, root):
 def csv_split_rejects(spark: SparkSession, root: str) -> DataFrame:
     """Data lines that cannot be stored, with the raw line and every reason."""
     t = _typed(spark, root)
-    return (t.filter(F.size("errors") > 0)
+    return (t.filter(~F.col("accepted"))
             .select("file_id", "line_no", "source_id", "line", F.col("errors").alias("reasons")))
 
 
 def ingest_summary(spark: SparkSession, root: str) -> DataFrame:
     """Per upload file: data lines loaded, accepted and failed."""
     t = _typed(spark, root)
-    per = t.groupBy("file_id").agg(F.count("*").alias("loaded"), F.count_if(F.size("errors") == 0).alias("accepted"))
+    per = t.groupBy("file_id").agg(F.count("*").alias("loaded"), F.count_if("accepted").alias("accepted"))
     files = read_table(spark, root, "upload_files").select("file_id", source_key("source_id").alias("source_id"))
     j = files.join(per, "file_id", "left")
     loaded = F.coalesce("loaded", F.lit(0)).cast("long")
@@ -78,15 +79,17 @@ def load_csv_lines(spark: SparkSession, lines: DataFrame, files: DataFrame, cata
     continuing after the table's largest id (in file received_at, file_id, line_no
     order), and quarantine rejected lines. Returns the appended rows with file_id
     and line_no."""
-    t = cl.typed_lines(lines, files, catalog)
-    accepted = t.filter(F.size("errors") == 0).select("file_id", "line_no", "source_id", "received_at",
+    # Kept for the two sinks below (spilling to disk when large); a lost block is recomputed.
+    t = cl.typed_lines(lines, files, catalog).persist(StorageLevel.MEMORY_AND_DISK)
+    accepted = t.filter("accepted").select("file_id", "line_no", "source_id", "received_at",
                                                       "timestamp", *HISTORY_SIGNALS)
     top = hist.max_id(history)
     ided = hist.dense_index(accepted, [F.col("received_at"), F.col("file_id"), F.col("line_no")], top, "id")
     sinks.write_load(_history_out(ided, F.current_timestamp()), history_path, load_id)
-    rejected = t.filter(F.size("errors") > 0).select("file_id", "line_no", "source_id", "line",
+    rejected = t.filter(~F.col("accepted")).select("file_id", "line_no", "source_id", "line",
                                                      F.col("errors").alias("reasons"))
     sinks.write_quarantine(rejected, quarantine_path, load_id, "csv_line")
+    t.unpersist()
     return ided.select("id", "file_id", "line_no", "source_id", "timestamp", *HISTORY_SIGNALS,
                        event_date(F.col("timestamp")).alias("event_date"))
 

@@ -12,10 +12,10 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from heliotel.functions.catalog import Catalog
+from heliotel.functions.catalog import Catalog, Signal
 from heliotel.functions.keys import source_key, strip_ws
 from heliotel.functions.numbers import PLAIN_DECIMAL, leading_number
-from heliotel.operators.conform import q, reason_sql, sql_str, typed_sql
+from heliotel.operators.conform import _bounds, q, sql_str, typed_sql
 
 TIMESTAMP = "timestamp"
 
@@ -105,40 +105,68 @@ def header_positions(lines: DataFrame, catalog: Catalog) -> DataFrame:
     return h.select("file_id", "names", "crlf", "resolved", pos.alias("_pos"))
 
 
+# Status code of one CSV cell. Reasons are looked up from the code, so each
+# cell's number check runs once however often its status is used.
+NOT_SUPPLIED, FITS, NOT_NUMBER, NOT_FINITE, NOT_BOOLEAN, NOT_INTEGER, OUT_OF_RANGE = range(7)
+_REASONS = {NOT_NUMBER: "not_number", NOT_FINITE: "not_finite", NOT_BOOLEAN: "not_boolean",
+            NOT_INTEGER: "not_integer", OUT_OF_RANGE: "out_of_range"}
+
+
+def _code_sql(sig: Signal | None, c: str, pattern: str) -> str:
+    """SQL for the status code of cell ``c`` under ``sig`` (None: the timestamp)."""
+    x = f"CAST({c} AS DOUBLE)"
+    if sig is None or sig.is_integer:
+        if sig is None:
+            lo, hi = "-9.2e18D", "9.2e18D"
+        else:
+            lo, hi = _bounds(sig)
+        check = (f"CASE WHEN {x} <> floor({x}) THEN {NOT_INTEGER} "
+                 f"WHEN {x} < {lo} OR {x} > {hi} THEN {OUT_OF_RANGE} ELSE {FITS} END")
+    elif sig.is_flag:
+        check = f"CASE WHEN {x} IN (0D, 1D) THEN {FITS} ELSE {NOT_BOOLEAN} END"
+    else:
+        check = f"CASE WHEN abs({x}) = double('Infinity') THEN {NOT_FINITE} ELSE {FITS} END"
+    return (f"CASE WHEN {c} IS NULL OR {c} = '' THEN {NOT_SUPPLIED} "
+            f"WHEN NOT ({c} RLIKE {pattern}) THEN {NOT_NUMBER} ELSE {check} END")
+
+
+def _reason_sql(name: str, k: str, missing_is_error: bool) -> str:
+    arr = [sql_str(f"{name}:missing") if missing_is_error else "NULL", "NULL"]
+    arr += [sql_str(f"{name}:{_REASONS[i]}") for i in range(NOT_NUMBER, OUT_OF_RANGE + 1)]
+    return f"element_at(array({', '.join(arr)}), {k} + 1)"
+
+
 def typed_lines(lines: DataFrame, files: DataFrame, catalog: Catalog) -> DataFrame:
     """Data lines typed against the catalog.
 
     Columns: file_id, line_no, source_id (the file's, null read as 'latest'),
     received_at (the file's), line (as stored), timestamp, every signal typed,
-    and ``errors`` (timestamp first, then catalog order). A cell must be a
-    plain decimal number fitting its type; an empty or missing cell means
-    "not supplied". Unknown columns are ignored.
+    ``errors`` (timestamp first, then catalog order) and ``accepted`` (errors
+    empty). A cell must be a plain decimal number fitting its type; an empty
+    or missing cell means "not supplied". Unknown columns are ignored.
+    Filter on ``accepted`` rather than on the errors list: it is the cheaper
+    expression when the optimizer pushes the filter below the projection.
     """
     pos = header_positions(lines, catalog).select("file_id", "_pos")
     f = files.select("file_id", source_key("source_id").alias("source_id"), "received_at")
     d = data_lines(lines).join(pos, "file_id", "left").join(f, "file_id", "left")
-    wanted = [TIMESTAMP] + catalog.names
+    wanted = [None] + catalog.signals
     keep = ["file_id", "line_no", "source_id", "received_at", "line"]
+    cells = [f"_c{i}" for i in range(len(wanted))]
     # Plain SQL text throughout: one call per projection keeps plan building cheap.
     d = d.selectExpr(*keep, *[f"CASE WHEN coalesce(_pos[{i}], 0) > 0 THEN try_element_at(cells, _pos[{i}]) END AS _c{i}"
                               for i in range(len(wanted))])
     pattern = sql_str(PLAIN_DECIMAL)
-    vals = []
-    for i in range(len(wanted)):
-        vals.append(f"CASE WHEN _c{i} RLIKE {pattern} THEN CAST(_c{i} AS DOUBLE) END AS _v{i}")
-        vals.append(f"(_c{i} IS NULL OR _c{i} = '') AS _e{i}")
-    d = d.selectExpr(*keep, *vals)
-    ts_reason = ("CASE WHEN _v0 IS NULL AND NOT _e0 THEN 'timestamp:not_number' "
-                 "WHEN _v0 IS NULL THEN 'timestamp:missing' "
-                 "WHEN _v0 <> floor(_v0) THEN 'timestamp:not_integer' "
-                 "WHEN abs(_v0) >= 9.2e18D THEN 'timestamp:out_of_range' END")
-    reasons = [ts_reason] + [reason_sql(s, f"_v{i + 1}", f"_v{i + 1} IS NOT NULL OR _e{i + 1}")
-                             for i, s in enumerate(catalog.signals)]
-    typed = [f"CASE WHEN ({ts_reason}) IS NULL THEN CAST(_v0 AS BIGINT) END AS `timestamp`"]
-    typed += [f"CASE WHEN ({r}) IS NULL THEN {typed_sql(s, f'_v{i + 1}')} END AS {q(s.name)}"
-              for i, (s, r) in enumerate(zip(catalog.signals, reasons[1:]))]
+    d = d.selectExpr(*keep, *cells, *[f"{_code_sql(s, f'_c{i}', pattern)} AS _k{i}" for i, s in enumerate(wanted)])
+    typed = [f"CASE WHEN _k0 = {FITS} THEN CAST(CAST(_c0 AS DOUBLE) AS BIGINT) END AS `timestamp`"]
+    typed += [f"CASE WHEN _k{i} = {FITS} THEN {typed_sql(s, f'CAST(_c{i} AS DOUBLE)')} END AS {q(s.name)}"
+              for i, s in enumerate(wanted) if s is not None]
+    reasons = [_reason_sql(TIMESTAMP, "_k0", True)]
+    reasons += [_reason_sql(s.name, f"_k{i}", False) for i, s in enumerate(wanted) if s is not None]
     errors = f"array_compact(array({', '.join(reasons)})) AS errors"
-    return d.selectExpr(*keep, *typed, errors)
+    worst = "greatest(" + ", ".join(f"_k{i}" for i in range(1, len(wanted))) + ")" if len(wanted) > 1 else "0"
+    accepted = f"(_k0 = {FITS} AND {worst} <= {FITS}) AS accepted"
+    return d.selectExpr(*keep, *typed, errors, accepted)
 
 
 def layout_profile(lines: DataFrame, catalog: Catalog) -> DataFrame:

@@ -17,6 +17,7 @@ source offsets.
 
 from __future__ import annotations
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -200,14 +201,14 @@ def csv_line_batch(spark: SparkSession, catalog: Catalog, files: DataFrame, base
         with_head = all_heads.select("file_id").distinct()
         ready = pool.join(with_head, "file_id")
         typed = cl.typed_lines(ready.unionByName(all_heads.join(ready.select("file_id").distinct(), "file_id")),
-                               files, catalog)
+                               files, catalog).persist(StorageLevel.MEMORY_AND_DISK)
         start = batches.next_id(batch_id)
-        acc = typed.filter(F.size("errors") == 0)
+        acc = typed.filter("accepted")
         ided = hist.dense_index(acc, [F.col("file_id"), F.col("line_no")], start, "id")
         out = ided.select("id", "file_id", "line_no", "timestamp", F.current_timestamp().alias("created_at"),
                           "source_id", *HISTORY_SIGNALS, event_date(F.col("timestamp")).alias("event_date"))
         write_batch(out, history_path, batch_id, ["event_date"])
-        write_batch(typed.filter(F.size("errors") > 0).select("file_id", "line_no", "source_id", "line",
+        write_batch(typed.filter(~F.col("accepted")).select("file_id", "line_no", "source_id", "line",
                                                               F.col("errors").alias("reasons")),
                     quarantine_path, batch_id)
         write_batch(heads, headers_path, batch_id)
@@ -215,6 +216,7 @@ def csv_line_batch(spark: SparkSession, catalog: Catalog, files: DataFrame, base
         last = ided.agg(F.max("id")).first()[0]
         write_batch(spark.createDataFrame([(int(last) if last is not None else start,)], "last_id bigint"),
                     batches.ids, batch_id)
+        typed.unpersist()
 
     return handle
 
