@@ -1,15 +1,18 @@
 """Reference SQL (DuckDB dialect) stating what some jobs return.
 
 Each ``sql/<job>.sql`` file is a query over the stored tables registered as
-views under their table names. ``{accepted_frames}`` inside a file stands
-for the accepted-frames subquery of ``sql/accepted_frames.sql``. The tests
-compare each job with its SQL.
+views under their table names. ``{accepted_frames}`` and ``{signal_classes}``
+inside a file stand for the subqueries of ``sql/accepted_frames.sql`` (the
+accepted feed frames) and ``sql/signal_classes.sql`` (catalog signals with
+their class). The tests compare each job with its SQL.
 """
 
 from __future__ import annotations
 
 from importlib import resources
 
+_PARTS = ("accepted_frames", "signal_classes")
+
 
 def _read(name: str) -> str | None:
     f = resources.files("heliotel.plans").joinpath("sql", f"{name}.sql")
@@ -19,8 +22,9 @@ def _read(name: str) -> str | None:
 def reference_sql(name: str) -> str | None:
     """The SQL for job ``name``, or None when the job has none."""
     text = _read(name)
-    if text is None or name == "accepted_frames":
+    if text is None or name in _PARTS:
         return None
-    if "{accepted_frames}" in text:
-        text = text.replace("{accepted_frames}", "(" + _read("accepted_frames").strip().rstrip(";") + ")")
+    for part in _PARTS:
+        if "{" + part + "}" in text:
+            text = text.replace("{" + part + "}", "(" + _read(part).strip().rstrip(";") + ")")
     return text
