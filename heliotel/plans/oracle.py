@@ -11,7 +11,7 @@ from __future__ import annotations
 
 from importlib import resources
 
-_PARTS = ("accepted_frames", "signal_classes")
+_PARTS = ("accepted_frames", "signal_classes", "rejected_frames")
 
 
 def _read(name: str) -> str | None:
