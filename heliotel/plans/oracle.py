@@ -11,7 +11,7 @@ from __future__ import annotations
 
 from importlib import resources
 
-_PARTS = ("accepted_frames", "signal_classes", "rejected_frames")
+_PARTS = ("accepted_frames", "signal_classes", "rejected_frames", "csv_lines_checked", "csv_cells")
 
 
 def _read(name: str) -> str | None:
@@ -24,7 +24,8 @@ def reference_sql(name: str) -> str | None:
     text = _read(name)
     if text is None or name in _PARTS:
         return None
-    for part in _PARTS:
-        if "{" + part + "}" in text:
-            text = text.replace("{" + part + "}", "(" + _read(part).strip().rstrip(";") + ")")
+    for _ in range(3):
+        for part in _PARTS:
+            if "{" + part + "}" in text:
+                text = text.replace("{" + part + "}", "(" + _read(part).strip().rstrip(";") + ")")
     return text
