@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-# Key of rows written without one; the reference's state table default.
+# Key of rows written without one; also the state table's default key.
 DEFAULT_KEY = "latest"
 
 
