@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from heliotel.functions.catalog import Catalog, Signal
 from heliotel.functions.geo import haversine_m
 from heliotel.operators.conform import q, sql_str
-from heliotel.operators.sequences import BUCKET, pairs, prior_max, runs, with_bucket
+from heliotel.operators.sequences import pairs, prior_max, running_count, runs, with_bucket, with_previous
 from heliotel.sources.tables import event_date
 
 FRAME_ORDER = ["timestamp", "seq"]
@@ -122,7 +122,6 @@ def distance_by_day(history: DataFrame, max_gap_ms: int = 10_000, key: str = "so
 def drive_sessions(history: DataFrame, gap_ms: int = 300_000, key: str = "source_id") -> DataFrame:
     """Drives per key: runs of rows separated by more than ``gap_ms`` without data."""
     df = with_bucket(history.select(key, *HISTORY_ORDER, "soc", "speed"), "timestamp")
-    from heliotel.operators.sequences import running_count, with_previous
     p = with_previous(df, [key], HISTORY_ORDER, [])
     p = p.withColumn("_new", ~F.col("has_prev") | ((F.col("timestamp") - F.col("prev_timestamp")) > F.lit(gap_ms)))
     r = running_count(p, [key], HISTORY_ORDER, "_new", "drive_no")
@@ -135,6 +134,3 @@ def drive_sessions(history: DataFrame, gap_ms: int = 300_000, key: str = "source
             .select(key, F.col("drive_no").cast("int").alias("drive_no"), "start_ts", "end_ts", "rows",
                     "soc_start", "soc_end", "max_speed"))
 
-
-__all__ = ["BUCKET", "phase_segments", "phase_transitions", "flag_episodes", "flag_onsets", "frame_gaps",
-           "late_frames", "trapezoid_by_day", "distance_by_day", "drive_sessions"]

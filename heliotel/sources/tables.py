@@ -28,7 +28,29 @@ def read_table(spark: SparkSession, root: str, name: str) -> DataFrame:
 
 
 def read_catalog(spark: SparkSession, root: str) -> Catalog:
-    return Catalog.from_table(read_table(spark, root, "signal_catalog"))
+    """The catalog under ``root``, read once per version of its files.
+
+    The catalog is a small, fixed-size table that nearly every job needs to
+    build its plan; a changed file (size or modification time) is read again.
+    """
+    path = table_path(root, "signal_catalog")
+    key = (path, _version(spark, path))
+    if key not in _CATALOGS:
+        _CATALOGS[key] = Catalog.from_table(read_table(spark, root, "signal_catalog"))
+    return _CATALOGS[key]
+
+
+_CATALOGS: dict = {}
+
+
+def _version(spark: SparkSession, path: str):
+    jvm = spark.sparkContext._jvm
+    p = jvm.org.apache.hadoop.fs.Path(path)
+    fs = p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    st = fs.getFileStatus(p)
+    if not st.isDirectory():
+        return (st.getLen(), st.getModificationTime())
+    return tuple(sorted((f.getPath().getName(), f.getLen(), f.getModificationTime()) for f in fs.listStatus(p)))
 
 
 def read_history(spark: SparkSession, path: str) -> DataFrame:

@@ -66,3 +66,24 @@ def test_stream_latest_equals_batch_upsert(spark, split_root, tmp_path):
     assert sorted(got.collect()) == sorted(want.collect())
     again = streams.stream_latest(spark, split_root, base).drop("updated_at")
     assert sorted(again.collect()) == sorted(got.collect())
+
+
+def test_minute_rollup_emits_final_minutes_equal_to_batch(spark, split_root, tmp_path):
+    got = streams.stream_minute_rollup(spark, split_root, str(tmp_path / "minutes"))
+    frames = read_table(spark, split_root, "telemetry_frames")
+    from heliotel.operators import conform
+    from heliotel.sources.tables import read_catalog
+    acc = conform.accepted_frames(frames, read_catalog(spark, split_root), ["speed", "soc", "pack_power"])
+    want = (acc.withColumn("minute_start", F.col("timestamp") - F.pmod("timestamp", F.lit(60000)))
+            .groupBy("source_id", "minute_start")
+            .agg(F.count("*").alias("frames"), F.avg("speed").alias("avg_speed"), F.max("speed").alias("max_speed"),
+                 F.max_by("soc", F.when(F.col("soc").isNotNull(), F.struct("timestamp", "seq"))).alias("last_soc"),
+                 F.avg("pack_power").alias("avg_pack_power")))
+    g = {(r["source_id"], r["minute_start"]): r for r in got.collect()}
+    w = {(r["source_id"], r["minute_start"]): r for r in want.collect()}
+    assert g and set(g) <= set(w)
+    for k, r in g.items():
+        assert r["frames"] == w[k]["frames"] and r["max_speed"] == w[k]["max_speed"]
+        assert r["last_soc"] == w[k]["last_soc"]
+        for c in ("avg_speed", "avg_pack_power"):
+            assert (r[c] is None and w[k][c] is None) or abs(r[c] - w[k][c]) <= 1e-9 * max(1.0, abs(w[k][c]))
