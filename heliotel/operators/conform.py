@@ -145,16 +145,17 @@ def conform_types(frames: DataFrame, catalog: Catalog) -> DataFrame:
                          errors_column(frames, catalog).alias("errors"))
 
 
-def accepted_frames(frames: DataFrame, catalog: Catalog, columns=None) -> DataFrame:
+def accepted_frames(frames: DataFrame, catalog: Catalog, columns=None, distinct: bool = True) -> DataFrame:
     """Accepted frames, one row per seq, typed, limited to ``columns`` (signal names).
 
     Rows sharing a seq are copies of one delivery, so the type check runs
     before de-duplication, and de-duplication is a ``distinct`` over only the
-    requested columns (a hash aggregate with map-side combine).
+    requested columns (a hash aggregate with map-side combine). With
+    ``distinct=False`` copies are kept, for a caller that removes them after
+    a shuffle it needs anyway (see :func:`heliotel.operators.sequences.colocate`).
     """
-    return (frames.filter(acceptance(frames, catalog))
-            .select(*typed_columns(frames, catalog, columns))
-            .distinct())
+    typed = frames.filter(acceptance(frames, catalog)).select(*typed_columns(frames, catalog, columns))
+    return typed.distinct() if distinct else typed
 
 
 def split_rejects(frames: DataFrame, catalog: Catalog) -> tuple[DataFrame, DataFrame]:

@@ -12,31 +12,32 @@ from pyspark.sql import functions as F
 from heliotel.functions.catalog import Catalog, Signal
 from heliotel.functions.geo import haversine_m
 from heliotel.operators.conform import q, sql_str
-from heliotel.operators.sequences import pairs, prior_max, running_count, runs, with_bucket, with_previous
+from heliotel.operators.sequences import (colocate, pairs, prior_max, running_count, runs, with_bucket,
+                                          with_previous)
 from heliotel.sources.tables import event_date
 
 FRAME_ORDER = ["timestamp", "seq"]
 HISTORY_ORDER = ["timestamp", "id"]
 
 
-def phase_segments(phases: DataFrame, key: str = "source_id") -> DataFrame:
+def phase_segments(phases: DataFrame, key: str = "source_id", dedupe: bool = False) -> DataFrame:
     """Maximal runs of one phase per key in (timestamp, seq) order."""
     df = phases.filter(F.col("phase").isNotNull()).select(key, "seq", "timestamp", "phase")
-    r = runs(df, [key], FRAME_ORDER, "phase", "timestamp")
+    r = runs(df, [key], FRAME_ORDER, "phase", "timestamp", dedupe=dedupe)
     return (r.groupBy(key, "run_no")
             .agg(F.min("phase").alias("phase"), F.min("timestamp").alias("start_ts"),
                  F.max("timestamp").alias("end_ts"), F.count("*").alias("frames"))
             .select(key, F.col("run_no").cast("int").alias("segment_no"), "phase", "start_ts", "end_ts", "frames"))
 
 
-def phase_transitions(phases: DataFrame, key: str = "source_id") -> DataFrame:
+def phase_transitions(phases: DataFrame, key: str = "source_id", dedupe: bool = False) -> DataFrame:
     """Counts of moves between consecutive phase segments per key.
 
     A transition happens on every segment's first frame except the key's
     first, from the phase of the frame before it.
     """
     df = phases.filter(F.col("phase").isNotNull()).select(key, "seq", "timestamp", "phase")
-    r = runs(df, [key], FRAME_ORDER, "phase", "timestamp")
+    r = runs(df, [key], FRAME_ORDER, "phase", "timestamp", dedupe=dedupe)
     return (r.filter(F.col("run_start") & F.col("has_prev"))
             .groupBy(key, F.col("prev_phase").alias("from_phase"), F.col("phase").alias("to_phase"))
             .agg(F.count("*").alias("transitions")))
@@ -54,10 +55,11 @@ def flags_long(typed: DataFrame, signals: list[Signal], key: str = "source_id")
             .filter(F.col("value").isNotNull()))
 
 
-def flag_episodes(typed: DataFrame, signals: list[Signal], active: bool, key: str = "source_id") -> DataFrame:
+def flag_episodes(typed: DataFrame, signals: list[Signal], active: bool, key: str = "source_id",
+                  dedupe: bool = False) -> DataFrame:
     """Maximal runs per key and flag, in (timestamp, seq) order, where the flag equals ``active``."""
     long = flags_long(typed, signals, key)
-    r = runs(long, [key, "signal"], FRAME_ORDER, "value", "timestamp")
+    r = runs(long, [key, "signal"], FRAME_ORDER, "value", "timestamp", dedupe=dedupe)
     return (r.filter(F.col("value") == F.lit(active))
             .groupBy(key, "signal", "run_no")
             .agg(F.min("timestamp").alias("start_ts"), F.max("timestamp").alias("end_ts"),
@@ -76,25 +78,26 @@ def flag_onsets(typed: DataFrame, signals: list[Signal], key: str = "source_id")
 
 def frame_gaps(typed: DataFrame, threshold_ms: int = 5000, key: str = "source_id") -> DataFrame:
     """Gaps longer than ``threshold_ms`` between consecutive distinct timestamps of a key."""
-    ts = typed.select(key, "timestamp").distinct()
-    p = pairs(ts, [key], ["timestamp"], [], "timestamp")
+    p = pairs(typed.select(key, "timestamp"), [key], ["timestamp"], [], "timestamp", dedupe=True)
     gap = F.col("timestamp") - F.col("prev_timestamp")
     return (p.filter(gap > F.lit(threshold_ms))
             .select(key, F.col("prev_timestamp").alias("gap_start_ts"), F.col("timestamp").alias("gap_end_ts"),
                     gap.alias("gap_ms")))
 
 
-def late_frames(typed: DataFrame, key: str = "source_id") -> DataFrame:
+def late_frames(typed: DataFrame, key: str = "source_id", dedupe: bool = False) -> DataFrame:
     """Frames with an earlier-arriving frame of the same key that has a larger timestamp."""
-    df = with_bucket(typed.select(key, "seq", "timestamp", "received_at"), F.unix_millis("received_at"))
+    df = colocate(with_bucket(typed.select(key, "seq", "timestamp", "received_at"), F.unix_millis("received_at")),
+                  [key], dedupe)
     m = prior_max(df, [key], ["received_at", "seq"], "timestamp", "max_prior_ts")
     return (m.filter(F.col("max_prior_ts") > F.col("timestamp"))
             .select("seq", key, "timestamp", "received_at", "max_prior_ts",
                     (F.col("max_prior_ts") - F.col("timestamp")).alias("lateness_ms")))
 
 
-def _step_pairs(df: DataFrame, key: str, order: list[str], values: list[str], max_gap_ms: int) -> DataFrame:
-    p = pairs(df, [key], order, values, "timestamp")
+def _step_pairs(df: DataFrame, key: str, order: list[str], values: list[str], max_gap_ms: int,
+                dedupe: bool = False) -> DataFrame:
+    p = pairs(df, [key], order, values, "timestamp", dedupe=dedupe)
     dt = F.col("timestamp") - F.col("prev_timestamp")
     return (p.filter(dt <= F.lit(max_gap_ms))
             .withColumn("dt_s", dt / F.lit(1000.0))
@@ -102,11 +105,11 @@ def _step_pairs(df: DataFrame, key: str, order: list[str], values: list[str], ma
 
 
 def trapezoid_by_day(df: DataFrame, value: str, order: list[str], out: str,
-                     max_gap_ms: int = 10_000, key: str = "source_id") -> DataFrame:
+                     max_gap_ms: int = 10_000, key: str = "source_id", dedupe: bool = False) -> DataFrame:
     """Watt-hours per key and UTC day from a power column, by the trapezoid rule over
     consecutive rows at most ``max_gap_ms`` apart; the earlier row's day gets the step."""
     pts = df.filter(F.col(value).isNotNull()).select(key, *order, value)
-    p = _step_pairs(pts, key, order, [value], max_gap_ms)
+    p = _step_pairs(pts, key, order, [value], max_gap_ms, dedupe)
     wh = (F.col(value) + F.col("prev_" + value)) / F.lit(2.0) * F.col("dt_s") / F.lit(3600.0)
     return p.groupBy(key, "event_date").agg(F.sum(wh).alias(out), F.count("*").alias("pairs"))
 

@@ -29,6 +29,17 @@ def with_bucket(df: DataFrame, time_ms: Column | str, bucket_ms: int = DEFAULT_B
     return df.withColumn(BUCKET, F.floor(t / F.lit(bucket_ms)).cast("long"))
 
 
+def colocate(df: DataFrame, keys: list[str], dedupe: bool = False) -> DataFrame:
+    """Hash-partition bucketed rows by ``(keys, bucket)``, optionally dropping identical rows.
+
+    The windows and bucket aggregates below need exactly this partitioning,
+    and a ``distinct`` on rows that include the key and bucket is satisfied by
+    it too, so removing repeated deliveries here costs no extra shuffle.
+    """
+    out = df.repartition(*keys, BUCKET)
+    return out.distinct() if dedupe else out
+
+
 def _order_cols(order):
     return [F.col(c) if isinstance(c, str) else c for c in order]
 
@@ -84,24 +95,26 @@ def prior_max(df: DataFrame, keys: list[str], order: list[str], value: str, name
 
 
 def runs(df: DataFrame, keys: list[str], order: list[str], value: str, time_ms: str,
-         bucket_ms: int = DEFAULT_BUCKET_MS) -> DataFrame:
+         bucket_ms: int = DEFAULT_BUCKET_MS, dedupe: bool = False) -> DataFrame:
     """Number maximal runs of equal ``value`` per key in ``order``.
 
     Adds ``run_start`` (true on a run's first row), ``run_no`` (1, 2, ...
     per key) and ``prev_<value>`` (the value on the preceding row). Rows where
-    ``value`` is null must be removed by the caller.
+    ``value`` is null must be removed by the caller. ``dedupe`` drops
+    identical rows first (repeated deliveries).
     """
-    b = with_bucket(df, time_ms, bucket_ms)
+    b = colocate(with_bucket(df, time_ms, bucket_ms), keys, dedupe)
     p = with_previous(b, keys, order, [value])
     p = p.withColumn("run_start", ~F.col("has_prev") | (F.col("prev_" + value) != F.col(value)))
     return running_count(p, keys, order, "run_start", "run_no")
 
 
 def pairs(df: DataFrame, keys: list[str], order: list[str], values: list[str], time_ms: str,
-          bucket_ms: int = DEFAULT_BUCKET_MS) -> DataFrame:
+          bucket_ms: int = DEFAULT_BUCKET_MS, dedupe: bool = False) -> DataFrame:
     """Consecutive row pairs per key: each row with ``prev_*`` of the row before it.
 
-    A key's first row has no pair and is left out.
+    A key's first row has no pair and is left out. ``dedupe`` drops identical
+    rows first.
     """
-    b = with_bucket(df, time_ms, bucket_ms)
+    b = colocate(with_bucket(df, time_ms, bucket_ms), keys, dedupe)
     return with_previous(b, keys, order, values).filter("has_prev").drop("has_prev", BUCKET)

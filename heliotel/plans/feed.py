@@ -25,9 +25,9 @@ def _inputs(spark: SparkSession, root: str) -> tuple[DataFrame, Catalog]:
     return read_table(spark, root, "telemetry_frames"), read_catalog(spark, root)
 
 
-def _accepted(spark, root, columns=None):
+def _accepted(spark, root, columns=None, distinct=True):
     frames, cat = _inputs(spark, root)
-    return conform.accepted_frames(frames, cat, columns), cat
+    return conform.accepted_frames(frames, cat, columns, distinct), cat
 
 
 def split_rejects(spark: SparkSession, root: str) -> DataFrame:
@@ -110,17 +110,19 @@ def electrical_residual_alerts(spark: SparkSession, root: str) -> DataFrame:
     return signals.electrical_alerts(derive_electrical(spark, root))
 
 
-def phase_label(spark: SparkSession, root: str, mapping: dict | None = None) -> DataFrame:
-    acc, _ = _accepted(spark, root, ["mcc_state"])
+def phase_label(spark: SparkSession, root: str, mapping: dict | None = None, distinct: bool = True) -> DataFrame:
+    acc, _ = _accepted(spark, root, ["mcc_state"], distinct)
     return signals.phase_label(acc, mapping)
 
 
+# The ordered jobs below remove repeated deliveries inside their (key, bucket)
+# shuffle instead of in a separate shuffle by seq.
 def phase_segments(spark: SparkSession, root: str) -> DataFrame:
-    return episodes.phase_segments(phase_label(spark, root))
+    return episodes.phase_segments(phase_label(spark, root, distinct=False), dedupe=True)
 
 
 def phase_transitions(spark: SparkSession, root: str) -> DataFrame:
-    return episodes.phase_transitions(phase_label(spark, root))
+    return episodes.phase_transitions(phase_label(spark, root, distinct=False), dedupe=True)
 
 
 def phase_time_share(spark: SparkSession, root: str) -> DataFrame:
@@ -164,29 +166,29 @@ def approx_speed_quantiles(spark: SparkSession, root: str) -> DataFrame:
 
 def fault_episodes(spark: SparkSession, root: str) -> DataFrame:
     frames, cat = _inputs(spark, root)
-    acc = conform.accepted_frames(frames, cat, [s.name for s in cat.faults])
-    return episodes.flag_episodes(acc, cat.faults, active=True)
+    acc = conform.accepted_frames(frames, cat, [s.name for s in cat.faults], distinct=False)
+    return episodes.flag_episodes(acc, cat.faults, active=True, dedupe=True)
 
 
 def link_loss_episodes(spark: SparkSession, root: str) -> DataFrame:
     frames, cat = _inputs(spark, root)
-    acc = conform.accepted_frames(frames, cat, [s.name for s in cat.links])
-    return episodes.flag_episodes(acc, cat.links, active=False)
+    acc = conform.accepted_frames(frames, cat, [s.name for s in cat.links], distinct=False)
+    return episodes.flag_episodes(acc, cat.links, active=False, dedupe=True)
 
 
 def frame_gaps(spark: SparkSession, root: str, threshold_ms: int = 5000) -> DataFrame:
-    acc, _ = _accepted(spark, root, [])
+    acc, _ = _accepted(spark, root, [], distinct=False)
     return episodes.frame_gaps(acc, threshold_ms)
 
 
 def late_frames(spark: SparkSession, root: str) -> DataFrame:
-    acc, _ = _accepted(spark, root, [])
-    return episodes.late_frames(acc)
+    acc, _ = _accepted(spark, root, [], distinct=False)
+    return episodes.late_frames(acc, dedupe=True)
 
 
 def solar_yield_by_day(spark: SparkSession, root: str) -> DataFrame:
-    acc, _ = _accepted(spark, root, ["mppt_power_out"])
-    return episodes.trapezoid_by_day(acc, "mppt_power_out", episodes.FRAME_ORDER, "solar_wh")
+    acc, _ = _accepted(spark, root, ["mppt_power_out"], distinct=False)
+    return episodes.trapezoid_by_day(acc, "mppt_power_out", episodes.FRAME_ORDER, "solar_wh", dedupe=True)
 
 
 def frame_dedup(spark: SparkSession, root: str) -> DataFrame:
