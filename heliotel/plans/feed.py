@@ -77,15 +77,18 @@ def clock_suspect_frames(spark: SparkSession, root: str, behind_ms: int = 604_80
 
 
 def range_check(spark: SparkSession, root: str) -> DataFrame:
+    """Out-of-range readings. The check is row-local, so repeated deliveries are
+    removed from the (much smaller) violation rows instead of the wide frames."""
     frames, cat = _inputs(spark, root)
-    acc = conform.accepted_frames(frames, cat, [s.name for s in cat.signals if s.has_range])
-    return signals.range_check(acc, cat)
+    acc = conform.accepted_frames(frames, cat, [s.name for s in cat.signals if s.has_range], distinct=False)
+    return signals.range_check(acc, cat).distinct()
 
 
 def health_flags(spark: SparkSession, root: str) -> DataFrame:
+    """Active faults and lost links per frame, de-duplicated on the narrow result."""
     frames, cat = _inputs(spark, root)
-    acc = conform.accepted_frames(frames, cat, [s.name for s in cat.faults + cat.links])
-    return signals.health_flags(acc, cat)
+    acc = conform.accepted_frames(frames, cat, [s.name for s in cat.faults + cat.links], distinct=False)
+    return signals.health_flags(acc, cat).distinct()
 
 
 def cell_groups(spark: SparkSession, root: str) -> DataFrame:
