@@ -74,11 +74,13 @@ def _history_out(df: DataFrame, now) -> DataFrame:
 
 
 def load_csv_lines(spark: SparkSession, lines: DataFrame, files: DataFrame, catalog, history: DataFrame,
-                   history_path: str, quarantine_path: str, load_id: str) -> DataFrame:
+                   history_path: str, quarantine_path: str, load_id: str,
+                   report_path: str | None = None) -> DataFrame:
     """Batch upload: type every data line, append accepted lines to history with ids
     continuing after the table's largest id (in file received_at, file_id, line_no
-    order), and quarantine rejected lines. Returns the appended rows with file_id
-    and line_no."""
+    order), quarantine rejected lines and, with ``report_path``, write the
+    loaded/accepted/failed counts per file. Returns the appended rows with
+    file_id and line_no. Nothing is de-duplicated; a bad line never stops the others."""
     # Kept for the two sinks below (spilling to disk when large); a lost block is recomputed.
     t = cl.typed_lines(lines, files, catalog).persist(StorageLevel.MEMORY_AND_DISK)
     accepted = t.filter("accepted").select("file_id", "line_no", "source_id", "received_at",
@@ -89,6 +91,10 @@ def load_csv_lines(spark: SparkSession, lines: DataFrame, files: DataFrame, cata
     rejected = t.filter(~F.col("accepted")).select("file_id", "line_no", "source_id", "line",
                                                      F.col("errors").alias("reasons"))
     sinks.write_quarantine(rejected, quarantine_path, load_id, "csv_line")
+    if report_path is not None:
+        report = t.groupBy("file_id", "source_id").agg(F.count("*").alias("loaded"),
+                                                       F.count_if("accepted").alias("accepted"))
+        sinks.write_load(report.withColumn("failed", F.col("loaded") - F.col("accepted")), report_path, load_id, ())
     t.unpersist()
     return ided.select("id", "file_id", "line_no", "source_id", "timestamp", *HISTORY_SIGNALS,
                        event_date(F.col("timestamp")).alias("event_date"))
@@ -99,7 +105,8 @@ def csv_batch_upload(spark: SparkSession, root: str, base: str | None = None, lo
     base = base or run_dir(spark, "csv_batch_upload")
     return load_csv_lines(spark, _lines(spark, root), read_table(spark, root, "upload_files"),
                           read_catalog(spark, root), read_table(spark, root, "telemetry_history"),
-                          f"{base}/telemetry_history", f"{base}/quarantine", load_id or uuid.uuid4().hex)
+                          f"{base}/telemetry_history", f"{base}/quarantine", load_id or uuid.uuid4().hex,
+                          f"{base}/ingest_report")
 
 
 def assign_ids(spark: SparkSession, root: str) -> DataFrame:

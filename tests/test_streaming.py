@@ -87,3 +87,14 @@ def test_minute_rollup_emits_final_minutes_equal_to_batch(spark, split_root, tmp
         assert r["last_soc"] == w[k]["last_soc"]
         for c in ("avg_speed", "avg_pack_power"):
             assert (r[c] is None and w[k][c] is None) or abs(r[c] - w[k][c]) <= 1e-9 * max(1.0, abs(w[k][c]))
+
+
+def test_fault_onsets_stream_equals_batch(spark, split_root, tmp_path):
+    from heliotel.operators import conform, episodes
+    from heliotel.sources.tables import read_catalog
+    got = streams.stream_fault_onsets(spark, split_root, str(tmp_path / "onsets"))
+    cat = read_catalog(spark, split_root)
+    acc = conform.accepted_frames(read_table(spark, split_root, "telemetry_frames"), cat,
+                                  [s.name for s in cat.faults])
+    want = episodes.flag_onsets(acc, cat.faults)
+    assert sorted(got.collect()) == sorted(want.select(*got.columns).collect())
