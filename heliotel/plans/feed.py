@@ -37,6 +37,7 @@ def split_rejects(spark: SparkSession, root: str) -> DataFrame:
 
 
 def reject_reason_counts(spark: SparkSession, root: str) -> DataFrame:
+    """Rejected frames and distinct keys per rejection reason."""
     frames, cat = _inputs(spark, root)
     return conform.reject_reason_counts(conform.split_rejects(frames, cat)[1])
 
@@ -92,12 +93,14 @@ def health_flags(spark: SparkSession, root: str) -> DataFrame:
 
 
 def cell_groups(spark: SparkSession, root: str) -> DataFrame:
+    """Per accepted frame with any cell voltage: the 31 cells in order, their count, minimum, maximum and spread."""
     frames, cat = _inputs(spark, root)
     acc = conform.accepted_frames(frames, cat, [s.name for s in cat.cells])
     return signals.cell_groups(acc, cat)
 
 
 def cell_imbalance_report(spark: SparkSession, root: str) -> DataFrame:
+    """Per car: frames checked, frames whose cells spread over 0.1 V, the largest spread and the usual weakest cell."""
     return rollups.cell_imbalance_report(cell_groups(spark, root))
 
 
@@ -105,15 +108,18 @@ _ELECTRICAL = ["soc", "pack_voltage", "mppt_current_out", "mppt_power_out"]
 
 
 def derive_electrical(spark: SparkSession, root: str, bus_v: float = 105.0) -> DataFrame:
+    """Per accepted frame: expected pack voltage from charge, expected solar power from MPPT current, and residuals."""
     acc, _ = _accepted(spark, root, _ELECTRICAL)
     return signals.derive_electrical(acc, bus_v)
 
 
 def electrical_residual_alerts(spark: SparkSession, root: str) -> DataFrame:
+    """Frames whose voltage residual exceeds 5 V or solar residual exceeds 10 W, one row per frame and kind."""
     return signals.electrical_alerts(derive_electrical(spark, root))
 
 
 def phase_label(spark: SparkSession, root: str, mapping: dict | None = None, distinct: bool = True) -> DataFrame:
+    """Per accepted frame: its drive phase from the motor-controller state."""
     acc, _ = _accepted(spark, root, ["mcc_state"], distinct)
     return signals.phase_label(acc, mapping)
 
@@ -121,75 +127,90 @@ def phase_label(spark: SparkSession, root: str, mapping: dict | None = None, dis
 # The ordered jobs below remove repeated deliveries inside their (key, bucket)
 # shuffle instead of in a separate shuffle by seq.
 def phase_segments(spark: SparkSession, root: str) -> DataFrame:
+    """Maximal runs of one drive phase per car in event-time order, with start, end and frame count."""
     return episodes.phase_segments(phase_label(spark, root, distinct=False), dedupe=True)
 
 
 def phase_transitions(spark: SparkSession, root: str) -> DataFrame:
+    """Per car: how often it moves from one drive phase to the next."""
     return episodes.phase_transitions(phase_label(spark, root, distinct=False), dedupe=True)
 
 
 def phase_time_share(spark: SparkSession, root: str) -> DataFrame:
+    """Per car and phase: frames in that phase and their share of the car's phased frames."""
     return rollups.phase_time_share(phase_label(spark, root))
 
 
 def signals_long(spark: SparkSession, root: str) -> DataFrame:
+    """One row per non-null reading of accepted frames, with unit, category, subsystem and class."""
     frames, cat = _inputs(spark, root)
     acc = conform.accepted_frames(frames, cat)
     return signals.signals_long(acc, cat, cat.lookup_df(spark))
 
 
 def signal_daily_stats(spark: SparkSession, root: str) -> DataFrame:
+    """Per signal and UTC day: readings, minimum, maximum, mean and reporting cars."""
     frames, cat = _inputs(spark, root)
     return rollups.signal_daily_stats(conform.accepted_frames(frames, cat), cat)
 
 
 def signal_coverage(spark: SparkSession, root: str) -> DataFrame:
+    """Per car and catalog signal: accepted frames, frames supplying the signal, and the ratio."""
     frames, cat = _inputs(spark, root)
     return rollups.signal_coverage(conform.accepted_frames(frames, cat), cat)
 
 
 def violation_summary(spark: SparkSession, root: str) -> DataFrame:
+    """Per car and signal: out-of-range counts by side, the extreme values and first and last times."""
     return rollups.violation_summary(range_check(spark, root))
 
 
 def lap_summary(spark: SparkSession, root: str) -> DataFrame:
+    """Per car and lap counter: frames, time span, longest lap duration and mean speed."""
     acc, _ = _accepted(spark, root, ["lap_count", "lap_duration", "speed"])
     return rollups.lap_summary(acc)
 
 
 def soc_voltage_fit(spark: SparkSession, root: str) -> DataFrame:
+    """Per car: least-squares line from charge to pack voltage, with r2."""
     acc, _ = _accepted(spark, root, ["soc", "pack_voltage"])
     return rollups.soc_voltage_fit(acc)
 
 
 def approx_speed_quantiles(spark: SparkSession, root: str) -> DataFrame:
+    """Per car: exact reading count and 50th, 90th and 99th speed percentiles within 0.01 n rank."""
     acc, _ = _accepted(spark, root, ["speed"])
     return rollups.approx_quantiles(acc, "speed")
 
 
 def fault_episodes(spark: SparkSession, root: str) -> DataFrame:
+    """Maximal runs per car and fault flag in which the fault stayed on."""
     frames, cat = _inputs(spark, root)
     acc = conform.accepted_frames(frames, cat, [s.name for s in cat.faults], distinct=False)
     return episodes.flag_episodes(acc, cat.faults, active=True, dedupe=True)
 
 
 def link_loss_episodes(spark: SparkSession, root: str) -> DataFrame:
+    """Maximal runs per car and link flag in which the link stayed lost."""
     frames, cat = _inputs(spark, root)
     acc = conform.accepted_frames(frames, cat, [s.name for s in cat.links], distinct=False)
     return episodes.flag_episodes(acc, cat.links, active=False, dedupe=True)
 
 
 def frame_gaps(spark: SparkSession, root: str, threshold_ms: int = 5000) -> DataFrame:
+    """Gaps of more than five seconds between consecutive distinct event times of a car."""
     acc, _ = _accepted(spark, root, [], distinct=False)
     return episodes.frame_gaps(acc, threshold_ms)
 
 
 def late_frames(spark: SparkSession, root: str) -> DataFrame:
+    """Frames that arrived after an earlier-arriving frame of the same car with a larger event time."""
     acc, _ = _accepted(spark, root, [], distinct=False)
     return episodes.late_frames(acc, dedupe=True)
 
 
 def solar_yield_by_day(spark: SparkSession, root: str) -> DataFrame:
+    """Solar watt-hours per car and UTC day, integrating MPPT output power between close frames."""
     acc, _ = _accepted(spark, root, ["mppt_power_out"], distinct=False)
     return episodes.trapezoid_by_day(acc, "mppt_power_out", episodes.FRAME_ORDER, "solar_wh", dedupe=True)
 

@@ -24,6 +24,7 @@ def _history(spark: SparkSession, root: str) -> DataFrame:
 
 
 def daily_source_summary(spark: SparkSession, root: str) -> DataFrame:
+    """Per car and UTC day of history: rows, time covered, speed, charge and mean pack power."""
     h = _history(spark, root).withColumn("event_date", event_date(F.col("timestamp")))
     return (h.groupBy("source_id", "event_date")
             .agg(F.count("*").alias("rows"), F.min("timestamp").alias("first_ts"),
@@ -33,6 +34,7 @@ def daily_source_summary(spark: SparkSession, root: str) -> DataFrame:
 
 
 def minute_rollup(spark: SparkSession, root: str) -> DataFrame:
+    """History downsampled to one row per car and minute, with the last charge of the minute."""
     h = _history(spark, root).withColumn("minute_start", F.col("timestamp") - F.pmod("timestamp", F.lit(60000)))
     last_key = F.when(F.col("soc").isNotNull(), F.struct("timestamp", "id"))
     return (h.groupBy("source_id", "minute_start")
@@ -48,14 +50,17 @@ def approx_daily_active_sources(spark: SparkSession, root: str, rsd: float = 0.0
 
 
 def drive_sessions(spark: SparkSession, root: str, gap_ms: int = 300_000) -> DataFrame:
+    """Drives per car: history runs separated by more than five minutes, with charge used and top speed."""
     return episodes.drive_sessions(_history(spark, root), gap_ms)
 
 
 def energy_by_day(spark: SparkSession, root: str) -> DataFrame:
+    """Signed pack watt-hours per car and UTC day from history, by the trapezoid rule."""
     return episodes.trapezoid_by_day(_history(spark, root), "pack_power", episodes.HISTORY_ORDER, "energy_wh")
 
 
 def distance_by_day(spark: SparkSession, root: str) -> DataFrame:
+    """Great-circle metres per car and UTC day between consecutive history GPS points."""
     return episodes.distance_by_day(_history(spark, root))
 
 
@@ -85,6 +90,7 @@ def history_duplicates(spark: SparkSession, root: str) -> DataFrame:
 
 def history_read(spark: SparkSession, root: str, start: int = 1769904000000, end: int = 1770508800000,
                  limit: int | None = 1000) -> DataFrame:
+    """A time window of history, newest first, numbered by position, optionally only the first rows."""
     h = read_table(spark, root, "telemetry_history")
     r = hist.history_read(h, start, end, limit)
     return r.select(F.col("position").cast("int").alias("position"), "id", "timestamp", "created_at", "source_id",

@@ -57,6 +57,7 @@ def history_stream_append(spark: SparkSession, root: str, base: str | None = Non
 
 
 def stream_range_alerts(spark: SparkSession, root: str, base: str | None = None) -> DataFrame:
+    """Out-of-range alerts raised continuously from the feed stream, once per reading."""
     base = base or run_dir(spark, "stream_range_alerts")
     cat = read_catalog(spark, root)
     alerts = f"{base}/alerts"
@@ -66,6 +67,7 @@ def stream_range_alerts(spark: SparkSession, root: str, base: str | None = None)
 
 
 def stream_fault_onsets(spark: SparkSession, root: str, base: str | None = None) -> DataFrame:
+    """Fault-flag onsets in arrival order from the feed stream, carrying each car's last flag values across batches."""
     base = base or run_dir(spark, "stream_fault_onsets")
     cat = read_catalog(spark, root)
     onsets = f"{base}/onsets"

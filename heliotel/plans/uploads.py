@@ -29,18 +29,22 @@ def _lines(spark, root):
 
 
 def csv_ingest(spark: SparkSession, root: str) -> DataFrame:
+    """Cells of uploaded CSV data lines named by their file's header, kept as text."""
     return cl.csv_ingest(_lines(spark, root))
 
 
 def header_resolution(spark: SparkSession, root: str) -> DataFrame:
+    """Per file and header position: the catalog signal it names (ignoring case and padding) and how it matched."""
     return cl.header_resolution(_lines(spark, root), read_catalog(spark, root))
 
 
 def coerce_numeric(spark: SparkSession, root: str) -> DataFrame:
+    """The leading number of every CSV cell under a known column, with text kept where none is found."""
     return cl.coerce_numeric(_lines(spark, root), read_catalog(spark, root))
 
 
 def csv_layout_profile(spark: SparkSession, root: str) -> DataFrame:
+    """Per uploaded file: header width, resolved signals, unknown columns, data, short and long lines, CRLF."""
     return cl.layout_profile(_lines(spark, root), read_catalog(spark, root))
 
 
@@ -132,6 +136,7 @@ def load_frames(spark: SparkSession, frames: DataFrame, catalog, history: DataFr
 
 def frames_history_load(spark: SparkSession, root: str, base: str | None = None,
                         load_id: str | None = None) -> DataFrame:
+    """Append accepted feed frames to a history table with continuing ids; quarantine rejects (idempotent per load id)."""
     base = base or run_dir(spark, "frames_history_load")
     return load_frames(spark, read_table(spark, root, "telemetry_frames"), read_catalog(spark, root),
                        read_table(spark, root, "telemetry_history"), f"{base}/telemetry_history",
