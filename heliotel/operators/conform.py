@@ -102,37 +102,47 @@ def acceptance(frames: DataFrame, catalog: Catalog) -> Column:
     return F.expr(f"`timestamp` IS NOT NULL AND ({' + '.join(terms) or '0D'}) = 0D")
 
 
-def typed_columns(frames: DataFrame, catalog: Catalog, signals=None, checked: bool = False) -> list[Column]:
-    """seq, received_at, source_id (null read as 'latest'), timestamp and the typed signals.
+def typed_sql_columns(frames: DataFrame, catalog: Catalog, signals=None, checked: bool = False) -> list[str]:
+    """SQL for seq, received_at, source_id (null read as 'latest'), timestamp and the typed signals.
 
     Without ``checked`` the rows are assumed to pass ``acceptance``; with it,
-    a value that does not fit becomes NULL.
+    a value that does not fit becomes NULL. Doubles pass through as the same
+    column: re-aliasing a column that the acceptance filter mentions would
+    multiply the optimizer's inferred constraints.
     """
     names = set(signals) if signals is not None else None
     types = dict(frames.dtypes)
-    ts = F.col("timestamp") if types.get("timestamp") == "bigint" else F.expr("CAST(`timestamp` AS BIGINT) AS `timestamp`")
-    cols = [F.col("seq"), F.col("received_at"), F.expr("coalesce(source_id, 'latest') AS source_id"), ts]
+    ts = "`timestamp`" if types.get("timestamp") == "bigint" else "CAST(`timestamp` AS BIGINT) AS `timestamp`"
+    cols = ["seq", "received_at", "coalesce(source_id, 'latest') AS source_id", ts]
     for s in catalog.signals:
         if names is not None and s.name not in names:
             continue
         if not checked and s.spark_type == "DOUBLE" and types.get(s.name) == "double":
-            # Passed through as the same attribute: re-aliasing a column that the
-            # acceptance filter mentions multiplies the optimizer's constraint set.
-            cols.append(F.col(q(s.name)))
+            cols.append(q(s.name))
             continue
         v = _raw(frames, s)
         typed = typed_sql(s, v)
         if checked:
             typed = f"CASE WHEN ({reason_sql(s, v)}) IS NULL THEN {typed} END"
-        cols.append(F.expr(f"{typed} AS {q(s.name)}"))
+        cols.append(f"{typed} AS {q(s.name)}")
     return cols
 
 
-def errors_column(frames: DataFrame, catalog: Catalog) -> Column:
-    """The errors list: timestamp first, then the signals in catalog order."""
+def typed_columns(frames: DataFrame, catalog: Catalog, signals=None, checked: bool = False) -> list[Column]:
+    """The columns of :func:`typed_sql_columns` as Column objects."""
+    return [F.expr(c) for c in typed_sql_columns(frames, catalog, signals, checked)]
+
+
+def errors_sql(frames: DataFrame, catalog: Catalog) -> str:
+    """SQL for the errors list: timestamp first, then the signals in catalog order."""
     parts = ["CASE WHEN `timestamp` IS NULL THEN 'timestamp:missing' END"]
     parts += [reason_sql(s, q(s.name)) for s in catalog.signals if s.name in frames.columns]
-    return F.expr(f"array_compact(array({', '.join(parts)}))")
+    return f"array_compact(array({', '.join(parts)}))"
+
+
+def errors_column(frames: DataFrame, catalog: Catalog) -> Column:
+    """The errors list as a column."""
+    return F.expr(errors_sql(frames, catalog))
 
 
 def conform_types(frames: DataFrame, catalog: Catalog) -> DataFrame:
@@ -141,8 +151,8 @@ def conform_types(frames: DataFrame, catalog: Catalog) -> DataFrame:
     Signals absent from the input are added as NULL; values that do not fit
     their type are NULL and named in ``errors``.
     """
-    return frames.select(*typed_columns(frames, catalog, checked=True),
-                         errors_column(frames, catalog).alias("errors"))
+    return frames.selectExpr(*typed_sql_columns(frames, catalog, checked=True),
+                             f"{errors_sql(frames, catalog)} AS errors")
 
 
 def accepted_frames(frames: DataFrame, catalog: Catalog, columns=None, distinct: bool = True) -> DataFrame:
@@ -154,7 +164,7 @@ def accepted_frames(frames: DataFrame, catalog: Catalog, columns=None, distinct:
     ``distinct=False`` copies are kept, for a caller that removes them after
     a shuffle it needs anyway (see :func:`heliotel.operators.sequences.colocate`).
     """
-    typed = frames.filter(acceptance(frames, catalog)).select(*typed_columns(frames, catalog, columns))
+    typed = frames.filter(acceptance(frames, catalog)).selectExpr(*typed_sql_columns(frames, catalog, columns))
     return typed.distinct() if distinct else typed
 
 
@@ -166,7 +176,7 @@ def split_rejects(frames: DataFrame, catalog: Catalog) -> tuple[DataFrame, DataF
     only. Accepted rows are the typed frames.
     """
     ok = acceptance(frames, catalog)
-    accepted = frames.filter(ok).select(*typed_columns(frames, catalog)).distinct()
+    accepted = frames.filter(ok).selectExpr(*typed_sql_columns(frames, catalog)).distinct()
     bad = frames.filter(~ok)
     rejected = (bad.select("seq", F.expr("coalesce(source_id, 'latest') AS source_id"),
                            F.col("timestamp").cast("long").alias("timestamp"), "received_at",

@@ -37,14 +37,15 @@ def latest_upsert(state: DataFrame, updates: DataFrame, catalog: Catalog, order:
     new = updates.groupBy(F.col(key).alias("id")).agg(*aggs).withColumn("_new", F.lit(True))
     old = state.withColumn("_old", F.lit(True))
     j = old.alias("o").join(new.alias("n"), "id", "full_outer")
-    out = [F.col("id")]
+    # One SQL projection for all columns keeps plan building cheap.
+    exprs = ["id"]
     for c in cols:
-        o = F.col(f"o.{q(c)}") if c in state.columns else F.lit(None)
-        n = F.col(f"n.{q(c)}") if c in new.columns else F.lit(None)
-        out.append(F.coalesce(n, o).cast(_type_of(catalog, c)).alias(c))
-    touched = F.col("_new").isNotNull()
-    out.insert(2, F.when(touched, now).otherwise(F.col("o.updated_at")).cast("timestamp").alias("updated_at"))
-    merged = j.select(*out, touched.alias("_touched"), F.col("_old").isNull().alias("_inserted"))
+        o = f"o.{q(c)}" if c in state.columns else "NULL"
+        n = f"n.{q(c)}" if c in new.columns else "NULL"
+        exprs.append(f"CAST(coalesce({n}, {o}) AS {_type_of(catalog, c)}) AS {q(c)}")
+    j = j.withColumn("_now", now)
+    exprs.insert(2, "CAST(CASE WHEN _new IS NOT NULL THEN _now ELSE o.updated_at END AS TIMESTAMP) AS updated_at")
+    merged = j.selectExpr(*exprs, "_new IS NOT NULL AS _touched", "_old IS NULL AS _inserted")
     new_state = merged.drop("_touched", "_inserted")
     changes = (merged.filter("_touched")
                .withColumn("change", F.when(F.col("_inserted"), "insert").otherwise("update"))
