@@ -113,6 +113,20 @@ def csv_batch_upload(spark: SparkSession, root: str, base: str | None = None, lo
                           f"{base}/ingest_report")
 
 
+def load_csv_files(spark: SparkSession, path: str, catalog_root: str, history_path: str, base: str,
+                   load_id: str, source_id: str | None = None) -> DataFrame:
+    """Batch mode for drive logs on disk: read the CSV files at ``path`` (a file, folder or
+    glob), type them against the catalog under ``catalog_root`` and append accepted lines
+    to the history table at ``history_path`` (ids after its largest), quarantining the
+    rest under ``base``. Re-running with the same ``load_id`` replaces that load."""
+    from heliotel.functions.catalog import history_schema
+    lines, files = cl.files_from_paths(spark, path, source_id)
+    history = (sinks.read_load_table(spark, history_path, history_schema()).filter(F.col("load_id") != load_id)
+               if sinks.path_exists(spark, history_path) else spark.createDataFrame([], "id bigint"))
+    return load_csv_lines(spark, lines, files, read_catalog(spark, catalog_root), history, history_path,
+                          f"{base}/quarantine", load_id, f"{base}/ingest_report")
+
+
 def assign_ids(spark: SparkSession, root: str) -> DataFrame:
     """Dense history ids for accepted feed frames, continuing after the largest stored id."""
     frames, cat = read_table(spark, root, "telemetry_frames"), read_catalog(spark, root)

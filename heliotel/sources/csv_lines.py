@@ -26,7 +26,7 @@ def lines_from_files(spark: SparkSession, path: str) -> DataFrame:
     Files are read whole (``wholetext``) so that line numbers follow file
     order; each file is one task.
     """
-    raw = spark.read.text(path, wholetext=True).withColumn("file_name", F.input_file_name())
+    raw = spark.read.text(path, wholetext=True).select("value", F.col("_metadata.file_path").alias("file_name"))
     parts = raw.select("file_name", F.posexplode(F.split("value", "\n", -1)).alias("line_no", "line"))
     # A final newline leaves one empty piece that is not a line of the file.
     last = F.max("line_no").over(Window.partitionBy("file_name"))
@@ -35,6 +35,21 @@ def lines_from_files(spark: SparkSession, path: str) -> DataFrame:
             .drop("_last").withColumn("line_no", F.col("line_no").cast("int")))
 
 
+def files_from_paths(spark: SparkSession, path: str, source_id: str | None = None) -> tuple[DataFrame, DataFrame]:
+    """(lines, files) tables for CSV files on disk, in the layout of the upload tables.
+
+    ``file_id`` is a stable 64-bit hash of the file path, ``received_at`` the
+    file's modification time and ``source_id`` the given key (null: 'latest').
+    """
+    lines = lines_from_files(spark, path).withColumn("file_id", F.xxhash64("file_name"))
+    meta = (spark.read.text(path, wholetext=True)
+            .select(F.col("_metadata.file_path").alias("file_name"),
+                    F.col("_metadata.file_modification_time").alias("received_at"))
+            .withColumn("file_id", F.xxhash64("file_name"))
+            .withColumn("source_id", F.lit(source_id).cast("string")))
+    return lines.select("file_id", "line_no", "line"), meta.select("file_id", "source_id", "file_name", "received_at")
+
+
 def text_of(line: Column) -> Column:
     """The line without one trailing carriage return."""
     return F.regexp_replace(line, "\r$", "")

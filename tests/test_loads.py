@@ -35,3 +35,21 @@ def test_csv_load_rerun_and_report(spark, sf001, tmp_path):
     want = sorted((r["file_id"], r["loaded"], r["accepted"], r["failed"]) for r in summary.collect())
     assert got == want
     assert sum(r[2] for r in got) == rows
+
+
+def test_csv_files_on_disk_load_into_history(spark, sf001, tmp_path):
+    # Two made-up drive logs: CRLF endings, a mixed-case header, a junk cell and a short line.
+    logs = tmp_path / "logs"
+    logs.mkdir()
+    (logs / "a.csv").write_bytes(b"timestamp,speed,SOC\r\n1000,1.50,80\r\n2000,12abc,79\r\n3000,2\r\n")
+    (logs / "b.csv").write_bytes(b"timestamp,speed\n4000,3\n")
+    hist = str(tmp_path / "history")
+    rows = uploads.load_csv_files(spark, str(logs), sf001, hist, str(tmp_path / "store"), "F1", "car-x")
+    got = sorted((r["timestamp"], r["speed"], r["soc"], r["source_id"]) for r in rows.collect())
+    assert got == [(1000, 1.5, 80.0, "car-x"), (3000, 2.0, None, "car-x"), (4000, 3.0, None, "car-x")]
+    assert sorted(r["id"] for r in rows.collect()) == [1, 2, 3]
+    q = spark.read.parquet(str(tmp_path / "store" / "quarantine")).collect()
+    assert [(r["line"], r["reasons"]) for r in q] == [("2000,12abc,79\r", ["speed:not_number"])]
+    again = uploads.load_csv_files(spark, str(logs), sf001, hist, str(tmp_path / "store"), "F1", "car-x")
+    assert sorted(r["id"] for r in again.collect()) == [1, 2, 3]
+    assert sinks.read_load_table(spark, hist, history_schema()).count() == 3
