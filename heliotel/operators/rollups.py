@@ -40,25 +40,20 @@ def signal_coverage(typed: DataFrame, catalog: Catalog) -> DataFrame:
 def signal_daily_stats(typed: DataFrame, catalog: Catalog) -> DataFrame:
     """Per signal and UTC day: readings, min, max, mean and distinct reporting keys.
 
-    Aggregates per (day, key) in wide form first; the long form then has one
-    row per (day, key, signal), far fewer than one per reading.
+    Readings are unpivoted inside the scan task and combined map-side per
+    (signal, day, key) before the shuffle, so the long form is never shuffled
+    row by row; distinct keys are then counted from those partial rows.
     """
     names = [s.name for s in catalog.signals if s.name in typed.columns]
-    day = typed.select("source_id", event_date(F.col("timestamp")).alias("event_date"),
-                       *[F.expr(f"{as_double(catalog.by_name[n])} AS {q(n)}") for n in names])
-    aggs = []
-    for i, n in enumerate(names):
-        c = F.col(q(n))
-        aggs.append(F.struct(F.count(c).alias("n"), F.min(c).alias("lo"), F.max(c).alias("hi"),
-                             F.sum(c).alias("s")).alias(f"_s{i}"))
-    per = day.groupBy("event_date", "source_id").agg(*aggs)
-    stack = F.expr("inline(array(" + ", ".join(
-        f"named_struct('signal', {_str(n)}, 'st', _s{i})" for i, n in enumerate(names)) + "))")
-    long = per.select("event_date", "source_id", stack).filter(F.col("st.n") > 0)
-    return (long.groupBy("signal", "event_date")
-            .agg(F.sum("st.n").alias("readings"), F.min("st.lo").alias("min_value"),
-                 F.max("st.hi").alias("max_value"), (F.sum("st.s") / F.sum("st.n")).alias("avg_value"),
-                 F.count("*").alias("sources")))
+    gen = F.expr("inline(array(" + ", ".join(
+        f"named_struct('signal', {_str(n)}, 'v', {as_double(catalog.by_name[n])})" for n in names) + "))")
+    long = (typed.select("source_id", event_date(F.col("timestamp")).alias("event_date"), gen)
+            .filter(F.col("v").isNotNull()))
+    per = long.groupBy("signal", "event_date", "source_id").agg(
+        F.count("*").alias("n"), F.min("v").alias("lo"), F.max("v").alias("hi"), F.sum("v").alias("s"))
+    return (per.groupBy("signal", "event_date")
+            .agg(F.sum("n").alias("readings"), F.min("lo").alias("min_value"), F.max("hi").alias("max_value"),
+                 (F.sum("s") / F.sum("n")).alias("avg_value"), F.count("*").alias("sources")))
 
 
 def _str(s: str) -> str:
