@@ -1,9 +1,9 @@
 """Grouped summaries over typed frames and readings.
 
 Every summary is a ``groupBy`` whose partial aggregation runs map-side, so a
-hot key is combined before the shuffle. Wide per-signal statistics are
-aggregated per key first and unpivoted afterwards, so the 165-fold long form
-is never shuffled.
+hot key is combined before the shuffle. Per-signal statistics unpivot inside
+the scan task and combine per group before shuffling, so the 165-fold long
+form never crosses the network row by row.
 """
 
 from __future__ import annotations
@@ -18,6 +18,7 @@ from heliotel.sources.tables import event_date
 
 
 def violation_summary(violations: DataFrame) -> DataFrame:
+    """Per key and signal: violations, counts by side, extreme values, first and last times."""
     return (violations.groupBy("source_id", "signal")
             .agg(F.count("*").alias("violations"),
                  F.count_if(F.col("side") == "below").alias("below"),
@@ -61,6 +62,7 @@ def _str(s: str) -> str:
 
 
 def lap_summary(typed: DataFrame) -> DataFrame:
+    """Per key and lap counter value: frames, time span, longest lap duration, mean speed."""
     return (typed.filter(F.col("lap_count").isNotNull())
             .groupBy("source_id", "lap_count")
             .agg(F.count("*").alias("frames"), F.min("timestamp").alias("first_ts"),
@@ -70,6 +72,7 @@ def lap_summary(typed: DataFrame) -> DataFrame:
 
 
 def phase_time_share(phases: DataFrame) -> DataFrame:
+    """Per key and phase: frames and their share of the key's phased frames."""
     counts = phases.filter(F.col("phase").isNotNull()).groupBy("source_id", "phase").agg(F.count("*").alias("frames"))
     total = F.sum("frames").over(Window.partitionBy("source_id"))
     return counts.withColumn("share", F.col("frames") / total)
