@@ -61,10 +61,23 @@ def duck_rows(con, sql: str, columns):
     return [tuple(r[i] for i in idx) for r in rows]
 
 
-def assert_same(spark_df, con, sql: str, digits: int = 9):
+def _close(x, y, rel: float) -> bool:
+    if isinstance(x, float) and isinstance(y, float):
+        return x == y or math.isclose(x, y, rel_tol=rel, abs_tol=1e-12)
+    if isinstance(x, tuple) and isinstance(y, tuple):
+        return len(x) == len(y) and all(_close(a, b, rel) for a, b in zip(x, y))
+    return x == y
+
+
+def assert_same(spark_df, con, sql: str, rel: float = 1e-9):
+    """Same rows; floats agree within ``rel`` (rows are paired after sorting on 6 digits)."""
     cols = spark_df.columns
-    a = normalize(spark_rows(spark_df), digits)
-    b = normalize(duck_rows(con, sql, cols), digits)
+    a = normalize(spark_rows(spark_df), 6)
+    b = normalize(duck_rows(con, sql, cols), 6)
     assert len(a) == len(b), f"row counts differ: spark {len(a)} vs sql {len(b)}"
-    for x, y in zip(a, b):
-        assert x == y, f"first difference:\n spark {x}\n sql   {y}"
+    fa = normalize(spark_rows(spark_df), 17)
+    fb = normalize(duck_rows(con, sql, cols), 17)
+    ka = sorted(range(len(fa)), key=lambda i: tuple((v is None, str(v)) for v in a[i]))
+    kb = sorted(range(len(fb)), key=lambda i: tuple((v is None, str(v)) for v in b[i]))
+    for i, j in zip(ka, kb):
+        assert _close(fa[i], fb[j], rel), f"first difference:\n spark {fa[i]}\n sql   {fb[j]}"
