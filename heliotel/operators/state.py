@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from heliotel.functions.catalog import Catalog
-from heliotel.functions.numbers import csv_number, fixed
+from heliotel.functions.numbers import fixed
 from heliotel.operators.conform import q
 from heliotel.operators.signals import flag_lists
 
@@ -87,24 +87,29 @@ def status_readout(state: DataFrame) -> DataFrame:
 
 
 def csv_lines(state: DataFrame, catalog: Catalog, decimals: int = 2) -> tuple[str, DataFrame]:
-    """(header, DataFrame of id and line): id, timestamp and the signals in catalog order."""
+    """(header, DataFrame of id and line): id, timestamp and the signals in catalog order.
+
+    Null cells are empty, flags print 1 or 0, whole numbers print bare and
+    other numbers with ``decimals`` decimals rounded half up.
+    """
     names = ["id", "timestamp"] + [s.name for s in catalog.signals]
     types = dict(state.dtypes)
     cells = []
     for n in names:
-        c = F.col(q(n))
-        t = types.get(n)
+        c, t = q(n), types.get(n)
         if t is None:
-            cells.append(F.lit(""))
+            cells.append("''")
         elif t == "boolean":
-            cells.append(F.when(c.isNull(), "").when(c, "1").otherwise("0"))
+            cells.append(f"CASE WHEN {c} IS NULL THEN '' WHEN {c} THEN '1' ELSE '0' END")
         elif t in ("double", "float"):
-            cells.append(csv_number(c.cast("double"), decimals))
-        elif t == "string":
-            cells.append(F.coalesce(c, F.lit("")))
+            x = f"CAST({c} AS DOUBLE)"
+            cells.append(f"CASE WHEN {x} IS NULL THEN '' "
+                         f"WHEN isnan({x}) OR abs({x}) = double('Infinity') THEN CAST({x} AS STRING) "
+                         f"WHEN {x} = floor({x}) AND abs({x}) < 9.2e18D THEN CAST(CAST({x} AS BIGINT) AS STRING) "
+                         f"ELSE format_string('%.{decimals}f', round({x}, {decimals}) + 0D) END")
         else:
-            cells.append(F.coalesce(c.cast("string"), F.lit("")))
-    return ",".join(names), state.select("id", F.concat_ws(",", *cells).alias("line"))
+            cells.append(f"coalesce(CAST({c} AS STRING), '')")
+    return ",".join(names), state.selectExpr("id", f"concat_ws(',', {', '.join(cells)}) AS line")
 
 
 def json_docs(state: DataFrame, catalog: Catalog) -> DataFrame:
