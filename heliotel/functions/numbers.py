@@ -40,10 +40,15 @@ def fixed(x: Column, decimals: int) -> Column:
     return F.when(x.isNotNull(), F.format_string(f"%.{decimals}f", F.round(x, decimals) + F.lit(0.0)))
 
 
-def csv_number(x: Column, decimals: int = 2) -> Column:
-    """CSV cell of a double: whole numbers bare, others with ``decimals`` decimals, null empty."""
-    whole = is_finite(x) & (x == F.floor(x)) & (F.abs(x) < F.lit(9.2e18))
-    return (F.when(x.isNull(), F.lit(""))
-            .when(whole, x.cast("long").cast("string"))
-            .when(~is_finite(x), x.cast("string"))
-            .otherwise(fixed(x, decimals)))
+def csv_number_sql(x: str, decimals: int = 2) -> str:
+    """SQL for the CSV cell of double ``x`` (SQL text): whole numbers bare, others with
+    ``decimals`` decimals rounded half up, non-finite values spelled out, null empty."""
+    return (f"CASE WHEN {x} IS NULL THEN '' "
+            f"WHEN isnan({x}) OR abs({x}) = double('Infinity') THEN CAST({x} AS STRING) "
+            f"WHEN {x} = floor({x}) AND abs({x}) < 9.2e18D THEN CAST(CAST({x} AS BIGINT) AS STRING) "
+            f"ELSE format_string('%.{decimals}f', round({x}, {decimals}) + 0D) END")
+
+
+def csv_number(column: str, decimals: int = 2) -> Column:
+    """The CSV cell of double column ``column`` (see :func:`csv_number_sql`)."""
+    return F.expr(csv_number_sql("`" + column.replace("`", "``") + "`", decimals))

@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from heliotel.functions.catalog import Catalog
-from heliotel.functions.numbers import fixed
+from heliotel.functions.numbers import csv_number_sql, fixed
 from heliotel.operators.conform import q
 from heliotel.operators.signals import flag_lists
 
@@ -102,11 +102,7 @@ def csv_lines(state: DataFrame, catalog: Catalog, decimals: int = 2) -> tuple[st
         elif t == "boolean":
             cells.append(f"CASE WHEN {c} IS NULL THEN '' WHEN {c} THEN '1' ELSE '0' END")
         elif t in ("double", "float"):
-            x = f"CAST({c} AS DOUBLE)"
-            cells.append(f"CASE WHEN {x} IS NULL THEN '' "
-                         f"WHEN isnan({x}) OR abs({x}) = double('Infinity') THEN CAST({x} AS STRING) "
-                         f"WHEN {x} = floor({x}) AND abs({x}) < 9.2e18D THEN CAST(CAST({x} AS BIGINT) AS STRING) "
-                         f"ELSE format_string('%.{decimals}f', round({x}, {decimals}) + 0D) END")
+            cells.append(csv_number_sql(f"CAST({c} AS DOUBLE)", decimals))
         else:
             cells.append(f"coalesce(CAST({c} AS STRING), '')")
     return ",".join(names), state.selectExpr("id", f"concat_ws(',', {', '.join(cells)}) AS line")

@@ -103,7 +103,7 @@ def test_leading_number(spark):
 
 def test_csv_number(spark):
     df = spark.createDataFrame([(57.0,), (43.073512,), (None,), (-2.5,)], "x double")
-    assert [r[0] for r in df.select(csv_number(F.col("x"))).collect()] == ["57", "43.07", "", "-2.50"]
+    assert [r[0] for r in df.select(csv_number("x")).collect()] == ["57", "43.07", "", "-2.50"]
 
 
 def test_upsert_keeps_unsupplied_columns_and_later_arrival_wins(spark, cat):
