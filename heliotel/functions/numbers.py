@@ -23,15 +23,6 @@ def leading_number(cell: Column) -> Column:
             .otherwise(text.try_cast("double")))
 
 
-def plain_decimal(cell: Column) -> Column:
-    """The cell read as a plain decimal number; null when it is anything else."""
-    return F.when(cell.rlike(PLAIN_DECIMAL), cell.try_cast("double"))
-
-
-def is_finite(x: Column) -> Column:
-    return ~F.isnan(x) & (F.abs(x) != F.lit(float("inf")))
-
-
 def fixed(x: Column, decimals: int) -> Column:
     """``x`` rounded half up and printed with exactly ``decimals`` decimals; null stays null.
 
