@@ -85,9 +85,6 @@ def catalog_load(catalog: DataFrame) -> DataFrame:
     )
 
 
-def read_catalog(spark: SparkSession, path: str) -> DataFrame:
-    """Read a catalog table stored as Parquet."""
-    return spark.read.parquet(path)
 
 
 def catalog_from_json(spark: SparkSession, path: str) -> DataFrame:

@@ -1,9 +1,7 @@
-"""Great-circle and local flat-earth distances as column expressions."""
+"""Great-circle distance as a column expression."""
 
 from __future__ import annotations
 
-import math
-
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -20,11 +18,3 @@ def haversine_m(lat1: Column, lon1: Column, lat2: Column, lon2: Column,
     a = F.pow(F.sin(dphi / 2), 2) + F.cos(p1) * F.cos(p2) * F.pow(F.sin(dlmb / 2), 2)
     return F.lit(2 * radius) * F.asin(F.sqrt(F.least(a, F.lit(1.0))))
 
-
-def local_xy(lat, lon, lat0, lon0, radius: float = EARTH_RADIUS_M):
-    """Flat projection around (lat0, lon0) in metres, for numpy arrays of degrees."""
-    import numpy as np
-    k = math.pi / 180.0
-    x = radius * (np.asarray(lon) - lon0) * k * math.cos(lat0 * k)
-    y = radius * (np.asarray(lat) - lat0) * k
-    return x, y

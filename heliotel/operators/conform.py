@@ -128,9 +128,6 @@ def typed_sql_columns(frames: DataFrame, catalog: Catalog, signals=None, checked
     return cols
 
 
-def typed_columns(frames: DataFrame, catalog: Catalog, signals=None, checked: bool = False) -> list[Column]:
-    """The columns of :func:`typed_sql_columns` as Column objects."""
-    return [F.expr(c) for c in typed_sql_columns(frames, catalog, signals, checked)]
 
 
 def errors_sql(frames: DataFrame, catalog: Catalog) -> str:

@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from heliotel.functions.catalog import Catalog, Signal
+from heliotel.functions.catalog import Signal
 from heliotel.functions.geo import haversine_m
 from heliotel.operators.conform import q, sql_str
 from heliotel.operators.sequences import (colocate, pairs, prior_max, running_count, runs, with_bucket,

@@ -13,7 +13,6 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from heliotel.functions.catalog import HISTORY_SIGNALS
 from heliotel.session import shared_dir
 from heliotel.sources.tables import event_date
 
@@ -50,15 +49,6 @@ def assign_ids(frames: DataFrame, top: int, order=("received_at", "seq")) -> Dat
     return dense_index(frames, [F.col(c) for c in order], top, "id")
 
 
-def history_rows(typed: DataFrame, extra=()) -> DataFrame:
-    """Project typed frames to history columns: source_id, order columns, timestamp, nine signals."""
-    return typed.select("source_id", *extra, "timestamp", *HISTORY_SIGNALS)
-
-
-def with_event_date(df: DataFrame) -> DataFrame:
-    return df.withColumn("event_date", event_date(F.col("timestamp")))
-
-
 def history_read(history: DataFrame, start: int | None = None, end: int | None = None,
                  limit: int | None = None) -> DataFrame:
     """Rows with start <= timestamp < end, newest first (timestamp, then id, descending),

@@ -53,22 +53,11 @@ def _version(spark: SparkSession, path: str):
     return tuple(sorted((f.getPath().getName(), f.getLen(), f.getModificationTime()) for f in fs.listStatus(p)))
 
 
-def read_history(spark: SparkSession, path: str) -> DataFrame:
-    """History rows with the stored columns; ``event_date`` and load partitions are dropped."""
-    df = spark.read.parquet(path)
-    return df.select(*[c for c in HISTORY_COLUMNS if c in df.columns])
 
 
-def with_event_date(df: DataFrame, ts: str = "timestamp", name: str = "event_date") -> DataFrame:
-    """Add the UTC date of an epoch-millisecond column."""
-    return df.withColumn(name, event_date(F.col(ts)))
 
 
 def event_date(ts) -> "F.Column":
     """UTC calendar date of epoch milliseconds (0 gives 1970-01-01)."""
     return F.to_date(F.timestamp_millis(ts))
 
-
-def epoch_ms(ts) -> "F.Column":
-    """Epoch milliseconds of a timestamp, rounded down."""
-    return F.unix_millis(ts)

@@ -4,7 +4,7 @@ from pyspark.sql import functions as F
 
 from heliotel.functions.catalog import history_schema
 from heliotel.operators import conform
-from heliotel.plans import streams, uploads
+from heliotel.plans import uploads
 from heliotel.sources import sinks
 from heliotel.sources.tables import read_catalog, read_table
 
