@@ -2,7 +2,7 @@
 
 Documents with equal shingle sets form a class, and only classes are compared. Min-hash bands gather
 the classes that could be similar into clusters; a pair at the threshold shares no band with a chance
-below 1e-8. Within a cluster a signature tree joins the classes exactly: each node holds the OR of its
+below 1e-8 (at 80 percent). Within a cluster a signature tree joins the classes exactly: each node holds the OR of its
 members' token bitmaps and their range of sizes, and a traversal of pairs of nodes drops a pair when
 even the largest possible overlap is too small, or when all its members are linked already.
 
@@ -23,7 +23,7 @@ from heliotel.llm import words as W
 from heliotel.llm.components import components
 
 SHINGLE_WORDS, PERCENT = 4, 85
-BANDS, BAND_ROWS = 40, 6
+BANDS, BAND_ROWS = 48, 5
 BLOCK_SHINGLES, PIVOTS = 2_000_000, 4
 BITMAP_WORDS, FANOUT, FRONTIER = 32, 8, 100_000
 _KEY_BITS = np.uint64(52)
