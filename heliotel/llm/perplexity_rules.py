@@ -186,9 +186,8 @@ def measure_texts(lang: pa.Array, text: pa.Array, model: Model) -> pa.Array:
     data, at = W.text_bytes(text)
     found, n_texts = W.split_words(data, at), len(text)
     n_words = np.diff(found.first)
-    letters = np.concatenate([[0], np.cumsum((data & 0xC0) != 0x80)])
-    chars = W.sums(letters[found.end] - letters[found.start], found.first)
-    symbols = W.sums(SYMBOLS[data], at)
+    chars = W.byte_sums(~W.BLANK[data] & ((data & 0xC0) != 0x80), at)
+    symbols = W.byte_sums(SYMBOLS[data], at)
 
     start, end = W.spans(data, at, LINE_END)
     full = np.searchsorted(found.start, start) < np.searchsorted(found.start, end)  # lines that hold a word
