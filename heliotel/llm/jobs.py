@@ -3,7 +3,8 @@
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from heliotel.llm import contamination, jaccard_join, mixing, perplexity_rules, sharding
+from heliotel.llm import (contamination, jaccard_join, licences, mixing, perplexity_rules, personal_data, quality_classifier,
+                          sharding, toxicity, url_rules)
 from heliotel.sources.tables import read_table
 
 N_SHARDS = 16
@@ -15,6 +16,36 @@ MIX_WEIGHTS = {("crawl",): 0.4, ("curated",): 0.6,
 CRAWL_SOURCES = ("src0",)
 
 
+#: Host, start of the path, and what happens to pages there.
+URL_RULES = [("net", "/", "block"), ("example.net", "/en/", "allow"), ("example.com", "/de/", "block"), ("org", "/fr/", "allow")]
+
+
+def licence_notices(spark: SparkSession, root: str) -> DataFrame:
+    """Licence notices in every document."""
+    return licences.licence_report(read_table(spark, root, "documents"))
+
+
+def quality_scores(spark: SparkSession, root: str) -> DataFrame:
+    """Chance of good quality for every document."""
+    return quality_classifier.quality_scores(read_table(spark, root, "documents"), read_table(spark, root, "labels"))
+
+
+def toxicity_scores(spark: SparkSession, root: str) -> DataFrame:
+    """Chance of being toxic for every document, with the nearest labelled examples."""
+    return toxicity.toxicity_scores(read_table(spark, root, "documents"), read_table(spark, root, "labels"))
+
+
+def url_verdicts(spark: SparkSession, root: str) -> DataFrame:
+    """Rule and verdict for every page."""
+    rules = spark.createDataFrame(URL_RULES, "host string, path string, verdict string")
+    return url_rules.judge(read_table(spark, root, "pages").select("page_id", "url"), rules).drop("url")
+
+
+def personal_data_spans(spark: SparkSession, root: str) -> DataFrame:
+    """Personal data in every document."""
+    return personal_data.personal_data_report(read_table(spark, root, "documents"))
+
+
 def mix_levels() -> list[Column]:
     """Domain (open crawl or curated collection), language and source."""
     return [F.when(F.col("source").isin(*CRAWL_SOURCES), "crawl").otherwise("curated"), F.col("lang"), F.col("source")]
