@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 LEADING_NUMBER = r"^\s*([+-]?(?:Infinity|(?:\d+\.?\d*|\.\d+)(?:[eE][+-]?\d+)?))"
 
 # A plain decimal number as the CSV writer prints it: sign, digits, optional fraction.
-PLAIN_DECIMAL = r"^[+-]?\d+(\.\d+)?$"
+PLAIN_DECIMAL = r"^[+-]?\d+(\.\d+)?\z"
 
 
 def leading_number(cell: Column) -> Column:
@@ -36,7 +36,8 @@ def csv_number_sql(x: str, decimals: int = 2) -> str:
     ``decimals`` decimals rounded half up, non-finite values spelled out, null empty."""
     return (f"CASE WHEN {x} IS NULL THEN '' "
             f"WHEN isnan({x}) OR abs({x}) = double('Infinity') THEN CAST({x} AS STRING) "
-            f"WHEN {x} = floor({x}) AND abs({x}) < 9.2e18D THEN CAST(CAST({x} AS BIGINT) AS STRING) "
+            f"WHEN abs({x}) >= 9.2e18D THEN format_string('%.0f', {x}) "
+            f"WHEN {x} = floor({x}) THEN CAST(CAST({x} AS BIGINT) AS STRING) "
             f"ELSE format_string('%.{decimals}f', round({x}, {decimals}) + 0D) END")
 
 

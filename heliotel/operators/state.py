@@ -31,7 +31,7 @@ def latest_upsert(state: DataFrame, updates: DataFrame, catalog: Catalog, order:
     """
     now = F.current_timestamp() if now is None else now
     cols = ["timestamp"] + [s.name for s in catalog.signals]
-    ordkey = "struct(" + ", ".join(q(c) for c in order) + ")"
+    ordkey = _order_key(order, updates)
     aggs = [F.expr(f"max_by({q(c)}, CASE WHEN {q(c)} IS NOT NULL THEN {ordkey} END) AS {q(c)}")
             for c in cols if c in updates.columns]
     new = updates.groupBy(F.col(key).alias("id")).agg(*aggs).withColumn("_new", F.lit(True))
@@ -53,6 +53,15 @@ def latest_upsert(state: DataFrame, updates: DataFrame, catalog: Catalog, order:
     return new_state, changes
 
 
+def _order_key(order: list[str], updates: DataFrame) -> str:
+    """SQL for the ordering of updates. Arrival time and number fit into one decimal, which a hash
+    aggregate can hold; other orderings are compared as a struct, which needs a sort."""
+    if [updates.schema[c].dataType.typeName() for c in order] == ["timestamp", "long"]:
+        return (f"CAST(unix_micros({q(order[0])}) AS DECIMAL(38, 0)) * CAST(10000000000000000000 AS DECIMAL(20, 0)) "
+                f"+ CAST({q(order[1])} AS DECIMAL(38, 0))")
+    return "struct(" + ", ".join(q(c) for c in order) + ")"
+
+
 def _type_of(catalog: Catalog, c: str) -> str:
     if c == "timestamp":
         return "bigint"

@@ -15,6 +15,8 @@ from pyspark.sql import functions as F
 
 from heliotel.functions.catalog import HISTORY_SIGNALS, Catalog
 from heliotel.operators import conform, episodes, rollups, signals
+from heliotel.session import run_dir
+from heliotel.sources import sinks
 from heliotel.sources.tables import read_catalog, read_table
 
 # Processing time used by the audit and restamp jobs when none is given.
@@ -30,10 +32,11 @@ def _accepted(spark, root, columns=None, distinct=True):
     return conform.accepted_frames(frames, cat, columns, distinct), cat
 
 
-def split_rejects(spark: SparkSession, root: str) -> DataFrame:
-    """Rejected frames with their reasons, the rows of the quarantine table."""
+def split_rejects(spark: SparkSession, root: str, base: str | None = None, load_id: str = "feed") -> DataFrame:
+    """Rejected frames with their reasons, written to the quarantine table under ``base`` (a new run folder by default)."""
     frames, cat = _inputs(spark, root)
-    return conform.split_rejects(frames, cat)[1]
+    base = base or run_dir(spark, "split_rejects")
+    return sinks.quarantined(conform.split_rejects(frames, cat)[1], f"{base}/quarantine", load_id, "frame")
 
 
 def reject_reason_counts(spark: SparkSession, root: str) -> DataFrame:

@@ -14,17 +14,18 @@ from pyspark.sql import functions as F
 
 from heliotel.functions.catalog import HISTORY_SIGNALS
 from heliotel.operators import history as hist
+from heliotel.plans.feed import range_check
 from heliotel.session import run_dir
 from heliotel.sources.tables import read_catalog, read_table, table_path
 from heliotel.streaming import feed as sf
 
-MAX_FILES_PER_TRIGGER = 1
 
-
-def _stream(spark: SparkSession, root: str, name: str) -> DataFrame:
-    """The table as a file stream; a table stored as a single file is matched by a glob."""
+def _stream(spark: SparkSession, root: str, name: str, max_files: int | None = None) -> DataFrame:
+    """The table as a file stream; a table stored as a single file is matched by a glob. ``max_files`` bounds a micro-batch."""
     schema = read_table(spark, root, name).schema
-    r = spark.readStream.schema(schema).option("maxFilesPerTrigger", MAX_FILES_PER_TRIGGER)
+    r = spark.readStream.schema(schema)
+    if max_files:
+        r = r.option("maxFilesPerTrigger", max_files)
     path = table_path(root, name)
     if not _is_dir(spark, path):
         path = path[:-1] + "[" + path[-1] + "]"
@@ -43,60 +44,60 @@ def _run(stream: DataFrame, handle, checkpoint: str) -> None:
     q.awaitTermination()
 
 
-def history_stream_append(spark: SparkSession, root: str, base: str | None = None) -> DataFrame:
+def history_stream_append(spark: SparkSession, root: str, base: str | None = None, max_files: int | None = None) -> DataFrame:
     """Append accepted feed frames to history continuously, once per seq."""
     base = base or run_dir(spark, "history_stream_append")
     cat = read_catalog(spark, root)
     batches = sf.FeedBatches(spark, base, hist.max_id(read_table(spark, root, "telemetry_history")))
     hist_path = f"{base}/telemetry_history"
-    _run(_stream(spark, root, "telemetry_frames"),
+    _run(_stream(spark, root, "telemetry_frames", max_files),
          sf.append_history_batch(spark, cat, batches, hist_path, f"{base}/quarantine"), f"{base}/_checkpoint")
     rows = spark.read.parquet(hist_path)
     ledger = spark.read.parquet(batches.ledger).filter(F.col("id").isNotNull()).select("seq", "id")
     return rows.join(ledger, "id").select("id", "seq", "source_id", "timestamp", *HISTORY_SIGNALS, "event_date")
 
 
-def stream_range_alerts(spark: SparkSession, root: str, base: str | None = None) -> DataFrame:
+def stream_range_alerts(spark: SparkSession, root: str, base: str | None = None, max_files: int | None = None) -> DataFrame:
     """Out-of-range alerts raised continuously from the feed stream, once per reading."""
     base = base or run_dir(spark, "stream_range_alerts")
     cat = read_catalog(spark, root)
     alerts = f"{base}/alerts"
-    _run(_stream(spark, root, "telemetry_frames"),
+    _run(_stream(spark, root, "telemetry_frames", max_files),
          sf.range_alert_batch(spark, cat, sf.FeedBatches(spark, base), alerts), f"{base}/_checkpoint")
-    return spark.read.parquet(alerts).drop(sf.BATCH)
+    return spark.read.schema(range_check(spark, root).schema).parquet(alerts).drop(sf.BATCH)
 
 
-def stream_fault_onsets(spark: SparkSession, root: str, base: str | None = None) -> DataFrame:
+def stream_fault_onsets(spark: SparkSession, root: str, base: str | None = None, max_files: int | None = None) -> DataFrame:
     """Fault-flag onsets in arrival order from the feed stream, carrying each car's last flag values across batches."""
     base = base or run_dir(spark, "stream_fault_onsets")
     cat = read_catalog(spark, root)
     onsets = f"{base}/onsets"
-    _run(_stream(spark, root, "telemetry_frames"),
+    _run(_stream(spark, root, "telemetry_frames", max_files),
          sf.fault_onset_batch(spark, cat, sf.FeedBatches(spark, base), onsets, f"{base}/_flag_state"),
          f"{base}/_checkpoint")
-    return spark.read.parquet(onsets).drop(sf.BATCH)
+    return spark.read.schema("seq bigint, signal string, source_id string, timestamp bigint").parquet(onsets).drop(sf.BATCH)
 
 
-def stream_csv_ingest(spark: SparkSession, root: str, base: str | None = None) -> DataFrame:
+def stream_csv_ingest(spark: SparkSession, root: str, base: str | None = None, max_files: int | None = None) -> DataFrame:
     """Load CSV lines into history as they land, with the batch upload's rules."""
     base = base or run_dir(spark, "stream_csv_ingest")
     cat = read_catalog(spark, root)
     files = read_table(spark, root, "upload_files")
     top = hist.max_id(read_table(spark, root, "telemetry_history"))
     hist_path = f"{base}/telemetry_history"
-    _run(_stream(spark, root, "upload_lines"),
+    _run(_stream(spark, root, "upload_lines", max_files),
          sf.csv_line_batch(spark, cat, files, base, top, hist_path, f"{base}/quarantine"), f"{base}/_checkpoint")
     return (spark.read.parquet(hist_path)
             .select("id", "file_id", "line_no", "source_id", "timestamp", *HISTORY_SIGNALS, "event_date"))
 
 
 def stream_minute_rollup(spark: SparkSession, root: str, base: str | None = None,
-                         delay: str = "10 minutes") -> DataFrame:
+                         delay: str = "10 minutes", max_files: int | None = None) -> DataFrame:
     """Per-key, per-minute rollups in event time, appended once a minute is final."""
     base = base or run_dir(spark, "stream_minute_rollup")
     cat = read_catalog(spark, root)
     out = f"{base}/minutes"
-    q = (sf.minute_rollup_stream(_stream(spark, root, "telemetry_frames"), cat, delay)
+    q = (sf.minute_rollup_stream(_stream(spark, root, "telemetry_frames", max_files), cat, delay)
          .writeStream.outputMode("append").format("parquet").option("path", out)
          .option("checkpointLocation", f"{base}/_checkpoint").trigger(availableNow=True).start())
     q.awaitTermination()
@@ -105,13 +106,13 @@ def stream_minute_rollup(spark: SparkSession, root: str, base: str | None = None
     return spark.read.schema(schema).parquet(out)
 
 
-def stream_latest(spark: SparkSession, root: str, base: str | None = None) -> DataFrame:
+def stream_latest(spark: SparkSession, root: str, base: str | None = None, max_files: int | None = None) -> DataFrame:
     """Keep the current-state table up to date from the feed; returns the newest state."""
     base = base or run_dir(spark, "stream_latest")
     cat = read_catalog(spark, root)
     initial = read_table(spark, root, "telemetry_state")
     state_root = f"{base}/telemetry_state"
-    _run(_stream(spark, root, "telemetry_frames"),
+    _run(_stream(spark, root, "telemetry_frames", max_files),
          sf.state_upsert_batch(spark, cat, sf.FeedBatches(spark, base), initial, state_root, f"{base}/changes"),
          f"{base}/_checkpoint")
     newest = sf.latest_snapshot_dir(spark, state_root)

@@ -14,7 +14,7 @@ from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from heliotel.functions.catalog import HISTORY_SIGNALS
+from heliotel.functions.catalog import HISTORY_SIGNALS, history_schema
 from heliotel.functions.keys import source_key
 from heliotel.operators import conform
 from heliotel.operators import history as hist
@@ -52,19 +52,23 @@ def _typed(spark, root):
     return cl.typed_lines(_lines(spark, root), read_table(spark, root, "upload_files"), read_catalog(spark, root))
 
 
-def csv_split_rejects(spark: SparkSession, root: str) -> DataFrame:
-    """Data lines that cannot be stored, with the raw line and every reason."""
-    t = _typed(spark, root)
-    return (t.filter(~F.col("accepted"))
-            .select("file_id", "line_no", "source_id", "line", F.col("errors").alias("reasons")))
+def csv_split_rejects(spark: SparkSession, root: str, base: str | None = None, load_id: str = "csv") -> DataFrame:
+    """Data lines that cannot be stored, with the raw line and every reason, written to the quarantine table under ``base`` (a new run folder by default)."""
+    rejected = (_typed(spark, root).filter(~F.col("accepted"))
+                .select("file_id", "line_no", "source_id", "line", F.col("errors").alias("reasons")))
+    base = base or run_dir(spark, "csv_split_rejects")
+    return sinks.quarantined(rejected, f"{base}/quarantine", load_id, "csv_line")
 
 
 def ingest_summary(spark: SparkSession, root: str) -> DataFrame:
     """Per upload file: data lines loaded, accepted and failed."""
-    t = _typed(spark, root)
-    per = t.groupBy("file_id").agg(F.count("*").alias("loaded"), F.count_if("accepted").alias("accepted"))
-    files = read_table(spark, root, "upload_files").select("file_id", source_key("source_id").alias("source_id"))
-    j = files.join(per, "file_id", "left")
+    return _file_report(_typed(spark, root), read_table(spark, root, "upload_files"))
+
+
+def _file_report(typed: DataFrame, files: DataFrame) -> DataFrame:
+    """Lines loaded, accepted and failed for every file, those without data lines too."""
+    per = typed.groupBy("file_id").agg(F.count("*").alias("loaded"), F.count_if("accepted").alias("accepted"))
+    j = files.select("file_id", source_key("source_id").alias("source_id")).join(per, "file_id", "left")
     loaded = F.coalesce("loaded", F.lit(0)).cast("long")
     accepted = F.coalesce("accepted", F.lit(0)).cast("long")
     return j.select("file_id", "source_id", loaded.alias("loaded"), accepted.alias("accepted"),
@@ -77,6 +81,21 @@ def _history_out(df: DataFrame, now) -> DataFrame:
                      event_date(F.col("timestamp")).alias("event_date"))
 
 
+def _largest_id(spark: SparkSession, history: DataFrame, history_path: str, load_id: str) -> int:
+    """The largest id in ``history`` and in the table being written, leaving out the load that is run again."""
+    if not sinks.path_exists(spark, history_path):
+        return hist.max_id(history)
+    stored = sinks.read_load_table(spark, history_path, history_schema()).filter(F.col("load_id") != load_id)
+    return max(hist.max_id(history), hist.max_id(stored))
+
+
+def _store(spark: SparkSession, job: str, base: str | None, load_id: str | None) -> tuple[str, str]:
+    """Folder and load id; a lasting store needs a load id of its own, or a rerun would append its rows again."""
+    if base is not None and load_id is None:
+        raise ValueError("give a load_id with base: it lets a rerun replace its own rows")
+    return base or run_dir(spark, job), load_id or uuid.uuid4().hex
+
+
 def load_csv_lines(spark: SparkSession, lines: DataFrame, files: DataFrame, catalog, history: DataFrame,
                    history_path: str, quarantine_path: str, load_id: str,
                    report_path: str | None = None) -> DataFrame:
@@ -86,19 +105,19 @@ def load_csv_lines(spark: SparkSession, lines: DataFrame, files: DataFrame, cata
     loaded/accepted/failed counts per file. Returns the appended rows with
     file_id and line_no. Nothing is de-duplicated; a bad line never stops the others."""
     # Kept for the two sinks below (spilling to disk when large); a lost block is recomputed.
-    t = cl.typed_lines(lines, files, catalog).persist(StorageLevel.MEMORY_AND_DISK)
+    t = (cl.typed_lines(lines, files, catalog)
+         .select("file_id", "line_no", "source_id", "received_at", "line", "timestamp", *HISTORY_SIGNALS, "errors", "accepted")
+         .persist(StorageLevel.MEMORY_AND_DISK))
     accepted = t.filter("accepted").select("file_id", "line_no", "source_id", "received_at",
                                                       "timestamp", *HISTORY_SIGNALS)
-    top = hist.max_id(history)
+    top = _largest_id(spark, history, history_path, load_id)
     ided = hist.dense_index(accepted, [F.col("received_at"), F.col("file_id"), F.col("line_no")], top, "id")
     sinks.write_load(_history_out(ided, F.current_timestamp()), history_path, load_id)
     rejected = t.filter(~F.col("accepted")).select("file_id", "line_no", "source_id", "line",
                                                      F.col("errors").alias("reasons"))
     sinks.write_quarantine(rejected, quarantine_path, load_id, "csv_line")
     if report_path is not None:
-        report = t.groupBy("file_id", "source_id").agg(F.count("*").alias("loaded"),
-                                                       F.count_if("accepted").alias("accepted"))
-        sinks.write_load(report.withColumn("failed", F.col("loaded") - F.col("accepted")), report_path, load_id, ())
+        sinks.write_load(_file_report(t, files), report_path, load_id, ())
     t.unpersist()
     return ided.select("id", "file_id", "line_no", "source_id", "timestamp", *HISTORY_SIGNALS,
                        event_date(F.col("timestamp")).alias("event_date"))
@@ -106,10 +125,10 @@ def load_csv_lines(spark: SparkSession, lines: DataFrame, files: DataFrame, cata
 
 def csv_batch_upload(spark: SparkSession, root: str, base: str | None = None, load_id: str | None = None) -> DataFrame:
     """Load every uploaded CSV file into a history table under ``base`` (a new run folder by default)."""
-    base = base or run_dir(spark, "csv_batch_upload")
+    base, load_id = _store(spark, "csv_batch_upload", base, load_id)
     return load_csv_lines(spark, _lines(spark, root), read_table(spark, root, "upload_files"),
                           read_catalog(spark, root), read_table(spark, root, "telemetry_history"),
-                          f"{base}/telemetry_history", f"{base}/quarantine", load_id or uuid.uuid4().hex,
+                          f"{base}/telemetry_history", f"{base}/quarantine", load_id,
                           f"{base}/ingest_report")
 
 
@@ -119,10 +138,8 @@ def load_csv_files(spark: SparkSession, path: str, catalog_root: str, history_pa
     glob), type them against the catalog under ``catalog_root`` and append accepted lines
     to the history table at ``history_path`` (ids after its largest), quarantining the
     rest under ``base``. Re-running with the same ``load_id`` replaces that load."""
-    from heliotel.functions.catalog import history_schema
     lines, files = cl.files_from_paths(spark, path, source_id)
-    history = (sinks.read_load_table(spark, history_path, history_schema()).filter(F.col("load_id") != load_id)
-               if sinks.path_exists(spark, history_path) else spark.createDataFrame([], "id bigint"))
+    history = spark.createDataFrame([], "id bigint")
     return load_csv_lines(spark, lines, files, read_catalog(spark, catalog_root), history, history_path,
                           f"{base}/quarantine", load_id, f"{base}/ingest_report")
 
@@ -139,9 +156,10 @@ def load_frames(spark: SparkSession, frames: DataFrame, catalog, history: DataFr
                 quarantine_path: str, load_id: str) -> DataFrame:
     """Append accepted feed frames to history (ids in arrival order after the largest
     stored id) and quarantine rejected frames. Returns the appended rows with seq."""
-    accepted, rejected = conform.split_rejects(frames, catalog)
-    rows = accepted.select("seq", "received_at", "source_id", "timestamp", *HISTORY_SIGNALS)
-    ided = hist.assign_ids(rows, hist.max_id(history))
+    rows = (conform.accepted_frames(frames, catalog, HISTORY_SIGNALS)
+            .select("seq", "received_at", "source_id", "timestamp", *HISTORY_SIGNALS))
+    rejected = conform.split_rejects(frames, catalog)[1]
+    ided = hist.assign_ids(rows, _largest_id(spark, history, history_path, load_id))
     sinks.write_load(_history_out(ided, F.current_timestamp()), history_path, load_id)
     sinks.write_quarantine(rejected, quarantine_path, load_id, "frame")
     return ided.select("id", "seq", "source_id", "timestamp", *HISTORY_SIGNALS,
@@ -151,10 +169,10 @@ def load_frames(spark: SparkSession, frames: DataFrame, catalog, history: DataFr
 def frames_history_load(spark: SparkSession, root: str, base: str | None = None,
                         load_id: str | None = None) -> DataFrame:
     """Append accepted feed frames to a history table with continuing ids; quarantine rejects (idempotent per load id)."""
-    base = base or run_dir(spark, "frames_history_load")
+    base, load_id = _store(spark, "frames_history_load", base, load_id)
     return load_frames(spark, read_table(spark, root, "telemetry_frames"), read_catalog(spark, root),
                        read_table(spark, root, "telemetry_history"), f"{base}/telemetry_history",
-                       f"{base}/quarantine", load_id or uuid.uuid4().hex)
+                       f"{base}/quarantine", load_id)
 
 
 def upload_duplicates(spark: SparkSession, root: str) -> DataFrame:

@@ -52,7 +52,7 @@ def files_from_paths(spark: SparkSession, path: str, source_id: str | None = Non
 
 def text_of(line: Column) -> Column:
     """The line without one trailing carriage return."""
-    return F.regexp_replace(line, "\r$", "")
+    return F.regexp_replace(line, "\r\\z", "")
 
 
 def header_names(lines: DataFrame) -> DataFrame:
@@ -129,7 +129,7 @@ _REASONS = {NOT_NUMBER: "not_number", NOT_FINITE: "not_finite", NOT_BOOLEAN: "no
 
 def _code_sql(sig: Signal | None, c: str, pattern: str) -> str:
     """SQL for the status code of cell ``c`` under ``sig`` (None: the timestamp)."""
-    x = f"CAST({c} AS DOUBLE)"
+    x = f"TRY_CAST({c} AS DOUBLE)"
     if sig is None or sig.is_integer:
         if sig is None:
             lo, hi = "-9.2e18D", "9.2e18D"
@@ -173,8 +173,8 @@ def typed_lines(lines: DataFrame, files: DataFrame, catalog: Catalog) -> DataFra
                               for i in range(len(wanted))])
     pattern = sql_str(PLAIN_DECIMAL)
     d = d.selectExpr(*keep, *cells, *[f"{_code_sql(s, f'_c{i}', pattern)} AS _k{i}" for i, s in enumerate(wanted)])
-    typed = [f"CASE WHEN _k0 = {FITS} THEN CAST(CAST(_c0 AS DOUBLE) AS BIGINT) END AS `timestamp`"]
-    typed += [f"CASE WHEN _k{i} = {FITS} THEN {typed_sql(s, f'CAST(_c{i} AS DOUBLE)')} END AS {q(s.name)}"
+    typed = [f"CASE WHEN _k0 = {FITS} THEN CAST(TRY_CAST(_c0 AS DOUBLE) AS BIGINT) END AS `timestamp`"]
+    typed += [f"CASE WHEN _k{i} = {FITS} THEN {typed_sql(s, f'TRY_CAST(_c{i} AS DOUBLE)')} END AS {q(s.name)}"
               for i, s in enumerate(wanted) if s is not None]
     reasons = [_reason_sql(TIMESTAMP, "_k0", True)]
     reasons += [_reason_sql(s.name, f"_k{i}", False) for i, s in enumerate(wanted) if s is not None]

@@ -21,6 +21,7 @@ QUARANTINE_SCHEMA = T.StructType([
     T.StructField("line_no", T.IntegerType(), True),
     T.StructField("source_id", T.StringType(), True),
     T.StructField("timestamp", T.LongType(), True),
+    T.StructField("received_at", T.TimestampType(), True),
     T.StructField("line", T.StringType(), True),
     T.StructField("reasons", T.ArrayType(T.StringType()), True),
     T.StructField("load_id", T.StringType(), False),
@@ -75,6 +76,13 @@ def write_quarantine(rejected: DataFrame, path: str, load_id: str, kind: str) ->
     write_load(rejected.select(*cols), path, load_id, partition_by=())
 
 
+def quarantined(rejected: DataFrame, path: str, load_id: str, kind: str) -> DataFrame:
+    """Write rejected rows to the quarantine table and return them as it holds them."""
+    write_quarantine(rejected, path, load_id, kind)
+    stored = read_load_table(rejected.sparkSession, path, QUARANTINE_SCHEMA)
+    return stored.filter((F.col("load_id") == load_id) & (F.col("kind") == kind)).select(*rejected.columns)
+
+
 def read_load_table(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
     """Read a table written by :func:`write_load` with its declared schema plus ``load_id``."""
     full = T.StructType(list(schema.fields) + ([T.StructField("load_id", T.StringType())]

@@ -54,10 +54,7 @@ def _version(spark: SparkSession, path: str):
 
 
 
-
-
-
 def event_date(ts) -> "F.Column":
-    """UTC calendar date of epoch milliseconds (0 gives 1970-01-01)."""
-    return F.to_date(F.timestamp_millis(ts))
+    """UTC calendar date of epoch milliseconds (0 gives 1970-01-01), whatever the session's time zone."""
+    return F.date_from_unix_date(F.floor(ts / F.lit(86_400_000)).cast("int"))
 

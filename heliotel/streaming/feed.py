@@ -71,7 +71,7 @@ class FeedBatches:
         return f"{self.base}/_id_ledger"
 
     def new_frames(self, batch: DataFrame, batch_id: int) -> DataFrame:
-        b = batch.withColumn("received_date", F.to_date("received_at"))
+        b = batch.withColumn("received_date", event_date(F.unix_millis("received_at")))
         seen = read_before(self.spark, self.ledger, batch_id, LEDGER_SCHEMA)
         if seen is None:
             return b
@@ -100,8 +100,9 @@ def append_history_batch(spark: SparkSession, catalog: Catalog, batches: FeedBat
 
     def handle(batch: DataFrame, batch_id: int) -> None:
         new = batches.new_frames(batch, batch_id).drop("received_date")
-        accepted, rejected = conform.split_rejects(new, catalog)
-        rows = accepted.select("seq", "received_at", "source_id", "timestamp", *HISTORY_SIGNALS)
+        rows = (conform.accepted_frames(new, catalog, HISTORY_SIGNALS)
+                .select("seq", "received_at", "source_id", "timestamp", *HISTORY_SIGNALS))
+        rejected = conform.split_rejects(new, catalog)[1]
         start = batches.next_id(batch_id)
         ided = hist.assign_ids(rows, start).withColumn("event_date", event_date(F.col("timestamp")))
         out = ided.select("id", "timestamp", F.current_timestamp().alias("created_at"), "source_id",
@@ -109,9 +110,9 @@ def append_history_batch(spark: SparkSession, catalog: Catalog, batches: FeedBat
         write_batch(out, history_path, batch_id, ["event_date"])
         write_batch(rejected, quarantine_path, batch_id)
         last = ided.agg(F.max("id")).first()[0]
-        seen = (ided.select("seq", "id", F.to_date("received_at").alias("received_date"))
+        seen = (ided.select("seq", "id", event_date(F.unix_millis("received_at")).alias("received_date"))
                 .unionByName(rejected.select("seq", F.lit(None).cast("long").alias("id"),
-                                             F.to_date("received_at").alias("received_date"))))
+                                             event_date(F.unix_millis("received_at")).alias("received_date"))))
         batches.record(seen, batch_id, int(last) if last is not None else start)
 
     return handle
@@ -259,7 +260,7 @@ def state_upsert_batch(spark: SparkSession, catalog: Catalog, batches: FeedBatch
     """foreachBatch function keeping the current-state table up to date.
 
     Each batch merges its new accepted frames into the newest complete
-    snapshot and writes the change rows first and the new snapshot
+    snapshot and writes its seqs and change rows first and the new snapshot
     (``<state_root>/batch_id=N``) last; the snapshot being read is never
     overwritten, and a replayed batch whose snapshot is complete is skipped.
     """
@@ -271,10 +272,10 @@ def state_upsert_batch(spark: SparkSession, catalog: Catalog, batches: FeedBatch
         prev_dir = latest_snapshot_dir(spark, state_root, batch_id)
         prev = spark.read.schema(initial_state.schema).parquet(prev_dir) if prev_dir else initial_state
         new = batches.new_frames(batch, batch_id)
-        acc = conform.accepted_frames(new.drop("received_date"), catalog)
+        acc = conform.accepted_frames(new.drop("received_date"), catalog, distinct=False)
         new_state, changes = st.latest_upsert(prev, acc, catalog, ["received_at", "seq"])
+        batches.record(new.select("seq", "received_date"), batch_id)
         write_batch(changes, changes_path, batch_id)
         new_state.write.mode("overwrite").parquet(f"{state_root}/batch_id={batch_id}")
-        batches.record(new.select("seq", "received_date"), batch_id)
 
     return handle

@@ -1,12 +1,13 @@
 """Loads into history are idempotent per load id and report what they did."""
 
+import pytest
 from pyspark.sql import functions as F
 
 from heliotel.functions.catalog import history_schema
 from heliotel.operators import conform
 from heliotel.plans import uploads
 from heliotel.sources import sinks
-from heliotel.sources.tables import read_catalog, read_table
+from heliotel.sources.tables import event_date, read_catalog, read_table
 
 
 def test_frames_load_rerun_appends_nothing_twice(spark, sf001, tmp_path):
@@ -30,7 +31,7 @@ def test_csv_load_rerun_and_report(spark, sf001, tmp_path):
     stored = sinks.read_load_table(spark, f"{base}/telemetry_history", history_schema())
     assert stored.count() == rows
     report = spark.read.parquet(f"{base}/ingest_report")
-    summary = uploads.ingest_summary(spark, sf001).filter("loaded > 0")
+    summary = uploads.ingest_summary(spark, sf001)
     got = sorted((r["file_id"], r["loaded"], r["accepted"], r["failed"]) for r in report.collect())
     want = sorted((r["file_id"], r["loaded"], r["accepted"], r["failed"]) for r in summary.collect())
     assert got == want
@@ -53,3 +54,30 @@ def test_csv_files_on_disk_load_into_history(spark, sf001, tmp_path):
     again = uploads.load_csv_files(spark, str(logs), sf001, hist, str(tmp_path / "store"), "F1", "car-x")
     assert sorted(r["id"] for r in again.collect()) == [1, 2, 3]
     assert sinks.read_load_table(spark, hist, history_schema()).count() == 3
+
+
+def test_two_loads_share_a_store_with_unique_ids(spark, sf001, tmp_path):
+    base = str(tmp_path / "store")
+    uploads.csv_batch_upload(spark, sf001, base, load_id="C1")
+    uploads.frames_history_load(spark, sf001, base, load_id="L1")
+    stored = sinks.read_load_table(spark, f"{base}/telemetry_history", history_schema())
+    assert stored.select("id").distinct().count() == stored.count()
+    with pytest.raises(ValueError):
+        uploads.frames_history_load(spark, sf001, base)
+
+
+def test_one_bad_cell_is_quarantined_alone(spark, sf001, tmp_path):
+    # Made-up log: a number followed by a next-line character (U+0085), and a line ending in two carriage returns.
+    (tmp_path / "a.csv").write_bytes("timestamp,speed\n1000,12\u0085\n2000,5\n3000,6\r\r\n".encode())
+    rows = uploads.load_csv_files(spark, str(tmp_path / "a.csv"), sf001, str(tmp_path / "history"), str(tmp_path / "store"), "F1")
+    assert [(r["timestamp"], r["speed"]) for r in rows.collect()] == [(2000, 5.0)]
+    assert spark.read.parquet(str(tmp_path / "store" / "quarantine")).count() == 2
+
+
+def test_dates_do_not_follow_the_session_time_zone(spark):
+    kept = spark.conf.get("spark.sql.session.timeZone")
+    try:
+        spark.conf.set("spark.sql.session.timeZone", "America/Chicago")
+        assert str(spark.range(1).select(event_date(F.lit(1000))).first()[0]) == "1970-01-01"
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", kept)

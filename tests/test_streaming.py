@@ -35,41 +35,41 @@ def split_root(spark, sf001, tmp_path_factory):
 
 def test_history_stream_equals_batch_load(spark, split_root, tmp_path):
     base = str(tmp_path / "store")
-    got = streams.history_stream_append(spark, split_root, base)
-    want = uploads.frames_history_load(spark, split_root, str(tmp_path / "batch"))
+    got = streams.history_stream_append(spark, split_root, base, max_files=1)
+    want = uploads.frames_history_load(spark, split_root, str(tmp_path / "batch"), load_id="B1")
     cols = ["seq", "source_id", "timestamp", *HISTORY_SIGNALS, "event_date"]
     assert sorted(got.select(*cols).collect()) == sorted(want.select(*cols).collect())
     top = read_table(spark, split_root, "telemetry_history").agg(F.max("id")).first()[0]
     assert got.filter(F.col("id") <= top).count() == 0
     assert got.select("id").distinct().count() == got.count()
-    again = streams.history_stream_append(spark, split_root, base)
+    again = streams.history_stream_append(spark, split_root, base, max_files=1)
     assert again.count() == got.count()
 
 
 def test_range_alerts_stream_equals_batch(spark, split_root, tmp_path):
-    got = streams.stream_range_alerts(spark, split_root, str(tmp_path / "alerts"))
+    got = streams.stream_range_alerts(spark, split_root, str(tmp_path / "alerts"), max_files=1)
     want = feed.range_check(spark, split_root)
     assert sorted(got.collect()) == sorted(want.collect())
 
 
 def test_csv_stream_equals_batch_upload(spark, split_root, tmp_path):
-    got = streams.stream_csv_ingest(spark, split_root, str(tmp_path / "csv"))
-    want = uploads.csv_batch_upload(spark, split_root, str(tmp_path / "csvbatch"))
+    got = streams.stream_csv_ingest(spark, split_root, str(tmp_path / "csv"), max_files=1)
+    want = uploads.csv_batch_upload(spark, split_root, str(tmp_path / "csvbatch"), load_id="B1")
     cols = ["file_id", "line_no", "source_id", "timestamp", *HISTORY_SIGNALS, "event_date"]
     assert sorted(got.select(*cols).collect()) == sorted(want.select(*cols).collect())
 
 
 def test_stream_latest_equals_batch_upsert(spark, split_root, tmp_path):
     base = str(tmp_path / "latest")
-    got = streams.stream_latest(spark, split_root, base).drop("updated_at")
+    got = streams.stream_latest(spark, split_root, base, max_files=1).drop("updated_at")
     want = state.latest_upsert(spark, split_root).drop("updated_at")
     assert sorted(got.collect()) == sorted(want.collect())
-    again = streams.stream_latest(spark, split_root, base).drop("updated_at")
+    again = streams.stream_latest(spark, split_root, base, max_files=1).drop("updated_at")
     assert sorted(again.collect()) == sorted(got.collect())
 
 
 def test_minute_rollup_emits_final_minutes_equal_to_batch(spark, split_root, tmp_path):
-    got = streams.stream_minute_rollup(spark, split_root, str(tmp_path / "minutes"))
+    got = streams.stream_minute_rollup(spark, split_root, str(tmp_path / "minutes"), max_files=1)
     frames = read_table(spark, split_root, "telemetry_frames")
     from heliotel.operators import conform
     from heliotel.sources.tables import read_catalog
@@ -92,7 +92,7 @@ def test_minute_rollup_emits_final_minutes_equal_to_batch(spark, split_root, tmp
 def test_fault_onsets_stream_equals_batch(spark, split_root, tmp_path):
     from heliotel.operators import conform, episodes
     from heliotel.sources.tables import read_catalog
-    got = streams.stream_fault_onsets(spark, split_root, str(tmp_path / "onsets"))
+    got = streams.stream_fault_onsets(spark, split_root, str(tmp_path / "onsets"), max_files=1)
     cat = read_catalog(spark, split_root)
     acc = conform.accepted_frames(read_table(spark, split_root, "telemetry_frames"), cat,
                                   [s.name for s in cat.faults])
