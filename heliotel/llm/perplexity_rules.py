@@ -31,8 +31,8 @@ WORD_SHARE, PAIR_SHARE = 1e-4, 1e-6
 BAND, CHANCE = 0.9, 11.0
 
 
-#: A common word must follow this many different words for each 100 of its occurrences, else it only comes from copies.
-VARIETY = 20
+#: A common word must follow this many different words for each of its first 100 occurrences, and this many at least, else it only comes from copies.
+VARIETY, LEAST_VARIETY = 0.2, 4
 
 
 class Model(NamedTuple):
@@ -140,7 +140,7 @@ def _smooth(pairs: DataFrame, langs: dict, words: np.ndarray, lang: np.ndarray,
     size = n_words + 2 * n_langs
     used = pairs.groupBy(F.expr(f"key % {size}").alias("word")).agg(F.sum("n").alias("n"), F.count("*").alias("after")).toPandas()
     varied = np.ones(n_words, bool)
-    few = used[(used["word"] < n_words) & (100 * used["after"] < VARIETY * np.minimum(used["n"], 100))]
+    few = used[(used["word"] < n_words) & (used["after"] < np.maximum(VARIETY * np.minimum(used["n"], 100), LEAST_VARIETY))]
     varied[few["word"]] = False
     new = np.concatenate([np.where(varied, np.cumsum(varied) - 1, varied.sum() + lang), varied.sum() + np.arange(2 * n_langs)])
     words, lang, n_words = words[varied], np.concatenate([lang[varied], np.tile(np.arange(n_langs), 2)]), int(varied.sum())
