@@ -13,6 +13,8 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 SEPARATOR = "\x1f"
+#: Leaves whose budgets may be sent to every task (about 100 bytes each); beyond it the join shuffles.
+BROADCAST_LEAVES = 100_000
 _PLACES = 4096
 
 
@@ -61,22 +63,23 @@ def mix(docs: DataFrame, levels: list[Column], weights: dict[tuple, float], shar
     docs = docs.withColumns({"path_": _path(levels), "tokens_": F.expr("coalesce(regexp_count(text, '\\\\S+'), 0)")})
     place = lambda epoch: F.expr(f"xxhash64({seed}, {epoch}, doc_id, text) & {(1 << 63) - 1}L")
     leaves = docs.groupBy("path_").agg(F.sum("tokens_").alias("tokens")).select(F.split("path_", SEPARATOR, -1).alias("names"), "tokens").checkpoint()
-    total = leaves.agg(F.sum("tokens")).first()[0] or 0
-    plan = (budgets(leaves, len(levels), weights, F.lit(float(total * share)), epochs)
+    total, n_leaves = leaves.agg(F.sum("tokens"), F.count("*")).first()
+    everywhere = F.broadcast if n_leaves <= BROADCAST_LEAVES else lambda table: table
+    plan = (budgets(leaves, len(levels), weights, F.lit(float((total or 0) * share)), epochs)
             .withColumn("whole", F.expr("cast(if(tokens > 0, floor(budget / tokens + 1e-9), 0) as int)"))
             .withColumn("rest", F.expr("greatest(0D, budget - whole * tokens)")).select(F.col("path").alias("path_"), "whole", "rest")).checkpoint()
 
-    last = (docs.select("path_", "tokens_", "doc_id", "text").join(plan.where("rest >= 1"), "path_")
+    last = (docs.select("path_", "tokens_", "doc_id", "text").join(everywhere(plan.where("rest >= 1")), "path_")
             .select("path_", "tokens_", "rest", place("whole").alias("place")).withColumn("part", F.expr(f"place div {(1 << 63) // _PLACES}")))
     upto = Window.partitionBy("path_").orderBy("part").rowsBetween(Window.unboundedPreceding, 0)
     parts = (last.groupBy("path_", "part").agg(F.sum("tokens_").alias("tokens"), F.first("rest").alias("rest")).withColumn("end", F.sum("tokens").over(upto))
              .where("end > rest").groupBy("path_").agg(F.min_by(F.struct("part", F.expr("rest - end + tokens").alias("left")), "part").alias("at"))
              .select("path_", "at.*"))
     inside = Window.partitionBy("path_").orderBy("place").rowsBetween(Window.unboundedPreceding, 0)
-    cut = (last.join(parts, ["path_", "part"]).withColumn("end", F.sum("tokens_").over(inside))
+    cut = (last.join(everywhere(parts), ["path_", "part"]).withColumn("end", F.sum("tokens_").over(inside))
            .groupBy("path_", "part").agg(F.max(F.expr("if(end - tokens_ / 2 <= left, place, null)")).alias("cut"))
            .select("path_", F.expr(f"coalesce(cut, part * {(1 << 63) // _PLACES} - 1)").alias("cut")))
     plan = plan.join(cut, "path_", "left").select("path_", "whole", F.expr("if(rest < 1, -1, coalesce(cut, 9223372036854775807))").alias("cut"))
     taken = F.expr("sequence(0, whole)"), place("whole")
-    return (docs.join(plan, "path_").withColumn("epochs_", F.when(taken[1] <= F.col("cut"), taken[0]).otherwise(F.slice(taken[0], F.lit(1), F.col("whole"))))
+    return (docs.join(everywhere(plan), "path_").withColumn("epochs_", F.when(taken[1] <= F.col("cut"), taken[0]).otherwise(F.slice(taken[0], F.lit(1), F.col("whole"))))
             .select(*[c for c in columns if c != "epoch"], F.explode("epochs_").alias("epoch")))
