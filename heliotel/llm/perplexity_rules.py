@@ -80,7 +80,7 @@ def codes(lang: pa.Array, langs: dict) -> np.ndarray:
 
 
 def _rows(lang, tally: W.Tally):
-    keys, n = tally.merge()
+    keys, n = tally.drain()
     for low in range(0, len(keys), 100_000):
         part = slice(low, low + 100_000)
         yield pa.RecordBatch.from_arrays([pa.array([lang] * len(keys[part]), pa.string()), pa.array(keys[part].view(np.int64)), pa.array(n[part])], ["lang", "key", "n"])
@@ -94,7 +94,9 @@ def _count_words(batches):
             found = W.split_words(*W.text_bytes(batch.column(1)[low:high]))
             owner = found.text()
             for one in set(names):
-                tallies.setdefault(one, W.Tally()).add(found.key[np.equal(names, one)[owner]])
+                tally = tallies.setdefault(one, W.Tally())
+                if tally.add(found.key[np.equal(names, one)[owner]]):
+                    yield from _rows(one, tally)
     for one, tally in tallies.items():
         yield from _rows(one, tally)
 
@@ -125,7 +127,8 @@ def fit(docs: DataFrame) -> Model:
         for batch in batches:
             for low, high in W.parts(batch.column(1)):
                 found = W.split_words(*W.text_bytes(batch.column(1)[low:high]))
-                tally.add(plain.value.pair_ids(codes(batch.column(0)[low:high], langs), found)[1].astype(np.uint64))
+                if tally.add(plain.value.pair_ids(codes(batch.column(0)[low:high], langs), found)[1].astype(np.uint64)):
+                    yield from _rows(None, tally)
         yield from _rows(None, tally)
 
     pairs = _counted(docs, count_pairs)

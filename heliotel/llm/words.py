@@ -137,23 +137,29 @@ def byte_sums(chosen: np.ndarray, at: np.ndarray) -> np.ndarray:
 
 
 class Tally:
-    """Counts per key, merged whenever many new ones have gathered, so memory follows the distinct keys."""
+    """Counts per key in bounded memory: a caller passes them on whenever many different keys are held."""
 
-    def __init__(self, limit: int = 2_000_000):
+    def __init__(self, limit: int = 500_000):
         self.keys, self.counts, self.new, self.limit = [], [], 0, limit
 
-    def add(self, keys: np.ndarray) -> None:
+    def add(self, keys: np.ndarray) -> bool:
+        """Count ``keys``; true when it is time to ``drain``."""
         found, n = np.unique(keys, return_counts=True)
         self.keys.append(found)
         self.counts.append(n)
         self.new += len(found)
-        if self.new > self.limit:
-            self.merge()
+        return self.new > self.limit and len(self._merge()[0]) > self.limit
 
-    def merge(self) -> tuple[np.ndarray, np.ndarray]:
+    def _merge(self) -> tuple[np.ndarray, np.ndarray]:
         if not self.keys:
             return np.empty(0, np.uint64), np.empty(0, np.int64)
         keys, at = np.unique(np.concatenate(self.keys), return_inverse=True)
         counts = np.bincount(at, np.concatenate(self.counts), len(keys)).astype(np.int64)
         self.keys, self.counts, self.new = [keys], [counts], 0
         return keys, counts
+
+    def drain(self) -> tuple[np.ndarray, np.ndarray]:
+        """Keys and counts since the last time; a key may come again later."""
+        held = self._merge()
+        self.keys, self.counts = [], []
+        return held
