@@ -127,6 +127,11 @@ def build_index(sample: DataFrame) -> Index:
 
     def tallied(batches):
         tally = {0: W.Tally(), 1: W.Tally()}
+
+        def rows(one):
+            keys, n = tally[one].drain()
+            return pa.RecordBatch.from_arrays([pa.array(keys.view(np.int64)), pa.array(n * one), pa.array(n)], ["key", "toxic", "n"])
+
         for batch in batches:
             label = batch.column(1).to_numpy()
             for a, b in W.parts(batch.column(0)):
@@ -134,10 +139,9 @@ def build_index(sample: DataFrame) -> Index:
                 keys, owner = repeated(keys, owner)
                 toxic = label[a:b][owner] == 1
                 for one in (0, 1):
-                    tally[one].add(keys[toxic == one])
-        for one in (0, 1):
-            keys, n = tally[one].merge()
-            yield pa.RecordBatch.from_arrays([pa.array(keys.view(np.int64)), pa.array(n * one), pa.array(n)], ["key", "toxic", "n"])
+                    if tally[one].add(keys[toxic == one]):
+                        yield rows(one)
+        yield from map(rows, (0, 1))
 
     of = {r["label"]: r["count"] for r in sample.groupBy("label").count().collect()}
     bad, every = of.get(1, 0), sum(of.values())
