@@ -70,10 +70,14 @@ def flag_episodes(typed: DataFrame, signals: list[Signal], active: bool, key: st
 def flag_onsets(typed: DataFrame, signals: list[Signal], key: str = "source_id") -> DataFrame:
     """Frames where a flag turns true in arrival order (received_at, seq), the flag's
     previous non-null value being false or absent."""
-    long = flags_long(typed, signals, key).withColumn("arrival_ms", F.unix_millis("received_at"))
-    r = runs(long, [key, "signal"], ["received_at", "seq"], "value", "arrival_ms")
-    return (r.filter(F.col("run_start") & F.col("value"))
-            .select("seq", "signal", key, "timestamp"))
+    return reading_onsets(flags_long(typed, signals, key), key).select("seq", "signal", key, "timestamp")
+
+
+def reading_onsets(readings: DataFrame, key: str = "source_id") -> DataFrame:
+    """The rows of :func:`flags_long` that are true and follow a false reading or none, in arrival order."""
+    r = runs(readings.withColumn("arrival_ms", F.unix_millis("received_at")), [key, "signal"], ["received_at", "seq"],
+             "value", "arrival_ms")
+    return r.filter(F.col("run_start") & F.col("value")).select(*readings.columns)
 
 
 def frame_gaps(typed: DataFrame, threshold_ms: int = 5000, key: str = "source_id") -> DataFrame:

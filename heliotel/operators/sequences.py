@@ -94,6 +94,20 @@ def prior_max(df: DataFrame, keys: list[str], order: list[str], value: str, name
     return out.select(*[F.col(c) for c in df.columns], best.alias(name))
 
 
+def last_known(df: DataFrame, keys: list[str], order: list[str], values: list[str]) -> DataFrame:
+    """Replace each of ``values`` by its last non-null value of the key up to and including the row."""
+    w = Window.partitionBy(*keys, BUCKET).orderBy(*_order_cols(order))
+    upto = w.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    others = [F.col(c) for c in df.columns if c not in values]
+    local = df.select(*others, F.lead(F.lit(True)).over(w).isNull().alias("_final"),
+                      *[F.last(v, ignorenulls=True).over(upto).alias(v) for v in values])
+    before = Window.partitionBy(*keys).orderBy(BUCKET).rowsBetween(Window.unboundedPreceding, -1)
+    carry = (local.filter("_final")
+             .select(*keys, BUCKET, *[F.last(v, ignorenulls=True).over(before).alias(f"_c_{v}") for v in values]))
+    return (local.join(carry, [*keys, BUCKET], "left")
+            .select(*others, *[F.coalesce(v, f"_c_{v}").alias(v) for v in values]))
+
+
 def runs(df: DataFrame, keys: list[str], order: list[str], value: str, time_ms: str,
          bucket_ms: int = DEFAULT_BUCKET_MS, dedupe: bool = False) -> DataFrame:
     """Number maximal runs of equal ``value`` per key in ``order``.

@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from heliotel.functions.catalog import Catalog
 from heliotel.functions.numbers import csv_number_sql, fixed
 from heliotel.operators.conform import q
+from heliotel.operators.sequences import colocate, last_known, with_bucket, with_previous
 from heliotel.operators.signals import flag_lists
 
 # Initial current state written when a store is set up.
@@ -21,36 +22,57 @@ SEED_ROW = {"id": "latest", "timestamp": 0, "speed": 0.0, "soc": 100.0, "pack_vo
 
 
 def latest_upsert(state: DataFrame, updates: DataFrame, catalog: Catalog, order: list[str],
-                  key: str = "source_id", now: Column | None = None) -> tuple[DataFrame, DataFrame]:
-    """Merge ``updates`` into ``state``; returns (new state, changes).
+                  key: str = "source_id", now: Column | None = None) -> DataFrame:
+    """``state`` after merging ``updates`` into it.
 
     Per key and column, the update's value is the last non-null one in
     ``order`` (which must be unique per key), gathered with ``max_by`` so a
-    hot key is combined map-side. ``changes`` holds the merged row of every
-    updated key, tagged 'insert' or 'update'.
+    hot key is combined map-side.
     """
-    now = F.current_timestamp() if now is None else now
-    cols = ["timestamp"] + [s.name for s in catalog.signals]
     ordkey = _order_key(order, updates)
     aggs = [F.expr(f"max_by({q(c)}, CASE WHEN {q(c)} IS NOT NULL THEN {ordkey} END) AS {q(c)}")
-            for c in cols if c in updates.columns]
+            for c in _value_columns(catalog) if c in updates.columns]
     new = updates.groupBy(F.col(key).alias("id")).agg(*aggs).withColumn("_new", F.lit(True))
-    old = state.withColumn("_old", F.lit(True))
-    j = old.alias("o").join(new.alias("n"), "id", "full_outer")
-    # One SQL projection for all columns keeps plan building cheap.
+    j = state.alias("o").join(new.alias("n"), "id", "full_outer")
+    return (j.withColumn("_now", F.current_timestamp() if now is None else now)
+            .selectExpr(*_merged_row(catalog, state.columns, new.columns)))
+
+
+def change_rows(state: DataFrame, updates: DataFrame, catalog: Catalog, key: str = "source_id",
+                now: Column | None = None) -> DataFrame:
+    """One row per write: the key's merged row after each of ``updates``, in arrival order.
+
+    ``seq`` names the update and ``change`` is 'insert' for a new key's first
+    write, else 'update'. Identical rows (repeated deliveries) count once.
+    """
+    order = ["received_at", "seq"]
+    values = [c for c in _value_columns(catalog) if c in updates.columns]
+    rows = with_bucket(updates.select(key, *order, *values), F.unix_millis("received_at"))
+    rows = with_previous(colocate(rows, [key], dedupe=True), [key], order, [])
+    new = (last_known(rows, [key], order, values).select(F.col(key).alias("id"), "seq", "has_prev", *values)
+           .withColumn("_new", F.lit(True)))
+    j = new.alias("n").join(state.withColumn("_old", F.lit(True)).alias("o"), "id", "left")
+    return (j.withColumn("_now", F.current_timestamp() if now is None else now)
+            .selectExpr(*_merged_row(catalog, state.columns, new.columns), "seq",
+                        "CASE WHEN _old IS NULL AND NOT has_prev THEN 'insert' ELSE 'update' END AS change"))
+
+
+def _value_columns(catalog: Catalog) -> list[str]:
+    return ["timestamp"] + [s.name for s in catalog.signals]
+
+
+def _merged_row(catalog: Catalog, stored: list[str], supplied: list[str]) -> list[str]:
+    """SQL of a state row: what the update ``n`` supplies, or else what the state ``o`` holds.
+
+    One SQL projection for all columns keeps plan building cheap.
+    """
     exprs = ["id"]
-    for c in cols:
-        o = f"o.{q(c)}" if c in state.columns else "NULL"
-        n = f"n.{q(c)}" if c in new.columns else "NULL"
+    for c in _value_columns(catalog):
+        o = f"o.{q(c)}" if c in stored else "NULL"
+        n = f"n.{q(c)}" if c in supplied else "NULL"
         exprs.append(f"CAST(coalesce({n}, {o}) AS {_type_of(catalog, c)}) AS {q(c)}")
-    j = j.withColumn("_now", now)
     exprs.insert(2, "CAST(CASE WHEN _new IS NOT NULL THEN _now ELSE o.updated_at END AS TIMESTAMP) AS updated_at")
-    merged = j.selectExpr(*exprs, "_new IS NOT NULL AS _touched", "_old IS NULL AS _inserted")
-    new_state = merged.drop("_touched", "_inserted")
-    changes = (merged.filter("_touched")
-               .withColumn("change", F.when(F.col("_inserted"), "insert").otherwise("update"))
-               .drop("_touched", "_inserted"))
-    return new_state, changes
+    return exprs
 
 
 def _order_key(order: list[str], updates: DataFrame) -> str:
@@ -95,11 +117,13 @@ def status_readout(state: DataFrame) -> DataFrame:
                                            F.col("soc_text"), F.lit("%")))
 
 
-def csv_lines(state: DataFrame, catalog: Catalog, decimals: int = 2) -> tuple[str, DataFrame]:
+def csv_lines(state: DataFrame, catalog: Catalog, decimals: int = 2,
+              column_decimals: dict[str, int] | None = None) -> tuple[str, DataFrame]:
     """(header, DataFrame of id and line): id, timestamp and the signals in catalog order.
 
     Null cells are empty, flags print 1 or 0, whole numbers print bare and
-    other numbers with ``decimals`` decimals rounded half up.
+    other numbers with ``decimals`` decimals rounded half up, or as many as
+    ``column_decimals`` gives their column (a position needs six).
     """
     names = ["id", "timestamp"] + [s.name for s in catalog.signals]
     types = dict(state.dtypes)
@@ -111,7 +135,7 @@ def csv_lines(state: DataFrame, catalog: Catalog, decimals: int = 2) -> tuple[st
         elif t == "boolean":
             cells.append(f"CASE WHEN {c} IS NULL THEN '' WHEN {c} THEN '1' ELSE '0' END")
         elif t in ("double", "float"):
-            cells.append(csv_number_sql(f"CAST({c} AS DOUBLE)", decimals))
+            cells.append(csv_number_sql(f"CAST({c} AS DOUBLE)", (column_decimals or {}).get(n, decimals)))
         else:
             cells.append(f"coalesce(CAST({c} AS STRING), '')")
     return ",".join(names), state.selectExpr("id", f"concat_ws(',', {', '.join(cells)}) AS line")

@@ -134,17 +134,20 @@ def _simplify_track(pdf, tolerance_m: float):
     return pdf[keep]
 
 
-def track_simplify(spark: SparkSession, root: str, tolerance_m: float = 10.0, chunk_ms: int = 600_000) -> DataFrame:
+def track_simplify(spark: SparkSession, root: str, tolerance_m: float = 10.0, chunk_ms: int = 600_000,
+                   block_points: int = 50_000) -> DataFrame:
     """Thin each key's daily GPS track so every dropped point stays within
     ``tolerance_m`` of the segment joining its nearest kept neighbours.
 
-    Tracks are cut into ``chunk_ms`` time chunks whose first and last points
-    are always kept, so each pandas group is bounded by a chunk's points
-    rather than a whole day of a busy key.
+    Tracks are cut into ``chunk_ms`` time chunks and these into blocks of at
+    most ``block_points``, which bounds each pandas group however busy the key
+    is. The first and last points of a block are always kept.
     """
     h = _history(spark, root).filter(F.col("lat").isNotNull() & F.col("lon").isNotNull())
     pts = h.select("source_id", event_date(F.col("timestamp")).alias("event_date"), "id", "timestamp", "lat", "lon",
                    F.floor(F.col("timestamp") / F.lit(chunk_ms)).cast("long").alias("chunk"))
+    nth = F.row_number().over(Window.partitionBy("source_id", "event_date", "chunk").orderBy("timestamp", "id"))
+    pts = pts.withColumn("block", F.floor((nth - 1) / F.lit(block_points)))
     tol = tolerance_m * (1 - 1e-9)
 
     def simplify(pdf):
@@ -152,4 +155,4 @@ def track_simplify(spark: SparkSession, root: str, tolerance_m: float = 10.0, ch
         return _simplify_track(pdf, tol)[["source_id", "event_date", "id", "timestamp", "lat", "lon"]]
 
     schema = "source_id string, event_date date, id bigint, timestamp bigint, lat double, lon double"
-    return pts.groupBy("source_id", "event_date", "chunk").applyInPandas(simplify, schema)
+    return pts.groupBy("source_id", "event_date", "chunk", "block").applyInPandas(simplify, schema)

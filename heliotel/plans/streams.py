@@ -68,14 +68,14 @@ def stream_range_alerts(spark: SparkSession, root: str, base: str | None = None,
 
 
 def stream_fault_onsets(spark: SparkSession, root: str, base: str | None = None, max_files: int | None = None) -> DataFrame:
-    """Fault-flag onsets in arrival order from the feed stream, carrying each car's last flag values across batches."""
+    """Fault-flag onsets in arrival order from the feed stream, however its files fall into micro-batches."""
     base = base or run_dir(spark, "stream_fault_onsets")
     cat = read_catalog(spark, root)
     onsets = f"{base}/onsets"
     _run(_stream(spark, root, "telemetry_frames", max_files),
-         sf.fault_onset_batch(spark, cat, sf.FeedBatches(spark, base), onsets, f"{base}/_flag_state"),
+         sf.fault_onset_batch(spark, cat, sf.FeedBatches(spark, base), onsets),
          f"{base}/_checkpoint")
-    return spark.read.schema("seq bigint, signal string, source_id string, timestamp bigint").parquet(onsets).drop(sf.BATCH)
+    return sf.standing_onsets(spark, onsets)
 
 
 def stream_csv_ingest(spark: SparkSession, root: str, base: str | None = None, max_files: int | None = None) -> DataFrame:
@@ -92,18 +92,21 @@ def stream_csv_ingest(spark: SparkSession, root: str, base: str | None = None, m
 
 
 def stream_minute_rollup(spark: SparkSession, root: str, base: str | None = None,
-                         delay: str = "10 minutes", max_files: int | None = None) -> DataFrame:
-    """Per-key, per-minute rollups in event time, appended once a minute is final."""
+                         delay_ms: int = 600_000, max_files: int | None = None) -> DataFrame:
+    """Per-key, per-minute rollups in event time, appended once a minute is final.
+
+    Frames that arrive after that are kept in ``<base>/late``, and those of
+    minutes that are still open in ``<base>/pending``.
+    """
     base = base or run_dir(spark, "stream_minute_rollup")
     cat = read_catalog(spark, root)
     out = f"{base}/minutes"
-    q = (sf.minute_rollup_stream(_stream(spark, root, "telemetry_frames", max_files), cat, delay)
-         .writeStream.outputMode("append").format("parquet").option("path", out)
-         .option("checkpointLocation", f"{base}/_checkpoint").trigger(availableNow=True).start())
-    q.awaitTermination()
+    _run(_stream(spark, root, "telemetry_frames", max_files),
+         sf.minute_rollup_batch(spark, cat, sf.FeedBatches(spark, base), out, f"{base}/late", f"{base}/pending",
+                                delay_ms), f"{base}/_checkpoint")
     schema = "source_id string, minute_start bigint, frames bigint, avg_speed double, max_speed double, " \
              "last_soc double, avg_pack_power double"
-    return spark.read.schema(schema).parquet(out)
+    return spark.read.schema(schema).parquet(out).drop(sf.BATCH)
 
 
 def stream_latest(spark: SparkSession, root: str, base: str | None = None, max_files: int | None = None) -> DataFrame:

@@ -34,6 +34,12 @@ def path_exists(spark: SparkSession, path: str) -> bool:
     return p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(p)
 
 
+def remove_written(spark: SparkSession, path: str) -> None:
+    """Delete a folder that the calling job wrote in this run and no longer needs."""
+    p = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).delete(p, True)
+
+
 def ensure_table(spark: SparkSession, path: str, schema: T.StructType, partition_by=()) -> bool:
     """Create an empty table at ``path`` unless one exists; True when it was created."""
     if path_exists(spark, path):

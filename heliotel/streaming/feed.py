@@ -12,7 +12,8 @@ source offsets.
   same ``received_at``, so each batch reads only the dates it contains.
 * The **id ledger** holds the last id of each batch, so ids continue
   across batches above the history table's largest id.
-* The **flag snapshot** holds each key's last value per flag after each batch.
+* **Snapshots** hold what is true after a batch, such as the current state or the
+  rows that still wait, in one folder per batch.
 """
 
 from __future__ import annotations
@@ -24,9 +25,8 @@ from pyspark.sql import functions as F
 from heliotel.functions.catalog import HISTORY_SIGNALS, Catalog
 from heliotel.operators import conform, episodes, signals
 from heliotel.operators import history as hist
-from heliotel.operators.sequences import runs
 from heliotel.sources import csv_lines as cl
-from heliotel.sources.sinks import path_exists
+from heliotel.sources.sinks import path_exists, remove_written
 from heliotel.sources.tables import event_date
 
 BATCH = "batch_id"
@@ -131,50 +131,75 @@ def range_alert_batch(spark: SparkSession, catalog: Catalog, batches: FeedBatche
     return handle
 
 
-FLAG_STATE_SCHEMA = "source_id string, signal string, value boolean, received_at timestamp, seq bigint, batch_id bigint"
+FLAG_SCHEMA = ("source_id string, signal string, seq bigint, timestamp bigint, received_at timestamp, value boolean, "
+               "received_date date, batch_id bigint")
+ONSET_SCHEMA = ("seq bigint, signal string, source_id string, timestamp bigint, turn bigint, "
+                "received_date date, batch_id bigint")
 
 
-def fault_onset_batch(spark: SparkSession, catalog: Catalog, batches: FeedBatches, onsets_path: str,
-                      state_path: str):
-    """foreachBatch function: fault-flag onsets in arrival order, continuing each key's
-    last flag value from the previous batch's snapshot."""
+def fault_onset_batch(spark: SparkSession, catalog: Catalog, batches: FeedBatches, onsets_path: str):
+    """foreachBatch function: fault-flag onsets in arrival order.
+
+    An event with ``turn`` 1 announces an onset. One with -1 takes back an
+    onset that a frame in a later file has disproved, so the onsets that
+    stand do not depend on how files fell into batches. Each batch looks again
+    at the arrival days from its first one on, starting from every flag's last
+    reading before them.
+    """
+    flags_path, day_ends_path = f"{batches.base}/_flags", f"{batches.base}/_flag_day_ends"
+    event = ["seq", "signal", "source_id", "timestamp", "received_date"]
+    last = F.max_by(F.struct("seq", "timestamp", "received_at", "value"), F.struct("received_at", "seq")).alias("r")
 
     def handle(batch: DataFrame, batch_id: int) -> None:
         new = batches.new_frames(batch, batch_id)
         acc = conform.accepted_frames(new.drop("received_date"), catalog, [s.name for s in catalog.faults])
         long = episodes.flags_long(acc, catalog.faults)
-        prev = latest_snapshot(spark, state_path, batch_id, FLAG_STATE_SCHEMA)
-        r = runs(long.withColumn("arrival_ms", F.unix_millis("received_at")), ["source_id", "signal"],
-                 ["received_at", "seq"], "value", "arrival_ms")
-        if prev is not None:
-            r = r.join(prev.select("source_id", "signal", F.col("value").alias("_carry")),
-                       ["source_id", "signal"], "left")
-        else:
-            r = r.withColumn("_carry", F.lit(None).cast("boolean"))
-        before = F.when(F.col("has_prev"), F.col("prev_value")).otherwise(F.col("_carry"))
-        onsets = r.filter(F.col("value") & ~F.coalesce(before, F.lit(False)))
-        write_batch(onsets.select("seq", "signal", "source_id", "timestamp"), onsets_path, batch_id)
-        last = long.groupBy("source_id", "signal").agg(
-            F.max_by(F.struct("value", "received_at", "seq"), F.struct("received_at", "seq")).alias("l"))
-        last = last.select("source_id", "signal", "l.value", "l.received_at", "l.seq")
-        snap = last if prev is None else (
-            prev.join(last.select("source_id", "signal"), ["source_id", "signal"], "left_anti").unionByName(last))
-        write_batch(snap, state_path, batch_id)
+        write_batch(long.withColumn("received_date", event_date(F.unix_millis("received_at"))), flags_path, batch_id,
+                    ["received_date"])
+        flags = read_before(spark, flags_path, batch_id + 1, FLAG_SCHEMA)
+        added = flags.filter(F.col(BATCH) == batch_id)
+        write_batch(added.groupBy("source_id", "signal", "received_date").agg(last)
+                    .select("source_id", "signal", "r.*", "received_date"), day_ends_path, batch_id, ["received_date"])
+        first = added.agg(F.min("received_date")).first()[0]
+        if first is not None:
+            before = (read_before(spark, day_ends_path, batch_id + 1, FLAG_SCHEMA)
+                      .filter(F.col("received_date") < F.lit(first)).groupBy("source_id", "signal").agg(last)
+                      .select("source_id", "signal", "r.*", F.lit(None).cast("date").alias("received_date")))
+            span = flags.filter(F.col("received_date") >= F.lit(first)).drop(BATCH).unionByName(before)
+            events = (episodes.reading_onsets(span).filter(F.col("received_date").isNotNull())
+                      .select(*event, F.lit(1).cast("long").alias("turn")))
+            told = read_before(spark, onsets_path, batch_id, ONSET_SCHEMA)
+            if told is not None:
+                events = events.unionByName(told.filter(F.col("received_date") >= F.lit(first))
+                                            .select(*event, (-F.col("turn")).alias("turn")))
+            events = events.groupBy(*event).agg(F.sum("turn").alias("turn")).filter("turn != 0")
+            write_batch(events, onsets_path, batch_id, ["received_date"])
         batches.record(new.select("seq", "received_date"), batch_id)
 
     return handle
 
 
-LINES_SCHEMA = "file_id bigint, line_no int, line string, batch_id bigint"
+def standing_onsets(spark: SparkSession, onsets_path: str) -> DataFrame:
+    """The announced onsets that were not taken back."""
+    if not path_exists(spark, onsets_path):
+        return spark.createDataFrame([], ONSET_SCHEMA).select("seq", "signal", "source_id", "timestamp")
+    return (spark.read.schema(ONSET_SCHEMA).parquet(onsets_path)
+            .groupBy("seq", "signal", "source_id", "timestamp").agg(F.sum("turn").alias("turn"))
+            .filter("turn > 0").drop("turn"))
+
+
+LINE_SCHEMA = "file_id bigint, line_no int, line string"
+
 
+def write_snapshot(df: DataFrame, root: str, batch_id: int) -> None:
+    """Write what holds after a batch, be it nothing, to the folder ``<root>/batch_id=<n>``."""
+    df.write.mode("overwrite").parquet(f"{root}/{BATCH}={batch_id}")
 
-def latest_snapshot(spark: SparkSession, path: str, batch_id: int, schema: str) -> DataFrame | None:
+
+def latest_snapshot(spark: SparkSession, root: str, batch_id: int, schema) -> DataFrame | None:
     """The snapshot written by the last batch before ``batch_id``."""
-    prev = read_before(spark, path, batch_id, schema)
-    if prev is None:
-        return None
-    last = prev.agg(F.max(BATCH)).first()[0]
-    return None if last is None else prev.filter(F.col(BATCH) == F.lit(last)).drop(BATCH)
+    folder = latest_snapshot_dir(spark, root, batch_id)
+    return spark.read.schema(schema).parquet(folder) if folder else None
 
 
 def csv_line_batch(spark: SparkSession, catalog: Catalog, files: DataFrame, base: str, top_id: int,
@@ -193,11 +218,11 @@ def csv_line_batch(spark: SparkSession, catalog: Catalog, files: DataFrame, base
     def handle(batch: DataFrame, batch_id: int) -> None:
         new = batch.select("file_id", "line_no", "line")
         pool = new.filter(F.col("line_no") > 0)
-        pending = latest_snapshot(spark, pending_path, batch_id, LINES_SCHEMA)
+        pending = latest_snapshot(spark, pending_path, batch_id, LINE_SCHEMA)
         if pending is not None:
             pool = pool.unionByName(pending)
         heads = new.filter(F.col("line_no") == 0)
-        old_heads = read_before(spark, headers_path, batch_id, LINES_SCHEMA)
+        old_heads = read_before(spark, headers_path, batch_id, f"{LINE_SCHEMA}, {BATCH} bigint")
         all_heads = heads if old_heads is None else heads.unionByName(old_heads.drop(BATCH))
         with_head = all_heads.select("file_id").distinct()
         ready = pool.join(with_head, "file_id")
@@ -213,7 +238,7 @@ def csv_line_batch(spark: SparkSession, catalog: Catalog, files: DataFrame, base
                                                               F.col("errors").alias("reasons")),
                     quarantine_path, batch_id)
         write_batch(heads, headers_path, batch_id)
-        write_batch(pool.join(with_head, "file_id", "left_anti"), pending_path, batch_id)
+        write_snapshot(pool.join(with_head, "file_id", "left_anti"), pending_path, batch_id)
         last = ided.agg(F.max("id")).first()[0]
         write_batch(spark.createDataFrame([(int(last) if last is not None else start,)], "last_id bigint"),
                     batches.ids, batch_id)
@@ -222,26 +247,52 @@ def csv_line_batch(spark: SparkSession, catalog: Catalog, files: DataFrame, base
     return handle
 
 
-def minute_rollup_stream(frames_stream: DataFrame, catalog: Catalog, delay: str = "10 minutes") -> DataFrame:
-    """Per key and event-time minute: frames, mean and top speed, last charge and mean
-    pack power, emitted (append mode) once the watermark passes the minute.
+MINUTE_MS = 60_000
+MINUTE_FRAME_SCHEMA = ("seq bigint, source_id string, timestamp bigint, minute_start bigint, speed double, soc double, "
+                       "pack_power double")
+
+
+def minute_rollup_batch(spark: SparkSession, catalog: Catalog, batches: FeedBatches, minutes_path: str,
+                        late_path: str, pending_path: str, delay_ms: int):
+    """foreachBatch function: per key and event-time minute the frames, mean and top speed,
+    last charge and mean pack power, written once the minute is final.
 
-    Repeated deliveries of a seq carry the same event time, so they are
-    dropped within the watermark.
+    A minute is final when a frame from ``delay_ms`` after its end has arrived.
+    Frames of later minutes wait in the pending snapshot, and frames that
+    arrive for a final minute are written to the late table, so that every
+    accepted frame is in one of the three. An event time counts up to the
+    frame's arrival only: a clock that runs ahead closes no minute early.
     """
-    ok = conform.acceptance(frames_stream, catalog)
-    f = (frames_stream.filter(ok)
-         .select("seq", F.coalesce("source_id", F.lit("latest")).alias("source_id"), "timestamp",
-                 "received_at", "speed", "soc", "pack_power")
-         .withColumn("event_time", F.timestamp_millis("timestamp"))
-         .withWatermark("event_time", delay)
-         .dropDuplicatesWithinWatermark(["seq"]))
-    g = (f.groupBy("source_id", F.window("event_time", "1 minute").alias("w"))
-         .agg(F.count("*").alias("frames"), F.avg("speed").alias("avg_speed"), F.max("speed").alias("max_speed"),
-              F.max_by("soc", F.when(F.col("soc").isNotNull(), F.struct("timestamp", "seq"))).alias("last_soc"),
-              F.avg("pack_power").alias("avg_pack_power")))
-    return g.select("source_id", F.unix_millis(F.col("w.start")).alias("minute_start"), "frames",
-                    "avg_speed", "max_speed", "last_soc", "avg_pack_power")
+    clock_path = f"{batches.base}/_clock"
+    columns = [f.split()[0] for f in MINUTE_FRAME_SCHEMA.split(", ")]
+
+    def handle(batch: DataFrame, batch_id: int) -> None:
+        new = batches.new_frames(batch, batch_id)
+        acc = (conform.accepted_frames(new.drop("received_date"), catalog, ["speed", "soc", "pack_power"])
+               .withColumn("minute_start", F.col("timestamp") - F.pmod("timestamp", F.lit(MINUTE_MS))))
+        clocks = read_before(spark, clock_path, batch_id, f"clock bigint, {BATCH} bigint")
+        closed = clocks.agg(F.max("clock")).first()[0] if clocks is not None else None
+        newest = acc.agg(F.max(F.least("timestamp", F.unix_millis("received_at")))).first()[0]
+        clock = max((c for c in (closed, newest) if c is not None), default=None)
+
+        def final(at):
+            return F.lit(False) if at is None else F.col("minute_start") + F.lit(MINUTE_MS + delay_ms) <= F.lit(at)
+
+        pool = acc.filter(~final(closed)).select(*columns)
+        pending = latest_snapshot(spark, pending_path, batch_id, MINUTE_FRAME_SCHEMA)
+        if pending is not None:
+            pool = pool.unionByName(pending)
+        minutes = pool.filter(final(clock)).groupBy("source_id", "minute_start").agg(
+            F.count("*").alias("frames"), F.avg("speed").alias("avg_speed"), F.max("speed").alias("max_speed"),
+            F.max_by("soc", F.when(F.col("soc").isNotNull(), F.struct("timestamp", "seq"))).alias("last_soc"),
+            F.avg("pack_power").alias("avg_pack_power"))
+        write_batch(minutes, minutes_path, batch_id)
+        write_batch(acc.filter(final(closed)).select(*columns), late_path, batch_id)
+        write_snapshot(pool.filter(~final(clock)), pending_path, batch_id)
+        write_batch(spark.createDataFrame([(clock,)], "clock bigint"), clock_path, batch_id)
+        batches.record(new.select("seq", "received_date"), batch_id)
+
+    return handle
 
 
 def latest_snapshot_dir(spark: SparkSession, root: str, before: int | None = None) -> str | None:
@@ -263,19 +314,24 @@ def state_upsert_batch(spark: SparkSession, catalog: Catalog, batches: FeedBatch
     snapshot and writes its seqs and change rows first and the new snapshot
     (``<state_root>/batch_id=N``) last; the snapshot being read is never
     overwritten, and a replayed batch whose snapshot is complete is skipped.
+    Of the snapshots written by this run, the newest two are kept.
     """
     from heliotel.operators import state as st
 
+    written = []
+
     def handle(batch: DataFrame, batch_id: int) -> None:
         if path_exists(spark, f"{state_root}/batch_id={batch_id}/_SUCCESS"):
             return
-        prev_dir = latest_snapshot_dir(spark, state_root, batch_id)
-        prev = spark.read.schema(initial_state.schema).parquet(prev_dir) if prev_dir else initial_state
+        prev = latest_snapshot(spark, state_root, batch_id, initial_state.schema)
+        prev = initial_state if prev is None else prev
         new = batches.new_frames(batch, batch_id)
         acc = conform.accepted_frames(new.drop("received_date"), catalog, distinct=False)
-        new_state, changes = st.latest_upsert(prev, acc, catalog, ["received_at", "seq"])
         batches.record(new.select("seq", "received_date"), batch_id)
-        write_batch(changes, changes_path, batch_id)
-        new_state.write.mode("overwrite").parquet(f"{state_root}/batch_id={batch_id}")
+        write_batch(st.change_rows(prev, acc, catalog), changes_path, batch_id)
+        write_snapshot(st.latest_upsert(prev, acc, catalog, ["received_at", "seq"]), state_root, batch_id)
+        written.append(f"{state_root}/{BATCH}={batch_id}")
+        if len(written) > 2:
+            remove_written(spark, written.pop(0))
 
     return handle

@@ -113,13 +113,32 @@ def test_upsert_keeps_unsupplied_columns_and_later_arrival_wins(spark, cat):
     upd = frames(spark, [(1, T0, "latest", 5000, 7.0), (2, T0 + dt.timedelta(seconds=1), "latest", 10, 9.0),
                          (3, T0, "car-new", 1, 3.0)], ["speed"])
     typed = conform.accepted_frames(upd, cat, ["speed"])
-    new, changes = st.latest_upsert(seed, typed, cat, ["received_at", "seq"])
+    new = st.latest_upsert(seed, typed, cat, ["received_at", "seq"])
     rows = {r["id"]: r for r in new.collect()}
     assert rows["latest"]["speed"] == 9.0 and rows["latest"]["soc"] == 100.0
     assert rows["latest"]["pack_voltage"] == 105.0 and rows["latest"]["timestamp"] == 10
-    assert {r["id"]: r["change"] for r in changes.collect()} == {"latest": "update", "car-new": "insert"}
-    again, _ = st.latest_upsert(new, typed, cat, ["received_at", "seq"])
-    assert again.count() == 2
+    assert st.latest_upsert(new, typed, cat, ["received_at", "seq"]).count() == 2
+
+
+def test_every_write_is_a_change(spark, cat):
+    seed = spark.createDataFrame([("latest", 0, T0, 0.0, 100.0)],
+                                 "id string, timestamp bigint, updated_at timestamp, speed double, soc double")
+    rows = [(1, T0, "latest", 5000, 7.0), (2, T0 + dt.timedelta(hours=1), "latest", 10, None),
+            (3, T0, "car-new", 1, 3.0), (4, T0 + dt.timedelta(hours=2), "car-new", 2, None),
+            (5, T0 + dt.timedelta(hours=2), "latest", 20, 9.0)]
+    typed = conform.accepted_frames(frames(spark, rows + rows[:1], ["speed"]), cat, ["speed"], distinct=False)
+    got = {r["seq"]: (r["id"], r["timestamp"], r["speed"], r["soc"], r["change"])
+           for r in st.change_rows(seed, typed, cat).collect()}
+    assert got == {1: ("latest", 5000, 7.0, 100.0, "update"), 2: ("latest", 10, 7.0, 100.0, "update"),
+                   3: ("car-new", 1, 3.0, None, "insert"), 4: ("car-new", 2, 3.0, None, "update"),
+                   5: ("latest", 20, 9.0, 100.0, "update")}
+
+
+def test_csv_lines_take_decimals_by_column(spark, cat):
+    state = spark.createDataFrame([("latest", 5, 43.0735125, 7.126)], "id string, timestamp bigint, lat double, speed double")
+    header, lines = st.csv_lines(state, cat, column_decimals={"lat": 6})
+    cells = dict(zip(header.split(","), lines.first()["line"].split(",")))
+    assert (cells["lat"], cells["speed"]) == ("43.073513", "7.13")
 
 
 def test_seed_if_absent_is_idempotent(spark):

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from heliotel.functions.catalog import HISTORY_SIGNALS
 from heliotel.plans import feed, state, streams, uploads
 from heliotel.sources.tables import read_table
+from heliotel.streaming import feed as sf
 
 
 @pytest.fixture(scope="module")
@@ -69,12 +70,17 @@ def test_stream_latest_equals_batch_upsert(spark, split_root, tmp_path):
 
 
 def test_minute_rollup_emits_final_minutes_equal_to_batch(spark, split_root, tmp_path):
-    got = streams.stream_minute_rollup(spark, split_root, str(tmp_path / "minutes"), max_files=1)
+    base = str(tmp_path / "minutes")
+    got = streams.stream_minute_rollup(spark, split_root, base, max_files=1)
+    late = spark.read.schema(sf.MINUTE_FRAME_SCHEMA).parquet(f"{base}/late")
+    pending = sf.latest_snapshot(spark, f"{base}/pending", 1000, sf.MINUTE_FRAME_SCHEMA)
     frames = read_table(spark, split_root, "telemetry_frames")
     from heliotel.operators import conform
     from heliotel.sources.tables import read_catalog
     acc = conform.accepted_frames(frames, read_catalog(spark, split_root), ["speed", "soc", "pack_power"])
-    want = (acc.withColumn("minute_start", F.col("timestamp") - F.pmod("timestamp", F.lit(60000)))
+    emitted = got.agg(F.sum("frames")).first()[0]
+    assert emitted + late.count() + pending.count() == acc.count()
+    want = (acc.join(late, "seq", "left_anti").withColumn("minute_start", F.col("timestamp") - F.pmod("timestamp", F.lit(60000)))
             .groupBy("source_id", "minute_start")
             .agg(F.count("*").alias("frames"), F.avg("speed").alias("avg_speed"), F.max("speed").alias("max_speed"),
                  F.max_by("soc", F.when(F.col("soc").isNotNull(), F.struct("timestamp", "seq"))).alias("last_soc"),
@@ -98,3 +104,16 @@ def test_fault_onsets_stream_equals_batch(spark, split_root, tmp_path):
                                   [s.name for s in cat.faults])
     want = episodes.flag_onsets(acc, cat.faults)
     assert sorted(got.collect()) == sorted(want.select(*got.columns).collect())
+
+
+def test_fault_onsets_do_not_depend_on_file_order(spark, sf001, tmp_path):
+    root = str(tmp_path / "reversed")
+    read_table(spark, sf001, "signal_catalog").write.parquet(f"{root}/signal_catalog.parquet")
+    frames = read_table(spark, sf001, "telemetry_frames")
+    for k in (2, 0, 1):  # interleaved and out of order
+        frames.filter(F.col("seq") % 3 == k).coalesce(1).write.mode("append").parquet(f"{root}/telemetry_frames.parquet")
+        time.sleep(1.1)
+    got = streams.stream_fault_onsets(spark, root, str(tmp_path / "one"), max_files=1)
+    want = streams.stream_fault_onsets(spark, root, str(tmp_path / "all"))
+    assert want.count() > 0
+    assert sorted(got.collect()) == sorted(want.collect())
