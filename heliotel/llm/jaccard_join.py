@@ -98,6 +98,10 @@ def shingles(text: Column, size: int) -> Column:
     return of_batch(text.cast("string"))
 
 
+def text_key(text: str) -> Column:
+    return F.xxhash64(F.col(text).cast("string"))
+
+
 class Forest:
     """Union-find over a block's members, with flat labels."""
 
@@ -214,17 +218,18 @@ def _clusters(classes: DataFrame) -> DataFrame:
 def similar_classes(docs: DataFrame, found: DataFrame, size: int = SHINGLE_WORDS, percent: int = PERCENT) -> DataFrame:
     """(set_key, root): the component of every class that is similar to another one.
 
-    ``docs`` has doc_id and text, ``found`` the same rows' doc_id, set_key, n_shingles and bands.
+    ``docs`` has doc_id and text, ``found`` the same rows' doc_id, text_key, set_key, n_shingles and bands. A class
+    takes its shingles from the row with its smallest id and that row's text, as ids may be missing or shared.
     """
     classes = (found.where("n_shingles > 0").groupBy("set_key")
-               .agg(F.min("doc_id").alias("doc_id"), F.first("bands").alias("bands"), F.first("n_shingles").alias("n_shingles"))
+               .agg(F.min(F.struct(F.col("doc_id").isNull().alias("no_id"), "doc_id", "text_key")).alias("of"), F.first("bands").alias("bands"), F.first("n_shingles").alias("n_shingles"))
                .persist(StorageLevel.DISK_ONLY))
     clusters = _clusters(classes)
     wanted = (classes.drop("bands").join(clusters.select(F.col("node").alias("set_key"), F.col("root").alias("cluster")), "set_key"))
     blocks = wanted.groupBy("cluster").agg(F.ceil(F.sum("n_shingles") / BLOCK_SHINGLES).cast("int").alias("blocks"))
-    texts = docs.select(F.col("doc_id").alias("id"), "text").where("text is not null")
-    members = (wanted.join(blocks, "cluster").join(texts, F.col("doc_id").eqNullSafe(F.col("id")))
-               .withColumn("keys", shingles(F.col("text"), size)).drop("text", "id", "doc_id")
+    texts = docs.select(F.col("doc_id").alias("id"), "text", text_key("text").alias("key")).where("text is not null")
+    members = (wanted.join(blocks, "cluster").join(texts, F.col("of.doc_id").eqNullSafe(F.col("id")) & (F.col("of.text_key") == F.col("key")))
+               .withColumn("keys", shingles(F.col("text"), size)).drop("text", "id", "key", "of")
                .withColumn("block", F.expr("cast(pmod(xxhash64(set_key), blocks) as int)"))
                .dropDuplicates(["set_key"]).checkpoint())
     classes.unpersist()
@@ -249,7 +254,7 @@ def similar_classes(docs: DataFrame, found: DataFrame, size: int = SHINGLE_WORDS
 def groups(docs: DataFrame, size: int = SHINGLE_WORDS, percent: int = PERCENT) -> tuple[DataFrame, DataFrame]:
     """Shingle measures of each document, and (set_key, component_id) of every class with a set."""
     docs = docs.select("doc_id", "text")
-    found = docs.select("doc_id", features(F.col("text"), size, True).alias("f")).select("doc_id", "f.*").persist(StorageLevel.DISK_ONLY)
+    found = docs.select("doc_id", text_key("text").alias("text_key"), features(F.col("text"), size, True).alias("f")).select("doc_id", "text_key", "f.*").persist(StorageLevel.DISK_ONLY)
     linked = similar_classes(docs, found, size, percent)
     least = found.where("n_shingles > 0").groupBy("set_key").agg(F.min("doc_id").alias("doc_id"))
     least = least.join(linked, "set_key", "left").withColumn("root", F.coalesce("root", "set_key"))

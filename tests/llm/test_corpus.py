@@ -74,6 +74,18 @@ def test_jaccard_join_equals_brute_force(docs, none, texts, block, monkeypatch):
     assert {r["doc_id"] for r in kept.collect()} - {None} == set(root)
 
 
+def test_near_copies_without_or_with_shared_ids(spark):
+    shared_dir(spark)
+    family = [" ".join(f"{name}{k}" for k in range(60)) for name in "abcdefgh"]
+    rows = [(i, t) for t in family for i in (None, 7)] + [(100 + k, t + " end") for k, t in enumerate(family)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    found, _ = jaccard_join.groups(docs)
+    linked = jaccard_join.similar_classes(docs, found).collect()
+    keys = {r["set_key"] for r in found.collect()}
+    assert {r["set_key"] for r in linked} == keys and len(keys) == 16
+    assert len({r["root"] for r in linked}) == 8
+
+
 def test_leaks_equal_brute_force(spark, docs, none, texts):
     items = spark.createDataFrame([(1, texts[3]), (2, "Two words"), (3, None), (4, " .. "), (None, texts[7]), (1, texts[3])], "item_id long, text string")
     got = {r["doc_id"]: r for r in contamination.leak_report(docs, items).collect()}
