@@ -7,12 +7,15 @@ members' token bitmaps and their range of sizes, and a traversal of pairs of nod
 even the largest possible overlap is too small, or when all its members are linked already.
 
 A cluster too large for one task is split into blocks. Every block also gets a few shared pivots, which
-links the bulk of a large family at once; only classes outside the bulk then visit all other blocks.
+links the bulk of a large family at once. Classes outside the bulk are then compared with all others, two
+blocks to a task. Blocks hold a narrow range of set sizes, and only those near enough in size to link meet.
 
 Null and empty texts have no shingles and link with nothing. Rows with one doc_id and text are one
 document. An empty table gives an empty result.
 """
 
+import math
+
 import numpy as np
 import pyarrow as pa
 from pyspark import StorageLevel
@@ -126,22 +129,24 @@ def _overlaps(of: int, others: np.ndarray, token: np.ndarray, first: np.ndarray,
     return shared
 
 
-def _levels(bits: np.ndarray, size: np.ndarray, extra: np.ndarray, label: np.ndarray, guest: np.ndarray) -> list[dict]:
-    """The tree from its leaves up: OR of bitmaps, size range, most tokens beyond the bitmap, and the label all members share, else -1."""
-    levels = [{"bits": bits, "least": size, "most": size, "extra": extra, "label": label, "guest": guest}]
+def _levels(bits: np.ndarray, size: np.ndarray, extra: np.ndarray, label: np.ndarray, side: np.ndarray) -> list[dict]:
+    """The tree from its leaves up: OR of bitmaps, size range, most tokens beyond the bitmap, and the label and side all members share, else -1."""
+    levels = [{"bits": bits, "least": size, "most": size, "extra": extra, "label": label, "side": side}]
     while len(levels[-1]["least"]) > FANOUT:
         low, at = levels[-1], np.arange(0, len(levels[-1]["least"]), FANOUT)
-        top, bottom = np.maximum.reduceat(low["label"], at), np.minimum.reduceat(low["label"], at)
+        shared = {}
+        for of in ("label", "side"):
+            top, bottom = np.maximum.reduceat(low[of], at), np.minimum.reduceat(low[of], at)
+            shared[of] = np.where(top == bottom, top, -1)
         levels.append({"bits": np.bitwise_or.reduceat(low["bits"], at), "least": np.minimum.reduceat(low["least"], at),
-                       "most": np.maximum.reduceat(low["most"], at), "extra": np.maximum.reduceat(low["extra"], at),
-                       "label": np.where(top == bottom, top, -1), "guest": np.logical_and.reduceat(low["guest"], at)})
+                       "most": np.maximum.reduceat(low["most"], at), "extra": np.maximum.reduceat(low["extra"], at), **shared})
     return levels
 
 
 def _may_link(level: dict, a: np.ndarray, b: np.ndarray, percent: int) -> np.ndarray:
     """Whether members of node a and of node b could still be similar and are not linked yet."""
     need = percent * (level["least"][a] + level["least"][b])
-    keep = ((level["label"][a] != level["label"][b]) | (level["label"][a] < 0)) & ~(level["guest"][a] & level["guest"][b])
+    keep = np.logical_and.reduce([(level[of][a] != level[of][b]) | (level[of][a] < 0) for of in ("label", "side")])
     keep &= (100 + percent) * np.minimum(level["most"][a], level["most"][b]) >= need
     a, b, need = a[keep], b[keep], need[keep]
     common = np.bitwise_count(level["bits"][a] & level["bits"][b]).sum(1, dtype=np.int64) + np.minimum(level["extra"][a], level["extra"][b])
@@ -149,8 +154,8 @@ def _may_link(level: dict, a: np.ndarray, b: np.ndarray, percent: int) -> np.nda
     return keep
 
 
-def tree_join(keys: np.ndarray, first: np.ndarray, labels: np.ndarray, guest: np.ndarray, percent: int) -> np.ndarray:
-    """Labels of the members after linking all similar pairs; pairs of two guests are left to other blocks.
+def tree_join(keys: np.ndarray, first: np.ndarray, labels: np.ndarray, side: np.ndarray, percent: int) -> np.ndarray:
+    """Labels of the members after linking all similar pairs; pairs on one side (0 or 1) are left to other tasks, -1 is no side.
 
     keys: the members' sets end to end, each in order; first: where each begins. Equal labels are linked already.
     """
@@ -163,12 +168,12 @@ def tree_join(keys: np.ndarray, first: np.ndarray, labels: np.ndarray, guest: np
         shared = _overlaps(pivot, everyone, token, first, marked)
         forest.join(everyone[(100 + percent) * shared >= percent * (size[pivot] + size)])
 
-    order = np.lexsort((keys[first[:-1]], forest.label, guest))
+    order = np.lexsort((keys[first[:-1]], forest.label, side))
     bits = np.zeros((len(size), BITMAP_WORDS), np.uint64)
     slot = keys % np.uint64(BITMAP_WORDS * 64)
     np.bitwise_or.at(bits, (np.repeat(everyone, size), (slot >> np.uint64(6)).astype(np.int64)), np.uint64(1) << (slot & np.uint64(63)))
     extra = size - np.bitwise_count(bits).sum(1, dtype=np.int64)
-    levels = _levels(bits[order], size[order], extra[order], forest.label[order], guest[order])
+    levels = _levels(bits[order], size[order], extra[order], forest.label[order], side[order])
     a, b = np.triu_indices(len(levels[-1]["least"]), 0 if len(levels) > 1 else 1)
     open_pairs = [(len(levels) - 1, a, b)]
     while open_pairs:
@@ -195,17 +200,37 @@ def tree_join(keys: np.ndarray, first: np.ndarray, labels: np.ndarray, guest: np
 
 
 def _links(members: DataFrame, percent: int) -> DataFrame:
-    """Links (a, b) that span the similar members of each block."""
+    """Links (a, b) that span the similar members of each pair of blocks."""
     def of_block(block: pa.Table) -> pa.Table:
         sets = block["keys"].combine_chunks()
         first = sets.offsets.to_numpy().astype(np.int64)
         node = block["set_key"].to_numpy()
         label = tree_join(sets.values.to_numpy().view(np.uint64)[first[0]:first[-1]], first - first[0], block["root"].to_numpy(),
-                          block["guest"].to_numpy().astype(bool), percent)
+                          block["side"].to_numpy(), percent)
         _, head, at = np.unique(label, return_index=True, return_inverse=True)
         return pa.table({"a": node, "b": node[head[at]]})
 
-    return members.groupBy("cluster", "block").applyInArrow(of_block, "a long, b long").where("a != b")
+    return members.groupBy("cluster", "block", "other").applyInArrow(of_block, "a long, b long").where("a != b")
+
+
+def _paired(large: DataFrame, percent: int) -> DataFrame:
+    """Members of ``large`` once for each pair of blocks that their own takes part in.
+
+    Blocks hold about BLOCK_SHINGLES shingles of sets from one size step, of the bulk or outside it. A step is
+    as wide as similar sets may differ, so they lie in one step or in two neighbours. Bulk never meets bulk.
+    """
+    width = max(-math.log(percent / 100) * (1 + 1e-9), 0.01)
+    large = large.drop("block").withColumns({"step": F.floor(F.log("n_shingles") / width), "rest": F.col("root") != F.col("bulk")})
+    counts = large.groupBy("cluster", "rest", "step").agg(F.ceil(F.sum("n_shingles") / BLOCK_SHINGLES).alias("parts"))
+    number = "part * 1048576 + step * 2 + int(rest)"
+    blocks = counts.withColumn("part", F.explode(F.expr("sequence(0L, parts - 1)"))).withColumn("number", F.expr(number))
+    pairs = (blocks.alias("a").join(blocks.alias("b"), F.expr("a.cluster = b.cluster and b.step between a.step - 1 and a.step + 1 and a.number <= b.number and (a.rest or b.rest)"))
+             .selectExpr("a.cluster pair_cluster", "a.number block", "b.number other"))
+    visits = (pairs.withColumn("side", F.explode(F.expr("if(block = other, array(-1), array(0, 1))")))
+              .withColumn("visitor", F.expr("if(side = 1, other, block)")))
+    members = large.join(counts, ["cluster", "rest", "step"]).withColumn("part", F.expr("pmod(xxhash64(set_key, 2), parts)")).withColumn("number", F.expr(number))
+    return (members.join(visits, F.expr("cluster = pair_cluster and number = visitor"))
+            .select("cluster", "block", "other", "set_key", "keys", "root", "side"))
 
 
 def _clusters(classes: DataFrame) -> DataFrame:
@@ -233,22 +258,21 @@ def similar_classes(docs: DataFrame, found: DataFrame, size: int = SHINGLE_WORDS
                .withColumn("block", F.expr("cast(pmod(xxhash64(set_key), blocks) as int)"))
                .dropDuplicates(["set_key"]).checkpoint())
     classes.unpersist()
-    own = members.select("cluster", "block", "set_key", "keys", F.col("set_key").alias("root"), F.lit(False).alias("guest"))
+    own = members.select("cluster", "block", F.col("block").alias("other"), "set_key", "keys", F.col("set_key").alias("root"), F.lit(-1).alias("side"))
     large = members.where("blocks > 1")
     if large.isEmpty():
         return components(_links(own, percent)).withColumnRenamed("node", "set_key")
     pivots = (large.groupBy("cluster", "blocks").agg(F.slice(F.array_sort(F.collect_set(F.when(F.expr("pmod(xxhash64(set_key, 1), blocks * 64) = 0"), F.col("set_key")))), 1, PIVOTS).alias("pivot"))
               .select("cluster", F.explode("pivot").alias("set_key")))
     visits = F.explode(F.expr("filter(sequence(0, blocks - 1), b -> b != block)"))
-    shared = large.join(pivots, ["cluster", "set_key"]).select("cluster", visits.alias("block"), "set_key", "keys", F.col("set_key").alias("root"), F.lit(True).alias("guest"))
+    shared = (large.join(pivots, ["cluster", "set_key"]).withColumn("block", visits)
+              .select("cluster", "block", F.col("block").alias("other"), "set_key", "keys", F.col("set_key").alias("root"), F.lit(1).alias("side")))
     links = _links(own.union(shared), percent).checkpoint()
     linked = components(links).withColumnRenamed("node", "set_key")
     large = large.join(linked, "set_key", "left").withColumn("root", F.coalesce("root", "set_key"))
     bulk = (large.groupBy("cluster", "root").count().groupBy("cluster").agg(F.max_by("root", "count").alias("bulk")))
     large = large.join(bulk, "cluster").checkpoint()
-    rest = large.where("root != bulk").select("cluster", visits.alias("block"), "set_key", "keys", "root", F.lit(True).alias("guest"))
-    again = large.select("cluster", "block", "set_key", "keys", "root", F.lit(False).alias("guest")).union(rest)
-    return components(links.union(_links(again, percent))).withColumnRenamed("node", "set_key")
+    return components(links.union(_links(_paired(large, percent), percent))).withColumnRenamed("node", "set_key")
 
 
 def groups(docs: DataFrame, size: int = SHINGLE_WORDS, percent: int = PERCENT) -> tuple[DataFrame, DataFrame]:

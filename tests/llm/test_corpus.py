@@ -86,6 +86,17 @@ def test_near_copies_without_or_with_shared_ids(spark):
     assert len({r["root"] for r in linked}) == 8
 
 
+def test_tasks_of_a_large_cluster_hold_two_bounded_blocks(spark, monkeypatch):
+    monkeypatch.setattr(jaccard_join, "BLOCK_SHINGLES", 2_000)
+    rows = [(1, k, 100 + k % 5, [k], k, 0) for k in range(400)]  # no family stands out
+    large = spark.createDataFrame(rows, "cluster long, set_key long, n_shingles long, keys array<long>, root long, bulk long")
+    tasks = jaccard_join._paired(large, 85).join(large.select("set_key", "n_shingles"), "set_key").groupBy("block", "other").agg(
+        F.sum("n_shingles").alias("n"), F.collect_list(F.struct("set_key", "side")).alias("members")).collect()
+    assert max(t["n"] for t in tasks) < 4 * 2_000
+    met = [frozenset((a, b)) for t in tasks for a, s in t["members"] for b, r in t["members"] if a < b and (s != r or s < 0)]
+    assert len(met) == len(set(met)) == 400 * 399 // 2
+
+
 def test_leaks_equal_brute_force(spark, docs, none, texts):
     items = spark.createDataFrame([(1, texts[3]), (2, "Two words"), (3, None), (4, " .. "), (None, texts[7]), (1, texts[3])], "item_id long, text string")
     got = {r["doc_id"]: r for r in contamination.leak_report(docs, items).collect()}
