@@ -177,6 +177,16 @@ def test_licence_notices(spark, docs, none):
     assert licences.licence_report(docs).count() == docs.count() and licences.licence_report(none).count() == 0
 
 
+def test_licence_notices_within_lines_across_lines_and_whole_texts():
+    whole = dict(licences.standard_templates())
+    texts = ["Copyright 2024 Ann Lee. Released under the MIT License.", "All of it is\nreleased under\nthe MIT License, as is the rest of our work.",
+             "Copyright (c) 2024 Ann Lee\n\n" + whole["MIT"], "x y z " * 50 + whole["Apache-2.0"] + " and more words" * 50, whole["BSD-2-Clause"], whole["BSD-3-Clause"],
+             "# " + licences.HEADERS["GPL-2.0"].replace(" the ", " the\n# "), whole["GPL-3.0"], "Licensed under the Apache License, Version 1.1, in part"]
+    found = licences._notices(pa.array(texts), licences.compile_templates(licences.standard_templates()), licences.DICE)
+    assert [sorted({n["licence"] for n in x}) for x in found] == [["MIT"], ["MIT"], ["MIT"], ["Apache-2.0"], ["BSD-2-Clause"], ["BSD-3-Clause"], ["GPL-2.0"], ["GPL-3.0"], []]
+    assert texts[0][found[0][0]["start"]:found[0][0]["end"]] == "Released under the MIT License."
+
+
 def test_patterns_for_personal_data():
     # Made-up contact data in reserved ranges.
     text = "a.b@mail.example.com, 192.0.2.7 or 192.0.2.700, 4111 1111 1111 1111 and 4111 1111 1111 1112, +1 (202) 555-0143"
