@@ -3,7 +3,7 @@
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from heliotel.llm import (contamination, jaccard_join, licences, mixing, perplexity_rules, personal_data, quality_classifier,
+from heliotel.llm import (contamination, jaccard_join, licences, manifest, mixing, perplexity_rules, personal_data, quality_classifier,
                           sharding, toxicity, url_rules)
 from heliotel.sources.tables import read_table
 
@@ -75,3 +75,14 @@ def near_duplicates(spark: SparkSession, root: str) -> DataFrame:
 def quality_rules(spark: SparkSession, root: str) -> DataFrame:
     """Measures and verdict of the quality rules for each document."""
     return perplexity_rules.quality_report(read_table(spark, root, "documents"))
+
+
+def dataset_proofs(spark: SparkSession, root: str) -> DataFrame:
+    """Proof of every document against the dataset's digest, and whether changed character counts are noticed.
+
+    The counts of one document in seven, drawn by a checksum of its id, are raised by one for the check.
+    """
+    docs = read_table(spark, root, "documents")
+    fields = [F.col(c) for c in ("doc_id", "source", "lang", "n_chars", "text")]
+    changed = F.expr("n_chars + if(crc32(cast(doc_id as string)) % 7 = 0, 1, 0)")
+    return manifest.prove(docs, "lang", "doc_id", fields, fields[:3] + [changed] + fields[4:])
