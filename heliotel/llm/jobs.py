@@ -4,7 +4,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from heliotel.llm import (contamination, jaccard_join, licences, manifest, mixing, perplexity_rules, personal_data, quality_classifier,
-                          sharding, toxicity, url_rules)
+                          sharding, toxicity, url_rules, vector_codes)
 from heliotel.sources.tables import read_table
 
 N_SHARDS = 16
@@ -86,3 +86,8 @@ def dataset_proofs(spark: SparkSession, root: str) -> DataFrame:
     fields = [F.col(c) for c in ("doc_id", "source", "lang", "n_chars", "text")]
     changed = F.expr("n_chars + if(crc32(cast(doc_id as string)) % 7 = 0, 1, 0)")
     return manifest.prove(docs, "lang", "doc_id", fields, fields[:3] + [changed] + fields[4:])
+
+
+def embedding_codes(spark: SparkSession, root: str) -> DataFrame:
+    """Four-byte code of every embedding, with its error."""
+    return vector_codes.code_report(read_table(spark, root, "embeddings"))
