@@ -4,7 +4,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from heliotel.llm import (contamination, jaccard_join, licences, manifest, mixing, perplexity_rules, personal_data, quality_classifier,
-                          sharding, toxicity, url_rules, vector_codes)
+                          sharding, toxicity, url_rules, vector_codes, web_archive)
 from heliotel.sources.tables import read_table
 
 N_SHARDS = 16
@@ -91,3 +91,8 @@ def dataset_proofs(spark: SparkSession, root: str) -> DataFrame:
 def embedding_codes(spark: SparkSession, root: str) -> DataFrame:
     """Four-byte code of every embedding, with its error."""
     return vector_codes.code_report(read_table(spark, root, "embeddings"))
+
+
+def archived_pages(spark: SparkSession, root: str) -> DataFrame:
+    """Every page as read back from web archives in which shared payloads lie once."""
+    return web_archive.archive_report(read_table(spark, root, "pages"))
