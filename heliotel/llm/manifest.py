@@ -25,6 +25,8 @@ from heliotel.session import run_dir
 
 #: Levels below the root of a block; a full one has 4,096 leaves.
 HEIGHT = 12
+#: Rows, as a power of two, that one task numbers within their tree.
+STRETCH = 13
 _STEP = pa.struct([("before", pa.string()), ("after", pa.string())])
 STEPS = "array<struct<before: string, after: string>>"
 
@@ -124,10 +126,15 @@ def _grow(nodes: DataFrame, path: str) -> list[DataFrame]:
 
 
 def _placed(rows: DataFrame) -> DataFrame:
-    """Add each leaf's place in its tree, in order of id, and the size of the tree."""
-    rows = dense_index(rows, [F.col("tree"), F.col("id"), F.col("node")], -1, "at")
-    trees = rows.groupBy(F.col("tree").alias("of")).agg(F.min("at").alias("first"), F.count("*").alias("size"))
-    return rows.join(trees, F.col("tree") == F.col("of")).select("tree", "size", (F.col("at") - F.col("first")).alias("place"), "node", "id", "found")
+    """Add each leaf's place in its tree, in order of id, and the size of the tree.
+
+    The trees' sizes meet the rows stretch by stretch, which spreads a tree that holds most rows over many tasks.
+    """
+    stretch = F.shiftright("at", STRETCH)
+    rows = dense_index(rows, [F.col("tree"), F.col("id"), F.col("node")], -1, "at").withColumn("stretch", stretch)
+    trees = rows.groupBy("tree").agg(F.min("at").alias("first"), F.count("*").alias("size"), F.sequence(F.min(stretch), F.max(stretch)).alias("all"))
+    return (rows.join(trees.select("tree", "first", "size", F.explode("all").alias("stretch")), ["tree", "stretch"])
+            .select("tree", "size", (F.col("at") - F.col("first")).alias("place"), "node", "id", "found"))
 
 
 def _leaf_steps(blocks: DataFrame) -> DataFrame:
