@@ -2,8 +2,8 @@
 
 ``upload_lines`` holds the raw lines of every uploaded file and
 ``upload_files`` one row per upload. The load jobs append to a history table
-partitioned by ``event_date`` and quarantine what they cannot store; each
-load replaces only its own partitions, so a rerun never appends twice.
+partitioned by ``event_date`` and quarantine what they cannot store; a load
+that is run again replaces its own rows, and two loads at once share no id.
 """
 
 from __future__ import annotations
@@ -14,13 +14,14 @@ from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from heliotel.functions.catalog import HISTORY_SIGNALS, history_schema
+from heliotel.functions.catalog import HISTORY_SIGNALS
 from heliotel.functions.keys import source_key
 from heliotel.operators import conform
 from heliotel.operators import history as hist
 from heliotel.session import run_dir
 from heliotel.sources import csv_lines as cl
 from heliotel.sources import sinks
+from heliotel.sources.loads import LoadLog, store_of
 from heliotel.sources.tables import event_date, read_catalog, read_table
 
 
@@ -81,12 +82,11 @@ def _history_out(df: DataFrame, now) -> DataFrame:
                      event_date(F.col("timestamp")).alias("event_date"))
 
 
-def _largest_id(spark: SparkSession, history: DataFrame, history_path: str, load_id: str) -> int:
-    """The largest id in ``history`` and in the table being written, leaving out the load that is run again."""
-    if not sinks.path_exists(spark, history_path):
-        return hist.max_id(history)
-    stored = sinks.read_load_table(spark, history_path, history_schema()).filter(F.col("load_id") != load_id)
-    return max(hist.max_id(history), hist.max_id(stored))
+def _with_ids(spark: SparkSession, numbered: DataFrame, history: DataFrame, history_path: str, load_id: str) -> DataFrame:
+    """Move ids 1, 2, ... up to a range reserved for this load, above everything in ``history`` and in the table being written."""
+    log = LoadLog(spark, store_of(history_path)[0])
+    first = log.reserve(load_id, numbered.count(), hist.max_id(history))
+    return numbered.withColumn("id", F.col("id") + F.lit(first - 1))
 
 
 def _store(spark: SparkSession, job: str, base: str | None, load_id: str | None) -> tuple[str, str]:
@@ -110,14 +110,16 @@ def load_csv_lines(spark: SparkSession, lines: DataFrame, files: DataFrame, cata
          .persist(StorageLevel.MEMORY_AND_DISK))
     accepted = t.filter("accepted").select("file_id", "line_no", "source_id", "received_at",
                                                       "timestamp", *HISTORY_SIGNALS)
-    top = _largest_id(spark, history, history_path, load_id)
-    ided = hist.dense_index(accepted, [F.col("received_at"), F.col("file_id"), F.col("line_no")], top, "id")
-    sinks.write_load(_history_out(ided, F.current_timestamp()), history_path, load_id)
+    ided = hist.dense_index(accepted, [F.col("received_at"), F.col("file_id"), F.col("line_no")], 0, "id")
+    ided = _with_ids(spark, ided, history, history_path, load_id)
+    load = sinks.Load(spark, load_id)
+    load.write(_history_out(ided, F.current_timestamp()), history_path, ["event_date"])
     rejected = t.filter(~F.col("accepted")).select("file_id", "line_no", "source_id", "line",
                                                      F.col("errors").alias("reasons"))
-    sinks.write_quarantine(rejected, quarantine_path, load_id, "csv_line")
+    load.quarantine(rejected, quarantine_path, "csv_line")
     if report_path is not None:
-        sinks.write_load(_file_report(t, files), report_path, load_id, ())
+        load.write(_file_report(t, files), report_path)
+    load.commit()
     t.unpersist()
     return ided.select("id", "file_id", "line_no", "source_id", "timestamp", *HISTORY_SIGNALS,
                        event_date(F.col("timestamp")).alias("event_date"))
@@ -159,9 +161,11 @@ def load_frames(spark: SparkSession, frames: DataFrame, catalog, history: DataFr
     rows = (conform.accepted_frames(frames, catalog, HISTORY_SIGNALS)
             .select("seq", "received_at", "source_id", "timestamp", *HISTORY_SIGNALS))
     rejected = conform.split_rejects(frames, catalog)[1]
-    ided = hist.assign_ids(rows, _largest_id(spark, history, history_path, load_id))
-    sinks.write_load(_history_out(ided, F.current_timestamp()), history_path, load_id)
-    sinks.write_quarantine(rejected, quarantine_path, load_id, "frame")
+    ided = _with_ids(spark, hist.assign_ids(rows, 0), history, history_path, load_id)
+    load = sinks.Load(spark, load_id)
+    load.write(_history_out(ided, F.current_timestamp()), history_path, ["event_date"])
+    load.quarantine(rejected, quarantine_path, "frame")
+    load.commit()
     return ided.select("id", "seq", "source_id", "timestamp", *HISTORY_SIGNALS,
                        event_date(F.col("timestamp")).alias("event_date"))
 

@@ -1,18 +1,24 @@
-"""Sinks: table creation, idempotent loads, quarantine, CSV and JSON exports.
+"""Sinks: table creation, repeatable loads, quarantine, CSV and JSON exports.
 
-Loads are written with dynamic partition overwrite into
-``<table>/event_date=<d>/load_id=<id>``: a load that is run again with the
-same id replaces exactly its own partitions, so a rerun after a failure
-never appends a row twice and other loads are never touched.
+A load writes to several tables and shows all of its rows at once (see
+:mod:`heliotel.sources.loads`). A load that is run again with the same id
+replaces exactly its own rows and never touches those of other loads.
 """
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from heliotel.functions.catalog import Catalog, history_schema, state_schema
+from heliotel.sources import loads
+
+REPORT_SCHEMA = T.StructType([
+    T.StructField("file_id", T.LongType()), T.StructField("source_id", T.StringType()), T.StructField("loaded", T.LongType()),
+    T.StructField("accepted", T.LongType()), T.StructField("failed", T.LongType())])
 
 QUARANTINE_SCHEMA = T.StructType([
     T.StructField("kind", T.StringType(), False),
@@ -60,40 +66,47 @@ def ensure_tables(spark: SparkSession, base: str, catalog: Catalog) -> dict[str,
     }
 
 
-def write_load(df: DataFrame, path: str, load_id: str, partition_by=("event_date",)) -> None:
-    """Write one load's rows; re-running the same ``load_id`` replaces its partitions."""
-    (df.withColumn("load_id", F.lit(load_id))
-     .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-     .partitionBy(*partition_by, "load_id").parquet(path))
+class Load:
+    """One run of a load: writes rows to tables, then shows them all with :meth:`commit`."""
+
+    def __init__(self, spark: SparkSession, load_id: str):
+        self.spark, self.load_id, self.attempt, self.tables = spark, load_id, uuid.uuid4().hex, []
+
+    def write(self, df: DataFrame, table: str, partition_by=()) -> None:
+        loads.write_attempt(df, table, self.load_id, self.attempt, partition_by)
+        self.tables.append(table)
 
+    def quarantine(self, rejected: DataFrame, table: str, kind: str) -> None:
+        """Write rejected rows (frames or CSV lines) with their reasons."""
+        cols = [F.lit(kind).alias("kind")]
+        for f in QUARANTINE_SCHEMA.fields:
+            if f.name not in ("kind", "load_id"):
+                c = F.col(f.name) if f.name in rejected.columns else F.lit(None)
+                cols.append(c.cast(f.dataType).alias(f.name))
+        self.write(rejected.select(*cols), table)
 
-def write_quarantine(rejected: DataFrame, path: str, load_id: str, kind: str) -> None:
-    """Append rejected rows (frames or CSV lines) with their reasons for one load."""
-    cols = []
-    for f in QUARANTINE_SCHEMA.fields:
-        if f.name == "kind":
-            cols.append(F.lit(kind).alias("kind"))
-        elif f.name == "load_id":
-            continue
-        elif f.name in rejected.columns:
-            cols.append(F.col(f.name).cast(f.dataType).alias(f.name))
-        else:
-            cols.append(F.lit(None).cast(f.dataType).alias(f.name))
-    write_load(rejected.select(*cols), path, load_id, partition_by=())
+    def commit(self) -> None:
+        """Show the rows written so far; one log entry for each store that holds some of the tables."""
+        stores: dict = {}
+        for table in self.tables:
+            store, name = loads.store_of(table)
+            stores.setdefault(store, []).append(name)
+        for store, names in stores.items():
+            loads.LoadLog(self.spark, store).commit(self.load_id, self.attempt, names)
 
 
 def quarantined(rejected: DataFrame, path: str, load_id: str, kind: str) -> DataFrame:
     """Write rejected rows to the quarantine table and return them as it holds them."""
-    write_quarantine(rejected, path, load_id, kind)
+    load = Load(rejected.sparkSession, load_id)
+    load.quarantine(rejected, path, kind)
+    load.commit()
     stored = read_load_table(rejected.sparkSession, path, QUARANTINE_SCHEMA)
     return stored.filter((F.col("load_id") == load_id) & (F.col("kind") == kind)).select(*rejected.columns)
 
 
 def read_load_table(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
-    """Read a table written by :func:`write_load` with its declared schema plus ``load_id``."""
-    full = T.StructType(list(schema.fields) + ([T.StructField("load_id", T.StringType())]
-                                               if "load_id" not in schema.fieldNames() else []))
-    return spark.read.schema(full).parquet(path)
+    """The rows of a table that loads write to, with its declared schema plus ``load_id``."""
+    return loads.read_committed(spark, path, schema)
 
 
 def write_csv_lines(lines: DataFrame, header: str, path: str) -> None:
