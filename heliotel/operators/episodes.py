@@ -19,6 +19,9 @@ from heliotel.sources.tables import event_date
 FRAME_ORDER = ["timestamp", "seq"]
 HISTORY_ORDER = ["timestamp", "id"]
 
+# Metres per second in one mile per hour.
+MPS_PER_MPH = 0.44704
+
 
 def phase_segments(phases: DataFrame, key: str = "source_id", dedupe: bool = False) -> DataFrame:
     """Maximal runs of one phase per key in (timestamp, seq) order."""
@@ -126,6 +129,18 @@ def distance_by_day(history: DataFrame, max_gap_ms: int = 10_000, key: str = "so
     return p.groupBy(key, "event_date").agg(F.sum(d).alias("distance_m"), F.count("*").alias("pairs"))
 
 
+def consumption_by_speed(history: DataFrame, step_mph: int = 5, max_gap_ms: int = 10_000, key: str = "source_id") -> DataFrame:
+    """Per key and step of speed: distance, signed pack energy and Wh per km of consecutive rows close in time."""
+    pts = history.filter(F.col("speed").isNotNull() & F.col("pack_power").isNotNull()).select(key, *HISTORY_ORDER, "speed", "pack_power")
+    p = _step_pairs(pts, key, HISTORY_ORDER, ["speed", "pack_power"], max_gap_ms)
+    mph = (F.col("speed") + F.col("prev_speed")) / F.lit(2.0)
+    wh = (F.col("pack_power") + F.col("prev_pack_power")) / F.lit(2.0) * F.col("dt_s") / F.lit(3600.0)
+    s = (p.groupBy(key, (F.floor(mph / F.lit(step_mph)) * F.lit(step_mph)).cast("int").alias("speed_from"))
+         .agg(F.count("*").alias("pairs"), (F.sum(mph * F.lit(MPS_PER_MPH) * F.col("dt_s")) / F.lit(1000.0)).alias("km"),
+              F.sum(wh).alias("energy_wh")))
+    return s.withColumn("wh_per_km", F.when(F.col("km") != 0, F.col("energy_wh") / F.col("km")))
+
+
 def drive_sessions(history: DataFrame, gap_ms: int = 300_000, key: str = "source_id") -> DataFrame:
     """Drives per key: runs of rows separated by more than ``gap_ms`` without data."""
     df = with_bucket(history.select(key, *HISTORY_ORDER, "soc", "speed"), "timestamp")

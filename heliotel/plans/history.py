@@ -59,6 +59,11 @@ def energy_by_day(spark: SparkSession, root: str) -> DataFrame:
     return episodes.trapezoid_by_day(_history(spark, root), "pack_power", episodes.HISTORY_ORDER, "energy_wh")
 
 
+def consumption_by_speed(spark: SparkSession, root: str) -> DataFrame:
+    """Per car and 5 mph step: distance, pack energy and Wh per km, to find the pace that saves energy."""
+    return episodes.consumption_by_speed(_history(spark, root))
+
+
 def distance_by_day(spark: SparkSession, root: str) -> DataFrame:
     """Great-circle metres per car and UTC day between consecutive history GPS points."""
     return episodes.distance_by_day(_history(spark, root))
