@@ -14,8 +14,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from heliotel.functions.catalog import HISTORY_SIGNALS, Catalog
-from heliotel.operators import conform, episodes, rollups, signals
-from heliotel.session import run_dir
+from heliotel.operators import conform, context, episodes, rollups, signals
+from heliotel.session import run_dir, shared_dir
 from heliotel.sources import sinks
 from heliotel.sources.tables import read_catalog, read_table
 
@@ -193,6 +193,20 @@ def fault_episodes(spark: SparkSession, root: str) -> DataFrame:
     return episodes.flag_episodes(acc, cat.faults, active=True, dedupe=True)
 
 
+#: How a car was driving: what a fault report says about the moment the fault turned on.
+DRIVING = ["speed", "soc", "pack_current", "pack_temp", "motor_temp"]
+
+
+def fault_reports(spark: SparkSession, root: str) -> DataFrame:
+    """Per fault episode: the car's readings at its start, the other faults on then, and the signals out of range in the ten minutes before."""
+    shared_dir(spark)
+    frames, cat = _inputs(spark, root)
+    found = fault_episodes(spark, root).select("source_id", "signal", "start_ts", "end_ts").checkpoint()
+    ranged = conform.accepted_frames(frames, cat, [s.name for s in cat.signals if s.has_range], distinct=False)
+    return context.fault_reports(found, conform.accepted_frames(frames, cat, DRIVING, distinct=False),
+                                 signals.range_check(ranged, cat), cat, DRIVING)
+
+
 def link_loss_episodes(spark: SparkSession, root: str) -> DataFrame:
     """Maximal runs per car and link flag in which the link stayed lost."""
     frames, cat = _inputs(spark, root)

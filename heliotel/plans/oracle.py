@@ -11,7 +11,8 @@ from __future__ import annotations
 
 from importlib import resources
 
-_PARTS = ("accepted_frames", "signal_classes", "rejected_frames", "csv_lines_checked", "csv_cells")
+_PARTS = ("accepted_frames", "signal_classes", "rejected_frames", "csv_lines_checked", "csv_cells", "fault_episodes", "range_check")
+_INNER = _PARTS[:5]
 
 
 def _read(name: str) -> str | None:
@@ -22,7 +23,7 @@ def _read(name: str) -> str | None:
 def reference_sql(name: str) -> str | None:
     """The SQL for job ``name``, or None when the job has none."""
     text = _read(name)
-    if text is None or name in _PARTS:
+    if text is None or name in _INNER:
         return None
     for _ in range(3):
         for part in _PARTS:
