@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from heliotel.functions.catalog import Catalog
-from heliotel.operators.conform import q
+from heliotel.operators.conform import q, sql_str
 from heliotel.operators.signals import as_double
 from heliotel.sources.tables import event_date
 
@@ -122,3 +122,33 @@ def approx_quantiles(typed: DataFrame, value: str = "speed", accuracy: int = 10_
         F.percentile_approx(value, [0.5, 0.9, 0.99], accuracy).alias("p"))
     return g.select("source_id", "n", F.col("p")[0].alias("p50"), F.col("p")[1].alias("p90"),
                     F.col("p")[2].alias("p99"))
+
+
+#: Size of a quantile sketch: ranks are off by less than 0.001 of the readings with 99 % certainty.
+SKETCH_K = 4096
+
+
+def range_review(typed: DataFrame, catalog: Catalog, lookup: DataFrame, tail: float = 0.005, key: str = "source_id") -> DataFrame:
+    """Per signal with a nominal range: how often and in how many cars readings leave it, and the range that
+    holds all but ``tail`` of the readings at either end.
+
+    One quantile sketch per signal and task meets in the shuffle, and one row of counts per key, but no readings.
+    """
+    ranged = [s for s in catalog.signals if s.has_range]
+    held = [s for s in ranged if s.name in typed.columns]
+    value = {s.name: f"CAST({q(s.name)} AS DOUBLE)" for s in held}
+    outside = {s.name: f"({value[s.name]} < {float(s.nominal_min)!r}D OR {value[s.name]} > {float(s.nominal_max)!r}D)" for s in held}
+    cars = typed.groupBy(key).agg(*[F.expr(e) for k, s in enumerate(held) for e in (
+        f"count({q(s.name)}) AS n{k}", f"count_if({outside[s.name]}) AS o{k}")])
+    counts = cars.agg(*[F.expr(e) for k in range(len(held)) for e in (f"sum(n{k}) AS n{k}", f"sum(o{k}) AS o{k}", f"count_if(o{k} > 0) AS c{k}")])
+    rows = ", ".join(f"named_struct('signal', {sql_str(s.name)}, 'readings', n{k}, 'outside', o{k}, 'sources', c{k})" for k, s in enumerate(held))
+    sketches = typed.agg(*[F.expr(f"kll_sketch_agg_double({value[s.name]}, {SKETCH_K}) AS s{k}") for k, s in enumerate(held)])
+    sketched = ", ".join(f"named_struct('signal', {sql_str(s.name)}, 'sketch', s{k})" for k, s in enumerate(held))
+    of = (lookup.filter("has_range").select("signal", "nominal_min", "nominal_max")
+          .join(counts.selectExpr(f"inline(array({rows}))"), "signal", "left").join(sketches.selectExpr(f"inline(array({sketched}))"), "signal", "left"))
+    usual = [F.expr(f"CASE WHEN readings > 0 THEN kll_sketch_get_quantile_double(sketch, {p!r}D) END").alias(name)
+             for p, name in ((tail, "usual_min"), (1 - tail, "usual_max"))]
+    n = {c: F.coalesce(F.col(c), F.lit(0)).cast("long") for c in ("readings", "outside", "sources")}
+    share = F.when(F.col("readings") > 0, F.col("outside") / F.col("readings"))
+    return of.select("signal", "nominal_min", "nominal_max", n["readings"].alias("readings"), n["outside"].alias("outside"),
+                     share.alias("outside_share"), n["sources"].alias("sources"), *usual)

@@ -117,16 +117,8 @@ def status_readout(state: DataFrame) -> DataFrame:
                                            F.col("soc_text"), F.lit("%")))
 
 
-def csv_lines(state: DataFrame, catalog: Catalog, decimals: int = 2,
-              column_decimals: dict[str, int] | None = None) -> tuple[str, DataFrame]:
-    """(header, DataFrame of id and line): id, timestamp and the signals in catalog order.
-
-    Null cells are empty, flags print 1 or 0, whole numbers print bare and
-    other numbers with ``decimals`` decimals rounded half up, or as many as
-    ``column_decimals`` gives their column (a position needs six).
-    """
-    names = ["id", "timestamp"] + [s.name for s in catalog.signals]
-    types = dict(state.dtypes)
+def csv_cells_sql(types: dict, names: list[str], decimals: int, column_decimals: dict[str, int]) -> list[str]:
+    """SQL for the CSV text of each column; one that ``types`` lacks is empty."""
     cells = []
     for n in names:
         c, t = q(n), types.get(n)
@@ -135,9 +127,22 @@ def csv_lines(state: DataFrame, catalog: Catalog, decimals: int = 2,
         elif t == "boolean":
             cells.append(f"CASE WHEN {c} IS NULL THEN '' WHEN {c} THEN '1' ELSE '0' END")
         elif t in ("double", "float"):
-            cells.append(csv_number_sql(f"CAST({c} AS DOUBLE)", (column_decimals or {}).get(n, decimals)))
+            cells.append(csv_number_sql(f"CAST({c} AS DOUBLE)", column_decimals.get(n, decimals)))
         else:
             cells.append(f"coalesce(CAST({c} AS STRING), '')")
+    return cells
+
+
+def csv_lines(state: DataFrame, catalog: Catalog, decimals: int = 2,
+              column_decimals: dict[str, int] | None = None) -> tuple[str, DataFrame]:
+    """(header, DataFrame of id and line): id, timestamp and the signals in catalog order.
+
+    Null cells are empty, flags print 1 or 0, whole numbers print bare and
+    other numbers with ``decimals`` decimals rounded half up, or as many as
+    ``column_decimals`` gives their column (a position needs six).
+    """
+    names = ["id", "timestamp"] + [s.name for s in catalog.signals]
+    cells = csv_cells_sql(dict(state.dtypes), names, decimals, column_decimals or {})
     return ",".join(names), state.selectExpr("id", f"concat_ws(',', {', '.join(cells)}) AS line")
 
 

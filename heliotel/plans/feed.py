@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from heliotel.functions.catalog import HISTORY_SIGNALS, Catalog
-from heliotel.operators import conform, context, episodes, rollups, signals
+from heliotel.operators import conform, context, drive_logs, episodes, rollups, signals
 from heliotel.session import run_dir, shared_dir
 from heliotel.sources import sinks
 from heliotel.sources.tables import read_catalog, read_table
@@ -157,6 +157,21 @@ def signal_daily_stats(spark: SparkSession, root: str) -> DataFrame:
     return rollups.signal_daily_stats(conform.accepted_frames(frames, cat), cat)
 
 
+def nominal_range_review(spark: SparkSession, root: str) -> DataFrame:
+    """Per signal with a nominal range: how often readings leave it, in how many cars, and the range that holds 99 % of them."""
+    frames, cat = _inputs(spark, root)
+    return rollups.range_review(conform.accepted_frames(frames, cat, [s.name for s in cat.signals if s.has_range]), cat, cat.lookup_df(spark))
+
+
+def drive_log_export(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
+    """Every drive of the feed as a CSV drive log, written to ``out`` (a new run folder by default), one file per drive."""
+    shared_dir(spark)
+    frames, cat = _inputs(spark, root)
+    lines = drive_logs.drive_log_lines(conform.accepted_frames(frames, cat, distinct=False), cat).checkpoint()
+    drive_logs.write_drive_logs(lines, out or f"{run_dir(spark, 'drive_log_export')}/logs")
+    return lines
+
+
 def signal_coverage(spark: SparkSession, root: str) -> DataFrame:
     """Per car and catalog signal: accepted frames, frames supplying the signal, and the ratio."""
     frames, cat = _inputs(spark, root)
