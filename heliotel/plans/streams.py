@@ -11,8 +11,9 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
-from heliotel.functions.catalog import HISTORY_SIGNALS
+from heliotel.functions.catalog import HISTORY_SIGNALS, history_schema
 from heliotel.operators import history as hist
 from heliotel.plans.feed import range_check
 from heliotel.session import run_dir
@@ -44,6 +45,12 @@ def _run(stream: DataFrame, handle, checkpoint: str) -> None:
     q.awaitTermination()
 
 
+def _appended(spark: SparkSession, path: str, extra: str = "") -> DataFrame:
+    """History rows that a stream wrote; the schema is given, as a feed without rows leaves no file to read it from."""
+    fields = history_schema().fields + (T.StructType.fromDDL(extra).fields if extra else [])
+    return spark.read.schema(T.StructType(fields)).parquet(path)
+
+
 def history_stream_append(spark: SparkSession, root: str, base: str | None = None, max_files: int | None = None) -> DataFrame:
     """Append accepted feed frames to history continuously, once per seq."""
     base = base or run_dir(spark, "history_stream_append")
@@ -52,8 +59,8 @@ def history_stream_append(spark: SparkSession, root: str, base: str | None = Non
     hist_path = f"{base}/telemetry_history"
     _run(_stream(spark, root, "telemetry_frames", max_files),
          sf.append_history_batch(spark, cat, batches, hist_path, f"{base}/quarantine"), f"{base}/_checkpoint")
-    rows = spark.read.parquet(hist_path)
-    ledger = spark.read.parquet(batches.ledger).filter(F.col("id").isNotNull()).select("seq", "id")
+    rows = _appended(spark, hist_path)
+    ledger = spark.read.schema(sf.LEDGER_SCHEMA).parquet(batches.ledger).filter(F.col("id").isNotNull()).select("seq", "id")
     return rows.join(ledger, "id").select("id", "seq", "source_id", "timestamp", *HISTORY_SIGNALS, "event_date")
 
 
@@ -84,10 +91,11 @@ def stream_csv_ingest(spark: SparkSession, root: str, base: str | None = None, m
     cat = read_catalog(spark, root)
     files = read_table(spark, root, "upload_files")
     top = hist.max_id(read_table(spark, root, "telemetry_history"))
-    hist_path = f"{base}/telemetry_history"
+    hist_path, quarantine_path = f"{base}/telemetry_history", f"{base}/quarantine"
     _run(_stream(spark, root, "upload_lines", max_files),
-         sf.csv_line_batch(spark, cat, files, base, top, hist_path, f"{base}/quarantine"), f"{base}/_checkpoint")
-    return (spark.read.parquet(hist_path)
+         sf.csv_line_batch(spark, cat, files, base, top, hist_path, quarantine_path), f"{base}/_checkpoint")
+    sf.quarantine_waiting(spark, files, base, quarantine_path)
+    return (_appended(spark, hist_path, "file_id bigint, line_no int")
             .select("id", "file_id", "line_no", "source_id", "timestamp", *HISTORY_SIGNALS, "event_date"))
 
 

@@ -23,6 +23,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from heliotel.functions.catalog import HISTORY_SIGNALS, Catalog
+from heliotel.functions.keys import source_key
 from heliotel.operators import conform, episodes, signals
 from heliotel.operators import history as hist
 from heliotel.sources import csv_lines as cl
@@ -202,51 +203,75 @@ def latest_snapshot(spark: SparkSession, root: str, batch_id: int, schema) -> Da
     return spark.read.schema(schema).parquet(folder) if folder else None
 
 
+# Ids kept free for one file: a line number has 31 bits.
+FILE_IDS = 1 << 31
+HEADER_SCHEMA = f"{LINE_SCHEMA}, first_id bigint, {BATCH} bigint"
+
+# The partition of the quarantine table for lines whose file has no header so far.
+WAITING = -1
+
+
 def csv_line_batch(spark: SparkSession, catalog: Catalog, files: DataFrame, base: str, top_id: int,
                    history_path: str, quarantine_path: str):
     """foreachBatch function for the upload-line stream.
 
     A data line is typed (with the batch upload's rules) as soon as its
     file's header line has arrived; until then it waits in the pending
-    snapshot. Header lines are kept in a header table. Accepted lines are
-    appended to history with ids above those of earlier batches, increasing
-    with line number within a file.
+    snapshot. With its header, a file gets a range of ids above all earlier
+    ones, and a line's id is its number in that range: ids follow the line
+    numbers of a file in whatever order its lines arrive.
     """
-    batches = FeedBatches(spark, base, top_id)
     pending_path, headers_path = f"{base}/_pending_lines", f"{base}/_headers"
 
+    def add_headers(new: DataFrame, batch_id: int) -> DataFrame:
+        """Write the headers that are new, then read all of them: no later step writes there."""
+        heads = new.filter(F.col("line_no") == 0).dropDuplicates(["file_id"])
+        known, top = read_before(spark, headers_path, batch_id, HEADER_SCHEMA), top_id
+        if known is not None:
+            heads = heads.join(known.select("file_id"), "file_id", "left_anti")
+            last = known.agg(F.max("first_id")).first()[0]
+            top = max(top_id, last + FILE_IDS) if last is not None else top_id
+        placed = hist.dense_index(heads, [F.col("file_id")], -1, "place")
+        write_batch(placed.select("file_id", "line_no", "line", (F.lit(top) + F.col("place") * F.lit(FILE_IDS)).alias("first_id")),
+                    headers_path, batch_id)
+        return read_before(spark, headers_path, batch_id + 1, HEADER_SCHEMA).drop(BATCH)
+
     def handle(batch: DataFrame, batch_id: int) -> None:
         new = batch.select("file_id", "line_no", "line")
+        heads = add_headers(new, batch_id)
         pool = new.filter(F.col("line_no") > 0)
         pending = latest_snapshot(spark, pending_path, batch_id, LINE_SCHEMA)
         if pending is not None:
             pool = pool.unionByName(pending)
-        heads = new.filter(F.col("line_no") == 0)
-        old_heads = read_before(spark, headers_path, batch_id, f"{LINE_SCHEMA}, {BATCH} bigint")
-        all_heads = heads if old_heads is None else heads.unionByName(old_heads.drop(BATCH))
-        with_head = all_heads.select("file_id").distinct()
-        ready = pool.join(with_head, "file_id")
-        typed = cl.typed_lines(ready.unionByName(all_heads.join(ready.select("file_id").distinct(), "file_id")),
-                               files, catalog).persist(StorageLevel.MEMORY_AND_DISK)
-        start = batches.next_id(batch_id)
-        acc = typed.filter("accepted")
-        ided = hist.dense_index(acc, [F.col("file_id"), F.col("line_no")], start, "id")
-        out = ided.select("id", "file_id", "line_no", "timestamp", F.current_timestamp().alias("created_at"),
-                          "source_id", *HISTORY_SIGNALS, event_date(F.col("timestamp")).alias("event_date"))
+        ready = pool.join(heads.select("file_id"), "file_id", "left_semi")
+        needed = heads.join(ready.select("file_id"), "file_id", "left_semi").select("file_id", "line_no", "line")
+        typed = cl.typed_lines(ready.unionByName(needed), files, catalog).persist(StorageLevel.MEMORY_AND_DISK)
+        ided = typed.filter("accepted").join(heads.select("file_id", "first_id"), "file_id")
+        out = ided.select((F.col("first_id") + F.col("line_no")).alias("id"), "file_id", "line_no", "timestamp",
+                          F.current_timestamp().alias("created_at"), "source_id", *HISTORY_SIGNALS,
+                          event_date(F.col("timestamp")).alias("event_date"))
         write_batch(out, history_path, batch_id, ["event_date"])
         write_batch(typed.filter(~F.col("accepted")).select("file_id", "line_no", "source_id", "line",
                                                               F.col("errors").alias("reasons")),
                     quarantine_path, batch_id)
-        write_batch(heads, headers_path, batch_id)
-        write_snapshot(pool.join(with_head, "file_id", "left_anti"), pending_path, batch_id)
-        last = ided.agg(F.max("id")).first()[0]
-        write_batch(spark.createDataFrame([(int(last) if last is not None else start,)], "last_id bigint"),
-                    batches.ids, batch_id)
+        write_snapshot(pool.join(heads.select("file_id"), "file_id", "left_anti"), pending_path, batch_id)
         typed.unpersist()
 
     return handle
 
 
+def quarantine_waiting(spark: SparkSession, files: DataFrame, base: str, quarantine_path: str) -> None:
+    """Put the lines that still wait for their file's header into quarantine, in place of those of the last stop.
+
+    They keep waiting: a line whose header comes later is loaded then, and leaves this partition at the next stop.
+    """
+    waiting = latest_snapshot(spark, f"{base}/_pending_lines", 1 << 62, LINE_SCHEMA)
+    if waiting is not None:
+        (waiting.join(files.select("file_id", source_key("source_id").alias("source_id")), "file_id", "left")
+         .select("file_id", "line_no", "source_id", "line", F.array(F.lit("header:missing")).alias("reasons"))
+         .write.mode("overwrite").parquet(f"{quarantine_path}/{BATCH}={WAITING}"))
+
+
 MINUTE_MS = 60_000
 MINUTE_FRAME_SCHEMA = ("seq bigint, source_id string, timestamp bigint, minute_start bigint, speed double, soc double, "
                        "pack_power double")

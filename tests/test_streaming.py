@@ -117,3 +117,50 @@ def test_fault_onsets_do_not_depend_on_file_order(spark, sf001, tmp_path):
     want = streams.stream_fault_onsets(spark, root, str(tmp_path / "all"))
     assert want.count() > 0
     assert sorted(got.collect()) == sorted(want.collect())
+
+
+def _csv_root(spark, sf001, root, parts):
+    """Made-up upload lines, one file of the stream for each part, beside the shared tables."""
+    for name in ("signal_catalog", "telemetry_history"):
+        read_table(spark, sf001, name).write.parquet(f"{root}/{name}.parquet")
+    files = [(k, f"car-{k}", f"log{k}.csv") for k in (1, 2, 3)]
+    (spark.createDataFrame(files, "file_id long, source_id string, file_name string")
+     .withColumn("received_at", F.lit("2026-03-01 00:00:00").cast("timestamp")).write.parquet(f"{root}/upload_files.parquet"))
+    for part in parts:
+        _land(spark, root, part)
+
+
+def _land(spark, root, part):
+    spark.createDataFrame(part, sf.LINE_SCHEMA).coalesce(1).write.mode("append").parquet(f"{root}/upload_lines.parquet")
+    time.sleep(1.1)
+
+
+def test_csv_lines_may_arrive_before_their_header_and_in_any_order(spark, sf001, tmp_path):
+    root, base = str(tmp_path / "root"), str(tmp_path / "store")
+    _csv_root(spark, sf001, root, [
+        [(1, 3, "3000,3"), (3, 1, "1000,1"), (3, 2, "2000,2")], [(1, 2, "2000,junk"), (2, 0, "timestamp,speed"), (2, 2, "2,2")],
+        [(1, 0, "speed,timestamp"), (1, 1, "7,1000")], [(2, 1, "1,1"), (1, 4, "4,4000")]])
+    got = streams.stream_csv_ingest(spark, root, base, max_files=1)
+    want = uploads.csv_batch_upload(spark, root, str(tmp_path / "batch"), load_id="B")
+    cols = ["file_id", "line_no", "source_id", "timestamp", *HISTORY_SIGNALS, "event_date"]
+    assert sorted(got.select(*cols).collect(), key=str) == sorted((r for r in want.select(*cols).collect() if r["file_id"] != 3), key=str)
+    ids = {(r["file_id"], r["line_no"]): r["id"] for r in got.collect()}
+    assert [k for k, _ in sorted(ids.items(), key=lambda i: i[1]) if k[0] == 1] == sorted(k for k in ids if k[0] == 1)
+    top = read_table(spark, root, "telemetry_history").agg(F.max("id")).first()[0]
+    assert len(set(ids.values())) == len(ids) and min(ids.values()) > top
+
+    held = lambda: {(r["file_id"], r["line_no"]): r["reasons"] for r in spark.read.parquet(f"{base}/quarantine").collect()}
+    missing = ["header:missing"]
+    assert {k: v for k, v in held().items() if v == missing} == {(3, 1): missing, (3, 2): missing} and len(held()) > 2
+    _land(spark, root, [(3, 0, "timestamp,speed")])
+    again = streams.stream_csv_ingest(spark, root, base, max_files=1)
+    assert again.filter("file_id = 3").count() == 2 and again.count() == len(ids) + 2 and missing not in held().values()
+
+
+def test_streams_over_a_feed_without_rows(spark, sf001, tmp_path):
+    root = str(tmp_path / "root")
+    for name in ("signal_catalog", "telemetry_history", "telemetry_frames", "upload_files", "upload_lines"):
+        rows = read_table(spark, sf001, name)
+        (rows if name in ("signal_catalog", "telemetry_history") else rows.limit(0)).write.parquet(f"{root}/{name}.parquet")
+    assert streams.history_stream_append(spark, root, str(tmp_path / "a")).count() == 0
+    assert streams.stream_csv_ingest(spark, root, str(tmp_path / "b")).count() == 0
