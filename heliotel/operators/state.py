@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from heliotel.functions.catalog import Catalog
 from heliotel.functions.numbers import csv_number_sql, fixed
 from heliotel.operators.conform import q
-from heliotel.operators.sequences import colocate, last_known, with_bucket, with_previous
+from heliotel.operators.sequences import colocate, last_known, with_bucket
 from heliotel.operators.signals import flag_lists
 
 # Initial current state written when a store is set up.
@@ -39,22 +39,24 @@ def latest_upsert(state: DataFrame, updates: DataFrame, catalog: Catalog, order:
 
 
 def change_rows(state: DataFrame, updates: DataFrame, catalog: Catalog, key: str = "source_id",
-                now: Column | None = None) -> DataFrame:
+                now: Column | None = None, with_arrival: bool = False) -> DataFrame:
     """One row per write: the key's merged row after each of ``updates``, in arrival order.
 
     ``seq`` names the update and ``change`` is 'insert' for a new key's first
     write, else 'update'. Identical rows (repeated deliveries) count once.
+    ``with_arrival`` adds the update's ``received_at``.
     """
     order = ["received_at", "seq"]
     values = [c for c in _value_columns(catalog) if c in updates.columns]
-    rows = with_bucket(updates.select(key, *order, *values), F.unix_millis("received_at"))
-    rows = with_previous(colocate(rows, [key], dedupe=True), [key], order, [])
-    new = (last_known(rows, [key], order, values).select(F.col(key).alias("id"), "seq", "has_prev", *values)
-           .withColumn("_new", F.lit(True)))
-    j = new.alias("n").join(state.withColumn("_old", F.lit(True)).alias("o"), "id", "left")
-    return (j.withColumn("_now", F.current_timestamp() if now is None else now)
+    rows = colocate(with_bucket(updates.select(key, *order, *values), F.unix_millis("received_at")), [key], dedupe=True)
+    new = last_known(rows, [key], order, values).select(F.col(key).alias("id"), *order, *values).withColumn("_new", F.lit(True))
+    # One narrow row per key tells a new key's first write from the others.
+    first = updates.groupBy(F.col(key).alias("id")).agg(F.expr(f"min_by(seq, {_order_key(order, updates)}) AS _first"))
+    known = first.join(state.withColumn("_old", F.lit(True)), "id", "left")
+    return (new.alias("n").join(known.alias("o"), "id").withColumn("_now", F.current_timestamp() if now is None else now)
             .selectExpr(*_merged_row(catalog, state.columns, new.columns), "seq",
-                        "CASE WHEN _old IS NULL AND NOT has_prev THEN 'insert' ELSE 'update' END AS change"))
+                        "CASE WHEN _old IS NULL AND seq = _first THEN 'insert' ELSE 'update' END AS change",
+                        *(["received_at"] if with_arrival else [])))
 
 
 def _value_columns(catalog: Catalog) -> list[str]:
@@ -157,4 +159,4 @@ def json_docs(state: DataFrame, catalog: Catalog) -> DataFrame:
         if types[s.name] in ("double", "float"):
             c = F.when(~F.isnan(c) & (F.abs(c) != F.lit(float("inf"))), c)
         fields.append(c.alias(s.name))
-    return state.select("id", F.to_json(F.struct(*fields), {"ignoreNullFields": "true"}).alias("json"))
+    return state.select("id", F.to_json(F.struct(*fields), {"ignoreNullFields": "true", "timeZone": "UTC"}).alias("json"))

@@ -126,5 +126,4 @@ def stream_latest(spark: SparkSession, root: str, base: str | None = None, max_f
     _run(_stream(spark, root, "telemetry_frames", max_files),
          sf.state_upsert_batch(spark, cat, sf.FeedBatches(spark, base), initial, state_root, f"{base}/changes"),
          f"{base}/_checkpoint")
-    newest = sf.latest_snapshot_dir(spark, state_root)
-    return spark.read.schema(initial.schema).parquet(newest) if newest else initial
+    return sf.current_state(spark, state_root, initial)

@@ -19,13 +19,14 @@ source offsets.
 from __future__ import annotations
 
 from pyspark import StorageLevel
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from heliotel.functions.catalog import HISTORY_SIGNALS, Catalog
 from heliotel.functions.keys import source_key
 from heliotel.operators import conform, episodes, signals
 from heliotel.operators import history as hist
+from heliotel.operators.timeline import order_number
 from heliotel.sources import csv_lines as cl
 from heliotel.sources.sinks import path_exists, remove_written
 from heliotel.sources.tables import event_date
@@ -331,32 +332,80 @@ def latest_snapshot_dir(spark: SparkSession, root: str, before: int | None = Non
     return f"{root}/batch_id={max(ids)}" if ids else None
 
 
+# Parts of the state table, by hash of the key.
+STATE_BUCKETS = 32
+
+
+def state_bucket(key: str = "id") -> Column:
+    return F.pmod(F.xxhash64(key), F.lit(STATE_BUCKETS)).cast("int")
+
+
+def state_folders(spark: SparkSession, state_root: str, before: int | None = None) -> dict[int, str]:
+    """The newest complete folder of each bucket, written by a batch before ``before``."""
+    jvm = spark.sparkContext._jvm
+    glob = lambda pattern: (lambda p: p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).globStatus(p) or [])(
+        jvm.org.apache.hadoop.fs.Path(f"{state_root}/{BATCH}=*/{pattern}"))
+    number = lambda path: int(path.getName().split("=", 1)[1])
+    complete = {number(s.getPath().getParent()) for s in glob("_SUCCESS")}
+    found: dict = {}
+    for s in glob("bucket=*"):
+        batch, bucket = number(s.getPath().getParent()), number(s.getPath())
+        if batch in complete and (before is None or batch < before):
+            found[bucket] = max(found.get(bucket, -1), batch)
+    return {bucket: f"{state_root}/{BATCH}={batch}/bucket={bucket}" for bucket, batch in found.items()}
+
+
+def current_state(spark: SparkSession, state_root: str, initial: DataFrame, before: int | None = None, buckets=None) -> DataFrame:
+    """The state after the batches before ``before``: each bucket's newest folder, or ``initial`` where it has none.
+
+    With ``buckets``, only those are read.
+    """
+    folders = state_folders(spark, state_root, before)
+    state = initial.filter(~state_bucket().isin(list(folders))) if folders else initial
+    if buckets is not None:
+        state = state.filter(state_bucket().isin(buckets))
+        folders = {b: folder for b, folder in folders.items() if b in buckets}
+    if not folders:
+        return state
+    return state.unionByName(spark.read.schema(initial.schema).parquet(*folders.values()))
+
+
 def state_upsert_batch(spark: SparkSession, catalog: Catalog, batches: FeedBatches, initial_state: DataFrame,
                        state_root: str, changes_path: str):
     """foreachBatch function keeping the current-state table up to date.
 
-    Each batch merges its new accepted frames into the newest complete
-    snapshot and writes its seqs and change rows first and the new snapshot
-    (``<state_root>/batch_id=N``) last; the snapshot being read is never
-    overwritten, and a replayed batch whose snapshot is complete is skipped.
-    Of the snapshots written by this run, the newest two are kept.
+    Each batch writes its seqs, then a change row for every accepted frame.
+    The last change of a key is its new state, so only the buckets of the keys
+    that the batch brought are written again (``<state_root>/batch_id=N/bucket=B``).
+    No folder being read is overwritten, and a replayed batch whose state is
+    complete is skipped. Of each bucket, this run keeps its newest two folders.
     """
     from heliotel.operators import state as st
 
-    written = []
+    written: dict[int, list[str]] = {}
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        if path_exists(spark, f"{state_root}/batch_id={batch_id}/_SUCCESS"):
+        if path_exists(spark, f"{state_root}/{BATCH}={batch_id}/_SUCCESS"):
             return
-        prev = latest_snapshot(spark, state_root, batch_id, initial_state.schema)
-        prev = initial_state if prev is None else prev
         new = batches.new_frames(batch, batch_id)
         acc = conform.accepted_frames(new.drop("received_date"), catalog, distinct=False)
         batches.record(new.select("seq", "received_date"), batch_id)
-        write_batch(st.change_rows(prev, acc, catalog), changes_path, batch_id)
-        write_snapshot(st.latest_upsert(prev, acc, catalog, ["received_at", "seq"]), state_root, batch_id)
-        written.append(f"{state_root}/{BATCH}={batch_id}")
-        if len(written) > 2:
-            remove_written(spark, written.pop(0))
+        rows = st.change_rows(current_state(spark, state_root, initial_state, batch_id), acc, catalog, with_arrival=True)
+        write_batch(rows, changes_path, batch_id)
+        # An empty batch leaves no folder to read.
+        changes = (spark.read.schema(rows.schema).parquet(f"{changes_path}/{BATCH}={batch_id}")
+                   if path_exists(spark, f"{changes_path}/{BATCH}={batch_id}") else rows.limit(0))
+        last = changes.groupBy("id").agg(F.max_by("seq", order_number(F.unix_micros("received_at"), 0, F.col("seq"))).alias("seq"))
+        touched = [r[0] for r in last.select(state_bucket().alias("bucket")).distinct().collect()]  # at most STATE_BUCKETS
+        others = current_state(spark, state_root, initial_state, batch_id, touched).join(last, "id", "left_anti")
+        state = changes.join(last, ["id", "seq"]).select(*initial_state.columns).unionByName(others)
+        (state.withColumn("bucket", state_bucket()).repartition("bucket")
+         .write.mode("overwrite").option("partitionOverwriteMode", "static")  # which marks a complete folder
+         .partitionBy("bucket").parquet(f"{state_root}/{BATCH}={batch_id}"))
+        for bucket in touched:
+            kept = written.setdefault(bucket, [])
+            kept.append(f"{state_root}/{BATCH}={batch_id}/bucket={bucket}")
+            if len(kept) > 2:
+                remove_written(spark, kept.pop(0))
 
     return handle

@@ -69,6 +69,20 @@ def test_stream_latest_equals_batch_upsert(spark, split_root, tmp_path):
     assert sorted(again.collect()) == sorted(got.collect())
 
 
+def test_a_batch_writes_only_the_buckets_it_touches(spark, sf001, tmp_path):
+    root, base = str(tmp_path / "root"), str(tmp_path / "latest")
+    for name in ("signal_catalog", "telemetry_state"):
+        read_table(spark, sf001, name).write.parquet(f"{root}/{name}.parquet")
+    frames = read_table(spark, sf001, "telemetry_frames")
+    one = frames.filter("source_id is not null").select("source_id").first()[0]
+    for part in (frames, frames.filter(F.col("source_id") == one).withColumns({"seq": F.col("seq") + 10 ** 9, "received_at": F.expr("received_at + interval 9 days")})):
+        part.coalesce(1).write.mode("append").parquet(f"{root}/telemetry_frames.parquet")
+        time.sleep(1.1)
+    got = streams.stream_latest(spark, root, base, max_files=1)
+    assert len(list((tmp_path / "latest" / "telemetry_state" / "batch_id=1").glob("bucket=*"))) == 1
+    assert sorted(got.drop("updated_at").collect()) == sorted(state.latest_upsert(spark, root).drop("updated_at").collect())
+
+
 def test_minute_rollup_emits_final_minutes_equal_to_batch(spark, split_root, tmp_path):
     base = str(tmp_path / "minutes")
     got = streams.stream_minute_rollup(spark, split_root, base, max_files=1)
