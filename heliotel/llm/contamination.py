@@ -111,5 +111,6 @@ def leak_report(docs: DataFrame, items: DataFrame) -> DataFrame:
 
 
 def drop_leaks(docs: DataFrame, items: DataFrame) -> DataFrame:
-    """The documents without any run of words from a test item; columns stay as they are."""
-    return find_leaks(docs.withColumnRenamed("leaks", "own_leaks"), items).where("size(leaks.words) = 0").drop("leaks").withColumnRenamed("own_leaks", "leaks")
+    """The documents without any run of words from a test item; columns stay as they are, whatever their names."""
+    rows = docs.select(F.struct(*docs.columns).alias("row"), "text")
+    return find_leaks(rows, items).where("size(leaks.words) = 0").select("row.*")

@@ -43,12 +43,15 @@ def _shares(nodes: DataFrame, budgets: DataFrame | None, budget: Column) -> Data
 def budgets(leaves: DataFrame, depth: int, weights: dict[tuple, float], budget: Column, epochs: int) -> DataFrame:
     """(path, budget, tokens) of every leaf; ``leaves`` has an array column ``names`` and ``tokens``."""
     known = F.create_map(*[F.lit(x) for path, weight in weights.items() for x in (SEPARATOR.join(path), float(weight))]) if weights else None
+    weight_of = lambda path: F.coalesce(known[path], F.lit(1.0)) if known is not None else F.lit(1.0)
+    upto = lambda level: F.array_join(F.slice("names", 1, level), SEPARATOR)
+    # A leaf under a weight of 0 takes nothing, so it gives no room to the nodes above it.
+    takes = F.least(F.lit(1.0), *[weight_of(upto(level)) for level in range(1, depth + 1)]) > 0
     given = None
     for level in range(1, depth + 1):
-        path = F.array_join(F.slice("names", 1, level), SEPARATOR)
-        nodes = (leaves.groupBy(path.alias("path"), F.array_join(F.slice("names", 1, level - 1), SEPARATOR).alias("parent"))
-                 .agg((F.sum("tokens") * epochs).cast("double").alias("room")))
-        nodes = nodes.withColumn("weight", F.coalesce(known[F.col("path")], F.lit(1.0)) if known is not None else F.lit(1.0))
+        nodes = (leaves.groupBy(upto(level).alias("path"), upto(level - 1).alias("parent"))
+                 .agg((F.sum(F.when(takes, F.col("tokens")).otherwise(0)) * epochs).cast("double").alias("room")))
+        nodes = nodes.withColumn("weight", weight_of(F.col("path")))
         given = _shares(nodes, given, budget)
     return given.join(leaves.select(F.array_join("names", SEPARATOR).alias("path"), "tokens"), "path")
 

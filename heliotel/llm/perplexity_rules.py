@@ -1,10 +1,11 @@
 """Quality rules on whole texts, with word n-gram perplexity bands for each language.
 
 Plain rules come first: too few words, or too many words in repeated five-word windows. The rest is
-judged by a modified Kneser-Ney model of word pairs that Spark counts over all documents. A word or
-pair takes part by itself where its share of the language's words reaches a fixed rate, which bounds
-the model at any corpus size; the mass of all others stays in the model as one unseen word and in the
-back-off weights. Texts whose bits per word lie above or below the language's band are rejected.
+judged by a modified Kneser-Ney model of word pairs that Spark counts over all documents. The model grows
+with the corpus: of a language with n words, it holds each word and pair found a fixed part of sqrt(n) times
+or more, so it holds some multiple of sqrt(n) at most and every task can keep it. The mass of all others stays
+in the model as one unseen word and in the back-off weights. Texts whose bits per word lie above or below
+the language's band are rejected.
 
 Null texts are empty and fail the plain rules; a null language counts as a language of its own; equal
 rows get equal results; an empty table gives an empty result.
@@ -25,10 +26,12 @@ LINE_END = np.isin(np.arange(256), [10])
 MEASURES = "n_words long, word_chars long, n_symbols long, n_dup_lines long, n_repeat_words long, bits double"
 MIN_WORDS, MAX_REPEAT_PERCENT, WINDOW = 10, 20, 5
 
-#: A word counts by itself from this share of its language's words on, a pair of such words from the second.
-WORD_SHARE, PAIR_SHARE = 1e-4, 1e-6
-#: Width of the band in bits per word, and how far chance may carry a text of n words: CHANCE / sqrt(n).
-BAND, CHANCE = 0.9, 11.0
+#: Of a language with n words, the model holds words found WORD_PART * sqrt(n) times or more, and pairs found
+#: PAIR_PART * sqrt(n) times, but twice at least: up to sqrt(n) / WORD_PART words and sqrt(n) / PAIR_PART pairs.
+WORD_PART, PAIR_PART = 1 / 8, 1 / 128
+#: A language's band ends this many times as far from its middle as its quartiles do, and chance may carry
+#: a text of n words CHANCE / sqrt(n) bits per word further.
+SPREAD, CHANCE = 3.0, 12.0
 
 
 #: A common word must follow this many different words for each of its first 100 occurrences, and this many at least, else it only comes from copies.
@@ -111,7 +114,7 @@ def fit(docs: DataFrame) -> Model:
     docs = docs.select(F.col("lang").cast("string"), F.col("text").cast("string"))
     counts = _counted(docs, _count_words)
     total = counts.groupBy(F.col("lang").alias("of")).agg(F.sum("n").alias("total"), F.count("*").alias("kinds"))
-    common = (counts.join(total, F.col("lang").eqNullSafe(F.col("of"))).where(F.expr(f"n >= greatest(2, {WORD_SHARE} * total)"))
+    common = (counts.join(total, F.col("lang").eqNullSafe(F.col("of"))).where(F.expr(f"n >= greatest(2, {WORD_PART} * sqrt(total))"))
               .select("lang", "key").toPandas())
     kinds = [(r["of"], r["kinds"]) for r in total.collect()]
     counts.unpersist()
@@ -160,10 +163,16 @@ def _smooth(pairs: DataFrame, langs: dict, words: np.ndarray, lang: np.ndarray,
     n1, n2, n3, n4 = (n_of[f"n{k}"] + 1 for k in (1, 2, 3, 4))
     y = n1 / (n1 + 2 * n2)
     off = [min(max(k - (k + 1) * y * more / less, 0.1), k - 0.1) for k, less, more in ((1, n1, n2), (2, n2, n3), (3, n3, n4))]
+    after = pairs.groupBy("word").agg(F.count("*").alias("n"), F.sum("n").alias("total")).toPandas()
+    least = np.maximum(2, PAIR_PART * np.sqrt(np.bincount(lang[after["word"]], after["total"], n_langs)))
+
+    @F.arrow_udf("boolean")
+    def often_enough(word: pa.Array, n: pa.Array) -> pa.Array:
+        return pa.array(n.to_numpy() >= least[lang[word.to_numpy()]])
+
     pairs_left = pairs.withColumns({"left": F.expr(f"n - case n when 1 then {off[0]}D when 2 then {off[1]}D else {off[2]}D end"),
-                                    "kept": F.expr(f"n >= greatest(2, {PAIR_SHARE} * {n_of['total'] or 0})")})
+                                    "kept": often_enough("word", "n")})
     follow, back, seen = np.full(size, 0.5), np.ones(size), np.ones(size)
-    after = pairs.groupBy("word").agg(F.count("*").alias("n")).toPandas()
     follow[after["word"]] = after["n"]
     follow /= np.bincount(lang, follow, n_langs)[lang]
     before = pairs_left.groupBy("before").agg(F.sum("n").alias("n"), F.sum(F.expr("if(kept, left, 0D)")).alias("kept")).toPandas()
@@ -232,14 +241,15 @@ def base_failed(of: str) -> Column:
 def with_verdict(docs: DataFrame, measured: DataFrame, of: str) -> DataFrame:
     """Add base_failed and kept to ``docs``, whose column ``of`` holds the measures.
 
-    A band lies around the middle bits per word of its language, over all of ``measured`` that pass the
-    plain rules. Chance moves short texts further from the middle, so their band is wider. Where a
-    language has no band, the plain rules alone decide.
+    Each language has a lower and an upper end of its own, which follow from the quartiles of its bits per
+    word over all of ``measured`` that pass the plain rules. Chance moves short texts further from the middle,
+    so their band is wider. Where a language has no band, the plain rules alone decide.
     """
-    middle = (measured.where(~base_failed(of)).groupBy(F.col("lang").alias("band_lang"))
-              .agg(F.percentile_approx(f"{of}.bits", 0.5, 1000).alias("band_middle")))
-    near = F.expr(f"abs({of}.bits - band_middle) <= {BAND} + {CHANCE} / sqrt({of}.n_words)")
-    return (docs.join(middle, F.col("lang").cast("string").eqNullSafe(F.col("band_lang")), "left")
+    quartiles = (measured.where(~base_failed(of)).groupBy(F.col("lang").alias("band_lang"))
+                 .agg(F.percentile_approx(f"{of}.bits", [0.25, 0.5, 0.75], 1000).alias("band")))
+    near = F.expr(f"{of}.bits between band[1] - {SPREAD} * (band[1] - band[0]) - {CHANCE} / sqrt(greatest({of}.n_words, 1))"
+                  f" and band[1] + {SPREAD} * (band[2] - band[1]) + {CHANCE} / sqrt(greatest({of}.n_words, 1))")
+    return (docs.join(quartiles, F.col("lang").eqNullSafe(F.col("band_lang")), "left")
             .withColumn("base_failed", base_failed(of)).withColumn("kept", ~F.col("base_failed") & F.coalesce(near, F.lit(True))))
 
 
@@ -251,9 +261,7 @@ def quality_report(docs: DataFrame) -> DataFrame:
 
 
 def keep_good(docs: DataFrame) -> DataFrame:
-    """The documents that pass all rules, with the columns they came with."""
-    columns = docs.columns
-    found = measures(docs, fit(docs))
-    measured = docs.select(F.col("lang").cast("string"), found.alias("quality_measures"))
-    docs = docs.select(*columns, found.alias("quality_measures"))
-    return with_verdict(docs, measured, "quality_measures").where("kept").select(*columns)
+    """The documents that pass all rules, with the columns they came with, whatever their names."""
+    found, lang = measures(docs, fit(docs)).alias("m"), F.col("lang").cast("string").alias("lang")
+    judged = with_verdict(docs.select(F.struct(*docs.columns).alias("row"), lang, found), docs.select(lang, found), "m")
+    return judged.where("kept").select("row.*")

@@ -135,6 +135,8 @@ def test_budgets_pass_shortages_to_siblings_first(spark, docs, none):
     assert got == {"xa": 10.0, "xb": 90.0, "ya": 100.0}
     got = {r["path"][0] + r["path"][-1]: r["budget"] for r in mixing.budgets(leaves, 2, {("x",): 9}, F.lit(300.0), 1).collect()}
     assert got == {"xa": 10.0, "xb": 100.0, "ya": 190.0}
+    got = {r["path"][0] + r["path"][-1]: r["budget"] for r in mixing.budgets(leaves, 2, {("x", "b"): 0}, F.lit(500.0), 1).collect()}
+    assert got == {"xa": 10.0, "xb": 0.0, "ya": 490.0}  # what a leaf of weight 0 could take goes to the others
     levels = [F.col("lang"), F.col("source")]
     every = mixing.mix(docs, levels, {}, share=1.0, epochs=1)
     assert every.count() == docs.count()
@@ -151,6 +153,32 @@ def test_quality_rules_measure_and_keep(docs, none, texts):
     assert perplexity_rules.keep_good(docs).columns == docs.columns
 
 
+def test_language_model_grows_with_the_corpus(spark):
+    draw = np.random.default_rng(4)
+    words = np.array([f"w{k}" for k in range(5_000)])
+    chance = 1 / np.arange(1, 5_001)
+
+    def corpus(n, lang):
+        return [(lang, " ".join(draw.choice(words, 200, p=chance / chance.sum()))) for _ in range(n)]
+
+    size = []
+    for n in (50, 800):  # a small language beside the growing one keeps its pairs
+        model = perplexity_rules.fit(spark.createDataFrame(corpus(n, "a") + corpus(50, "b"), "lang string, text string"))
+        size.append((len(model.words), len(model.pairs)))
+        n_ids = len(model.words) + 2 * len(model.langs)
+        of_b = perplexity_rules.lookup(model.words, perplexity_rules.in_language(np.full(1, model.langs["b"]), W.split_words(*W.text_bytes(pa.array(["w0"]))).key), np.arange(len(model.words)), -1)
+        assert of_b[0] >= 0 and (model.pairs % n_ids == of_b[0]).sum() > 10
+    assert size[1][0] > 1.5 * size[0][0] and size[1][1] > 1.5 * size[0][1]
+
+
+def test_stages_return_columns_of_any_name(spark, docs):
+    own = docs.withColumns({name: F.lit("own") for name in ("kept", "m", "row", "band", "quality_measures", "own_leaks")})
+    assert {tuple(r)[-6:] for r in perplexity_rules.keep_good(own).collect()} == {("own",) * 6}
+    items = spark.createDataFrame([(1, "Two words")], "item_id long, text string")
+    clean = contamination.drop_leaks(own, items)
+    assert clean.columns == own.columns and {r["leaks"] for r in clean.where("doc_id is not null").collect()} == {"own"}
+
+
 def test_url_rules(spark):
     urls = ["http://a.Example.net/en/1?x", "https://b.net/fr", "ftp://net", "no scheme", None, "x://fr.org/fr/#a", "http://other.com/", "http://enet/a"]
     pages = spark.createDataFrame([(k, u, "own") for k, u in enumerate(urls)], "page_id long, url string, rule string")
