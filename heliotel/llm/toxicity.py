@@ -1,14 +1,19 @@
 """Toxicity by nearest labelled examples, with exact TF-IDF cosines from a block-max inverted index.
 
-Terms are whole words and word beginnings of four to seven bytes, so inflected forms of one insult meet;
-a term found twice or three times in a text also counts as a term of its own.
-A log-likelihood test on the labelled sample keeps the terms that speak for toxicity. The index holds the
-sample's TF-IDF vectors over these terms in blocks; a block is scored only while the product of its
-largest weights can still beat the nearest examples found. Their votes, weighted by cosine and eased
-towards the rate among examples without any term, give the score; the nearest examples are its evidence.
-
-Texts without a known term, null and empty ones too, get that rate. Repeated rows get equal scores; of
-equally near examples the first by doc_id count.
+Every word of every example is a term. So are word beginnings of four to seven bytes, and terms found twice
+or three times in a text, where a log-likelihood test on the labelled sample says that they speak for
+toxicity: inflected forms of one insult then meet. Such leaning terms weigh their full TF-IDF, the others
+EVERYDAY of it, so a text without any leaning term is compared by all its words and a copy of an example has
+cosine 1 with it. Words that no example holds count in a text's length.
+
+The index holds the examples' vectors by term, in blocks of examples with their largest weight. A search
+reads a text's heaviest terms until the others cannot bring an example to LEAST_COSINE, leaves out blocks
+whose largest weights do not reach it, and works out the exact cosines of the examples that remain. The votes
+of the NEAREST, weighted by cosine and eased towards the rate among examples without a leaning term, give
+the score; the nearest examples are its evidence.
+
+Texts with no example within LEAST_COSINE, null and empty ones too, get that rate. Repeated rows get equal
+scores; of equally near examples the first by doc_id count. An empty table gives an empty result.
 """
 
 import numpy as np
@@ -23,6 +28,10 @@ NEAREST, BLOCK, TOXIC = 15, 64, 0.5
 #: Log-likelihood ratio that a term must reach, and the fewest examples that hold it.
 LEAST_RATIO, LEAST_EXAMPLES = 20.0, 4
 STEMS = (4, 5, 6, 7)
+#: Weight of a term that does not lean, and the smallest cosine at which an example has a vote.
+EVERYDAY, LEAST_COSINE = 0.05, 0.3
+#: What a text's lighter terms may add to a cosine at most; they are read for promising examples only.
+TAIL = 0.2
 #: What turns a term's key into that of the term found once, twice and three times.
 _TIMES = np.array([0, 0x5851F42D4C957F2D, 0x14057B7EF767814F], np.uint64)
 _GAP = np.array([not (c >= 128 or 48 <= c <= 57 or 65 <= c <= 90 or 97 <= c <= 122) for c in range(256)])
@@ -30,8 +39,8 @@ _LOWERED = np.arange(256, dtype=np.uint8)
 _LOWERED[65:91] += 32
 
 
-def terms(text: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-    """Keys of all terms, repeats included, and each one's text."""
+def terms(text: pa.Array) -> tuple[np.ndarray, np.ndarray, int]:
+    """Keys of all terms, repeats included, each one's text, and how many of them, which come first, are whole words."""
     data, at = W.text_bytes(text)
     data = _LOWERED[data]
     found = W.split_words(data, at, gap=_GAP)
@@ -41,79 +50,111 @@ def terms(text: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         long = found.end - found.start > n
         keys.append(W.mix(W.span_keys(data, found.start[long], found.start[long] + n)))
         texts.append(owner[long])
-    return np.concatenate(keys), np.concatenate(texts)
+    return np.concatenate(keys), np.concatenate(texts), len(owner)
 
 
-def repeated(keys: np.ndarray, owner: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Each term once for each text, with the terms for two and three times where they apply."""
+def repeated(keys: np.ndarray, owner: np.ndarray, times: int = 3) -> tuple[np.ndarray, np.ndarray]:
+    """Each term once for each text, with the terms for two and up to ``times`` times where they apply."""
     _, at, n = np.unique(W.mix(keys + W.mix(owner.astype(np.uint64))), return_index=True, return_counts=True)
-    return (np.concatenate([keys[at[n > k]] ^ _TIMES[k] for k in range(3)]), np.concatenate([owner[at[n > k]] for k in range(3)]))
+    return (np.concatenate([keys[at[n > k]] ^ _TIMES[k] for k in range(times)]), np.concatenate([owner[at[n > k]] for k in range(times)]))
+
+
+class Terms:
+    """The terms of the labelled examples: leaning ones first, then all words, both as sorted keys."""
+
+    def __init__(self, leaning: np.ndarray, words: np.ndarray, idf: np.ndarray, unknown: float):
+        self.leaning, self.words, self.idf, self.unknown = leaning, words, idf, unknown
+        self.watched = np.unique(leaning[:, None] ^ _TIMES)
+
+    def of(self, text: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """Texts and their terms, in order, and how many different words of each text no example holds."""
+        keys, owner, n_words = terms(text)
+        words, of_word = repeated(keys[:n_words], owner[:n_words], 1)
+        at, known = place(self.words, words)
+        mine = place(self.watched, keys)[1]
+        leaning, of_leaning = repeated(keys[mine], owner[mine])
+        lean, held = place(self.leaning, leaning)
+        row = np.concatenate([of_leaning[held], of_word[known]])
+        term = np.concatenate([lean[held], at[known] + len(self.leaning)])
+        order = np.lexsort((term, row))
+        return row[order], term[order], np.bincount(of_word[~known], minlength=len(text))
+
+    def weights(self, row: np.ndarray, term: np.ndarray, unknown: np.ndarray) -> np.ndarray:
+        """Weights of each text's terms in a vector of length 1."""
+        weight = self.idf[term]
+        return weight / np.sqrt(np.bincount(row, weight ** 2, len(unknown)) + unknown * self.unknown ** 2)[row]
+
 
+def place(table: np.ndarray, keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Where each key would stand in a sorted table, and whether it does."""
+    if not len(table):
+        return np.zeros(len(keys), np.int64), np.zeros(len(keys), bool)
+    at = np.minimum(np.searchsorted(table, keys), len(table) - 1)
+    return at, table[at] == keys
 
-def vocabulary_terms(text: pa.Array, vocabulary: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Texts and their terms as places in the sorted ``vocabulary``, in order."""
-    keys, owner = terms(text)
-    watched = np.unique(vocabulary[:, None] ^ _TIMES)
-    if not len(watched):
-        return np.empty(0, np.int64), np.empty(0, np.int64)
-    mine = watched[np.minimum(np.searchsorted(watched, keys), len(watched) - 1)] == keys
-    keys, owner = repeated(keys[mine], owner[mine])
-    at = np.minimum(np.searchsorted(vocabulary, keys), len(vocabulary) - 1)
-    held = vocabulary[at] == keys
-    order = np.lexsort((at[held], owner[held]))
-    return owner[held][order], at[held][order]
+
+def ranges(low: np.ndarray, high: np.ndarray) -> np.ndarray:
+    """All whole numbers from each ``low`` up to its ``high``, one range after the other."""
+    n = high - low
+    return np.arange(n.sum()) + np.repeat(low - np.cumsum(n) + n, n)
 
 
 class Index:
-    """Labelled examples by term. Postings are in order of example; each block of one term keeps its largest weight."""
+    """Labelled examples by term, and the terms of each example."""
 
-    def __init__(self, vocabulary: np.ndarray, idf: np.ndarray, example: np.ndarray, term: np.ndarray, label: np.ndarray, ids: np.ndarray):
-        self.vocabulary, self.idf, self.label, self.ids = vocabulary, idf, label, ids
-        weight = self.weights(example, term, len(label))
-        bare = np.bincount(example, minlength=len(label)) == 0
+    def __init__(self, known: Terms, example: np.ndarray, term: np.ndarray, unknown: np.ndarray, label: np.ndarray, ids: np.ndarray):
+        self.known, self.label, self.ids = known, label, ids
+        self.term, self.of_term = term, known.weights(example, term, unknown).astype(np.float32)
+        self.begin = np.searchsorted(example, np.arange(len(label) + 1))
+        bare = np.bincount(example[term < len(known.leaning)], minlength=len(label)) == 0
         self.base = float((label[bare].sum() + 0.5) / (bare.sum() + 10)) if len(label) else 0.5
         order = np.lexsort((example, term))
-        self.example, self.weight = example[order], weight[order]
-        # Postings of term t in block b: begin[t, b] up to begin[t, b + 1]; their largest weight is most[t, b].
-        self.blocks = -(-len(label) // BLOCK)
-        slot = term[order] * self.blocks + self.example // BLOCK
-        at = np.searchsorted(slot, np.arange(len(vocabulary) * self.blocks + 1))
-        self.begin = np.stack([at[:-1], at[1:]]).reshape(2, len(vocabulary), self.blocks)
-        self.most = np.zeros(len(vocabulary) * self.blocks)
-        np.maximum.at(self.most, slot, self.weight)
-        self.most = self.most.reshape(len(vocabulary), self.blocks)
-
-    def weights(self, row: np.ndarray, term: np.ndarray, rows: int) -> np.ndarray:
-        weight = self.idf[term]
-        return weight / np.sqrt(np.bincount(row, weight ** 2, rows))[row]
+        self.example, self.weight = example[order].astype(np.int32), self.of_term[order]
+        # Postings of one term and block: first[slot] up to first[slot + 1]; a term's slots: slots[t] up to slots[t + 1].
+        slot = term[order] * (1 + len(label) // BLOCK) + self.example // BLOCK
+        new = np.flatnonzero(np.diff(slot, prepend=-1))
+        self.first, self.block = np.append(new, len(slot)), self.example[new] // BLOCK
+        self.most = np.maximum.reduceat(self.weight, new) if len(new) else np.empty(0)
+        self.slots = np.searchsorted(term[order][new], np.arange(len(known.idf) + 1))
+        self.asked = np.zeros(len(known.idf))
 
     def nearest(self, term: np.ndarray, weight: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """The NEAREST examples with the largest cosines, exactly."""
-        bound = weight @ self.most[term]
-        order = np.argsort(-bound, kind="stable")[:np.count_nonzero(bound)]
-        held, cosine, done, step = np.empty(0, np.int64), np.empty(0), 0, 4
-        while done < len(order) and (len(held) < NEAREST or bound[order[done]] >= cosine[-1]):
-            low, high = self.begin[:, term[:, None], order[done:done + step]].reshape(2, -1)
-            n = high - low
-            at = np.arange(n.sum()) + np.repeat(low - np.cumsum(n) + n, n)
-            found, slot = np.unique(self.example[at], return_inverse=True)
-            score = np.bincount(slot, self.weight[at] * np.repeat(np.repeat(weight, len(order[done:done + step])), n))
-            held, cosine = np.append(held, found), np.append(cosine, score.round(12))
-            best = np.lexsort((held, -cosine))[:NEAREST]
-            held, cosine = held[best], cosine[best]
-            done, step = done + step, 2 * step
-        return held, cosine
+        """The NEAREST examples with the largest cosines from LEAST_COSINE on, exactly."""
+        order = np.argsort(-weight, kind="stable")
+        rest = np.sqrt(np.cumsum((weight[order] ** 2)[::-1])[::-1])  # what a term and all lighter ones can add
+        heavy = order[:np.count_nonzero(rest >= TAIL)]
+        if not len(heavy) or rest[0] < LEAST_COSINE:
+            return np.empty(0, np.int64), np.empty(0)
+        left = rest[len(heavy)] if len(heavy) < len(rest) else 0.0
+        low, high = self.slots[term[heavy]], self.slots[term[heavy] + 1]
+        slot, by = ranges(low, high), np.repeat(weight[heavy], high - low)
+        bound = np.bincount(self.block[slot], by * self.most[slot], 1 + len(self.label) // BLOCK) + left
+        open_ = bound[self.block[slot]] >= LEAST_COSINE - 1e-6
+        low, high = self.first[slot[open_]], self.first[slot[open_] + 1]
+        at = ranges(low, high)
+        part = np.bincount(self.example[at], self.weight[at] * np.repeat(by[open_], high - low), len(self.label))
+        found = np.flatnonzero(part >= LEAST_COSINE - left - 1e-6)
+        found = found[part[found] > 0]
+        if not len(found):
+            return found, np.empty(0)
+        self.asked[term] = weight
+        low, high = self.begin[found], self.begin[found + 1]
+        at = ranges(low, high)
+        cosine = np.bincount(np.repeat(np.arange(len(found)), high - low), self.asked[self.term[at]] * self.of_term[at], len(found)).round(6)
+        self.asked[term] = 0
+        best = np.lexsort((self.ids[found], -cosine))[:NEAREST]
+        best = best[cosine[best] >= LEAST_COSINE]
+        return found[best], cosine[best]
 
     def judge(self, text: pa.Array) -> list[dict]:
-        row, term = vocabulary_terms(text, self.vocabulary)
-        weight = self.weights(row, term, len(text))
+        row, term, unknown = self.known.of(text)
+        weight = self.known.weights(row, term, unknown)
         out = [{"score": self.base, "evidence": []}] * len(text)
         seen: dict = {}
         for one, begin, n in zip(*np.unique(row, return_index=True, return_counts=True)):
-            mine = slice(begin, begin + n)
-            same = term[mine].tobytes()
+            same = term[begin:begin + n].tobytes(), unknown[one]
             if same not in seen:
-                held, cosine = self.nearest(term[mine], weight[mine])
+                held, cosine = self.nearest(term[begin:begin + n], weight[begin:begin + n])
                 vote = cosine ** 2
                 seen[same] = {"score": float((vote @ self.label[held] + self.base) / (vote.sum() + 1)), "evidence": self.ids[held[:3]].tolist()}
             out[one] = seen[same]
@@ -121,54 +162,62 @@ class Index:
 
 
 def build_index(sample: DataFrame) -> Index:
-    """Choose the terms and index the labelled ``sample`` (doc_id, text, label); each different text counts once."""
+    """Weigh the terms and index the labelled ``sample`` (doc_id, text, label); each different text counts once."""
     sample = sample.select("doc_id", F.coalesce(F.col("text").cast("string"), F.lit("")).alias("text"), F.col("label").cast("int"))
     sample = sample.groupBy("text", "label").agg(F.min("doc_id").alias("doc_id")).persist()
 
     def tallied(batches):
-        tally = {0: W.Tally(), 1: W.Tally()}
+        tally = {name: W.Tally() for name in ("clean", "toxic", "word")}
 
-        def rows(one):
-            keys, n = tally[one].drain()
-            return pa.RecordBatch.from_arrays([pa.array(keys.view(np.int64)), pa.array(n * one), pa.array(n)], ["key", "toxic", "n"])
+        def rows(name):
+            keys, n = tally[name].drain()
+            columns = [keys.view(np.int64), n * (name == "toxic"), n * (name != "word"), n * (name == "word")]
+            return pa.RecordBatch.from_arrays([pa.array(c) for c in columns], ["key", "toxic", "n", "words"])
 
         for batch in batches:
             label = batch.column(1).to_numpy()
             for a, b in W.parts(batch.column(0)):
-                keys, owner = terms(batch.column(0)[a:b])
+                keys, owner, n_words = terms(batch.column(0)[a:b])
+                if tally["word"].add(repeated(keys[:n_words], owner[:n_words], 1)[0]):
+                    yield rows("word")
                 keys, owner = repeated(keys, owner)
                 toxic = label[a:b][owner] == 1
-                for one in (0, 1):
-                    if tally[one].add(keys[toxic == one]):
-                        yield rows(one)
-        yield from map(rows, (0, 1))
+                for name, chosen in (("clean", ~toxic), ("toxic", toxic)):
+                    if tally[name].add(keys[chosen]):
+                        yield rows(name)
+        yield from map(rows, tally)
 
     of = {r["label"]: r["count"] for r in sample.groupBy("label").count().collect()}
     bad, every = of.get(1, 0), sum(of.values())
-    counts = (sample.select("text", "label").mapInArrow(tallied, "key long, toxic long, n long").groupBy("key")
-              .agg(F.sum("toxic").cast("double").alias("toxic"), F.sum("n").cast("double").alias("n")).where(f"n >= {LEAST_EXAMPLES} and toxic * {every} > 2D * n * {bad}"))
+    counts = (sample.select("text", "label").mapInArrow(tallied, "key long, toxic long, n long, words long").groupBy("key")
+              .agg(F.sum("toxic").cast("double").alias("toxic"), F.sum("n").cast("double").alias("n"), F.sum("words").cast("double").alias("words")))
     part = lambda k, n: f"if({k} > 0, {k} * ln({k} / ({n})), 0D)"
-    ratio = F.expr(f"2 * ({part('toxic', f'n * {bad}D / {max(every, 1)}')} + {part('(n - toxic)', f'n * {every - bad}D / {max(every, 1)}')})")
-    chosen = counts.where(ratio >= LEAST_RATIO).toPandas()
+    ratio = f"2 * ({part('toxic', f'n * {bad}D / {max(every, 1)}')} + {part('(n - toxic)', f'n * {every - bad}D / {max(every, 1)}')})"
+    leans = F.expr(f"n >= {LEAST_EXAMPLES} and toxic * {every} > 2D * n * {bad} and {ratio} >= {LEAST_RATIO}")
+    chosen = counts.select("key", "n", "words", leans.alias("leans")).where("leans or words > 0").toPandas()  # bounded by the sample
     keys = chosen["key"].to_numpy(np.int64).view(np.uint64)
     order = np.argsort(keys)
-    vocabulary, idf = keys[order], np.log(1 + every / chosen["n"].to_numpy(float)[order])
+    keys, chosen = keys[order], chosen.iloc[order]
+    leans, words = chosen["leans"].to_numpy(bool), chosen["words"].to_numpy(float)
+    idf = np.concatenate([np.log(1 + every / chosen["n"].to_numpy(float)[leans]), EVERYDAY * np.log(1 + every / words[words > 0])])
+    known = Terms(keys[leans], keys[words > 0], idf, EVERYDAY * np.log(1 + every))
+    held = sample.sparkSession.sparkContext.broadcast(known)
 
     @F.arrow_udf("array<long>")
-    def known(text: pa.Array) -> pa.Array:
+    def found(text: pa.Array) -> pa.Array:
         out = []
         for a, b in W.parts(text):
-            owner, found = vocabulary_terms(text[a:b], vocabulary)
-            out += np.split(found, np.searchsorted(owner, np.arange(1, b - a)))
+            owner, term, _ = held.value.of(text[a:b])
+            out += np.split(term, np.searchsorted(owner, np.arange(1, b - a)))
         return pa.array(out, pa.list_(pa.int64()))
 
-    rows = sample.select("doc_id", "label", known("text").alias("terms")).toPandas()
+    rows = sample.select("doc_id", "label", found("text").alias("terms")).toPandas()
     sample.unpersist()
     rows["main"] = [min(t) if len(t) else -1 for t in rows["terms"]]
     rows = rows.sort_values(["main", "doc_id"])  # alike examples share blocks
     example = np.repeat(np.arange(len(rows)), rows["terms"].map(len).to_numpy(np.int64))
     term = np.concatenate([np.asarray(t, np.int64) for t in rows["terms"]]) if len(rows) else np.empty(0, np.int64)
-    return Index(vocabulary, idf, example, term, rows["label"].to_numpy(float), rows["doc_id"].to_numpy(np.int64))
+    return Index(known, example, term, np.zeros(len(rows)), rows["label"].to_numpy(float), rows["doc_id"].to_numpy(np.int64))
 
 
 def toxicity_scores(docs: DataFrame, labels: DataFrame, sample: int = SAMPLE) -> DataFrame:

@@ -239,6 +239,30 @@ def test_tagger_learns_marked_characters():
     assert (model.decode(model.scores(ids[150:].T)).T == tags[150:]).mean() > 0.98
 
 
+def test_nearest_examples_equal_brute_force(spark):
+    draw = random.Random(8)
+    words = [f"word{k}" for k in range(300)]
+    # Made-up texts; "grumble" words stand for insults.
+    texts = [" ".join(draw.choice(words) for _ in range(draw.randint(3, 60))) + (" grumble grumbled" if k % 5 == 0 else "") for k in range(200)]
+    texts += [texts[7] + " extra", "", None]
+    sample = spark.createDataFrame([(k, t, int(k % 5 == 0 and k < 200)) for k, t in enumerate(texts)], "doc_id long, text string, label int")
+    index = toxicity.build_index(sample)
+    assert len(index.known.leaning) > 0
+    row, term, unknown = index.known.of(pa.array(texts + ["word1 word2 unheard words", texts[9]]))
+    weight = index.known.weights(row, term, unknown)
+    vectors = np.zeros((len(texts) + 2, len(index.known.idf)))
+    vectors[row, term] = weight
+    place = {int(d): k for k, d in enumerate(index.ids)}
+    for one in range(len(vectors)):
+        mine = row == one
+        held, cosine = index.nearest(term[mine], weight[mine]) if mine.any() else ([], [])
+        every = sorted(((-round(float(vectors[one] @ vectors[d]), 4), d) for d in place), key=lambda x: x)[:toxicity.NEAREST]
+        want = [-c for c, _ in every if -c >= toxicity.LEAST_COSINE]
+        assert np.allclose(cosine, want, atol=2e-4)
+    held, cosine = index.nearest(term[row == len(texts) + 1], weight[row == len(texts) + 1])
+    assert cosine[0] == 1 and index.ids[held[0]] == 9  # a copy of an example finds it
+
+
 def test_classifiers_on_a_held_out_fold(spark, sf01, docs, none):
     read = lambda name: spark.read.parquet(f"{sf01}/{name}.parquet")
     labels = read("labels")
