@@ -135,9 +135,7 @@ def fit(docs: DataFrame) -> Model:
         yield from _rows(None, tally)
 
     pairs = _counted(docs, count_pairs)
-    model = _smooth(pairs, langs, words[order], lang[order], np.array([n for _, n in kinds], np.int64))
-    pairs.unpersist()
-    return model
+    return _smooth(pairs, langs, words[order], lang[order], np.array([n for _, n in kinds], np.int64))
 
 
 def _smooth(pairs: DataFrame, langs: dict, words: np.ndarray, lang: np.ndarray, kinds: np.ndarray) -> Model:
@@ -157,9 +155,10 @@ def _smooth(pairs: DataFrame, langs: dict, words: np.ndarray, lang: np.ndarray,
         key = key.to_numpy(zero_copy_only=False)
         return pa.array(new[key // old] * size + new[key % old])
 
-    pairs = (pairs.groupBy(renumber("key").alias("key")).agg(F.sum("n").alias("n"))
+    counted, pairs = pairs, (pairs.groupBy(renumber("key").alias("key")).agg(F.sum("n").alias("n"))
              .withColumns({"before": F.expr(f"key div {size}"), "word": F.expr(f"key % {size}")}).persist(StorageLevel.DISK_ONLY))
     n_of = pairs.agg(F.sum("n").alias("total"), *[F.count_if(F.col("n") == k).alias(f"n{k}") for k in (1, 2, 3, 4)]).first()
+    counted.unpersist()
     n1, n2, n3, n4 = (n_of[f"n{k}"] + 1 for k in (1, 2, 3, 4))
     y = n1 / (n1 + 2 * n2)
     off = [min(max(k - (k + 1) * y * more / less, 0.1), k - 0.1) for k, less, more in ((1, n1, n2), (2, n2, n3), (3, n3, n4))]

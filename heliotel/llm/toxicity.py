@@ -100,24 +100,28 @@ def ranges(low: np.ndarray, high: np.ndarray) -> np.ndarray:
 
 
 class Index:
-    """Labelled examples by term, and the terms of each example."""
+    """Labelled examples by term, and the terms of each example. Only the latter travel; each worker builds the rest."""
 
-    def __init__(self, known: Terms, example: np.ndarray, term: np.ndarray, unknown: np.ndarray, label: np.ndarray, ids: np.ndarray):
-        self.known, self.label, self.ids = known, label, ids
-        self.term, self.of_term = term, known.weights(example, term, unknown).astype(np.float32)
-        self.begin = np.searchsorted(example, np.arange(len(label) + 1))
+    def __init__(self, known: Terms, begin: np.ndarray, term: np.ndarray, label: np.ndarray, ids: np.ndarray):
+        """``term``: the terms of example i from begin[i] up to begin[i + 1]."""
+        self.known, self.begin, self.term, self.label, self.ids = known, begin, term.astype(np.int32), label, ids
+        example = np.repeat(np.arange(len(label), dtype=np.int32), np.diff(begin))
+        self.of_term = known.weights(example, term, np.zeros(len(label))).astype(np.float32)
         bare = np.bincount(example[term < len(known.leaning)], minlength=len(label)) == 0
         self.base = float((label[bare].sum() + 0.5) / (bare.sum() + 10)) if len(label) else 0.5
-        order = np.lexsort((example, term))
-        self.example, self.weight = example[order].astype(np.int32), self.of_term[order]
+        order = np.argsort(self.term, kind="stable")
+        self.example, self.weight, by_term = example[order], self.of_term[order], self.term[order]
         # Postings of one term and block: first[slot] up to first[slot + 1]; a term's slots: slots[t] up to slots[t + 1].
-        slot = term[order] * (1 + len(label) // BLOCK) + self.example // BLOCK
-        new = np.flatnonzero(np.diff(slot, prepend=-1))
-        self.first, self.block = np.append(new, len(slot)), self.example[new] // BLOCK
+        block = self.example // BLOCK
+        new = np.flatnonzero((np.diff(by_term, prepend=-1) != 0) | (np.diff(block, prepend=-1) != 0))
+        self.first, self.block = np.append(new, len(by_term)).astype(np.int32), block[new]
         self.most = np.maximum.reduceat(self.weight, new) if len(new) else np.empty(0)
-        self.slots = np.searchsorted(term[order][new], np.arange(len(known.idf) + 1))
+        self.slots = np.searchsorted(by_term[new], np.arange(len(known.idf) + 1))
         self.asked = np.zeros(len(known.idf))
 
+    def __reduce__(self):
+        return Index, (self.known, self.begin, self.term, self.label, self.ids)
+
     def nearest(self, term: np.ndarray, weight: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """The NEAREST examples with the largest cosines from LEAST_COSINE on, exactly."""
         order = np.argsort(-weight, kind="stable")
@@ -215,9 +219,9 @@ def build_index(sample: DataFrame) -> Index:
     sample.unpersist()
     rows["main"] = [min(t) if len(t) else -1 for t in rows["terms"]]
     rows = rows.sort_values(["main", "doc_id"])  # alike examples share blocks
-    example = np.repeat(np.arange(len(rows)), rows["terms"].map(len).to_numpy(np.int64))
+    begin = np.concatenate([[0], np.cumsum(rows["terms"].map(len).to_numpy(np.int64))])
     term = np.concatenate([np.asarray(t, np.int64) for t in rows["terms"]]) if len(rows) else np.empty(0, np.int64)
-    return Index(known, example, term, np.zeros(len(rows)), rows["label"].to_numpy(float), rows["doc_id"].to_numpy(np.int64))
+    return Index(known, begin, term, rows["label"].to_numpy(float), rows["doc_id"].to_numpy(np.int64))
 
 
 def toxicity_scores(docs: DataFrame, labels: DataFrame, sample: int = SAMPLE) -> DataFrame:
