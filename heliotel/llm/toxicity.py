@@ -16,8 +16,11 @@ Texts with no example within LEAST_COSINE, null and empty ones too, get that rat
 scores; of equally near examples the first by doc_id count. An empty table gives an empty result.
 """
 
+from hashlib import blake2b
+
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -28,10 +31,12 @@ NEAREST, BLOCK, TOXIC = 15, 64, 0.5
 #: Log-likelihood ratio that a term must reach, and the fewest examples that hold it.
 LEAST_RATIO, LEAST_EXAMPLES = 20.0, 4
 STEMS = (4, 5, 6, 7)
+#: Results that a worker keeps for further copies of a text.
+REMEMBERED = 20_000
 #: Weight of a term that does not lean, and the smallest cosine at which an example has a vote.
-EVERYDAY, LEAST_COSINE = 0.05, 0.3
+EVERYDAY, LEAST_COSINE = 0.05, 0.5
 #: What a text's lighter terms may add to a cosine at most; they are read for promising examples only.
-TAIL = 0.2
+TAIL = 0.3
 #: What turns a term's key into that of the term found once, twice and three times.
 _TIMES = np.array([0, 0x5851F42D4C957F2D, 0x14057B7EF767814F], np.uint64)
 _GAP = np.array([not (c >= 128 or 48 <= c <= 57 or 65 <= c <= 90 or 97 <= c <= 122) for c in range(256)])
@@ -118,6 +123,7 @@ class Index:
         self.most = np.maximum.reduceat(self.weight, new) if len(new) else np.empty(0)
         self.slots = np.searchsorted(by_term[new], np.arange(len(known.idf) + 1))
         self.asked = np.zeros(len(known.idf))
+        self.seen: dict = {}
 
     def __reduce__(self):
         return Index, (self.known, self.begin, self.term, self.label, self.ids)
@@ -142,26 +148,36 @@ class Index:
         if not len(found):
             return found, np.empty(0)
         self.asked[term] = weight
-        low, high = self.begin[found], self.begin[found + 1]
-        at = ranges(low, high)
-        cosine = np.bincount(np.repeat(np.arange(len(found)), high - low), self.asked[self.term[at]] * self.of_term[at], len(found)).round(6)
+        found = found[np.argsort(-part[found], kind="stable")]
+        cosine = self._cosines(found[:BLOCK])
+        if len(found) > BLOCK:  # of the others, only those that may still beat the nearest so far
+            more = found[BLOCK:]
+            more = more[part[more] + left >= np.partition(cosine, -NEAREST)[-NEAREST] - 1e-6]
+            found, cosine = np.append(found[:BLOCK], more), np.append(cosine, self._cosines(more))
         self.asked[term] = 0
         best = np.lexsort((self.ids[found], -cosine))[:NEAREST]
         best = best[cosine[best] >= LEAST_COSINE]
         return found[best], cosine[best]
 
+    def _cosines(self, found: np.ndarray) -> np.ndarray:
+        """Exact cosines of some examples with the text whose weights are in ``asked``."""
+        low, high = self.begin[found], self.begin[found + 1]
+        at = ranges(low, high)
+        return np.bincount(np.repeat(np.arange(len(found)), high - low), self.asked[self.term[at]] * self.of_term[at], len(found)).round(6)
+
     def judge(self, text: pa.Array) -> list[dict]:
         row, term, unknown = self.known.of(text)
         weight = self.known.weights(row, term, unknown)
         out = [{"score": self.base, "evidence": []}] * len(text)
-        seen: dict = {}
         for one, begin, n in zip(*np.unique(row, return_index=True, return_counts=True)):
-            same = term[begin:begin + n].tobytes(), unknown[one]
-            if same not in seen:
+            same = blake2b(term[begin:begin + n].tobytes() + bytes(unknown[one:one + 1]), digest_size=16).digest()
+            if same not in self.seen:
+                if len(self.seen) == REMEMBERED:
+                    self.seen.clear()
                 held, cosine = self.nearest(term[begin:begin + n], weight[begin:begin + n])
                 vote = cosine ** 2
-                seen[same] = {"score": float((vote @ self.label[held] + self.base) / (vote.sum() + 1)), "evidence": self.ids[held[:3]].tolist()}
-            out[one] = seen[same]
+                self.seen[same] = {"score": float((vote @ self.label[held] + self.base) / (vote.sum() + 1)), "evidence": self.ids[held[:3]].tolist()}
+            out[one] = self.seen[same]
         return out
 
 
@@ -198,30 +214,30 @@ def build_index(sample: DataFrame) -> Index:
     part = lambda k, n: f"if({k} > 0, {k} * ln({k} / ({n})), 0D)"
     ratio = f"2 * ({part('toxic', f'n * {bad}D / {max(every, 1)}')} + {part('(n - toxic)', f'n * {every - bad}D / {max(every, 1)}')})"
     leans = F.expr(f"n >= {LEAST_EXAMPLES} and toxic * {every} > 2D * n * {bad} and {ratio} >= {LEAST_RATIO}")
-    chosen = counts.select("key", "n", "words", leans.alias("leans")).where("leans or words > 0").toPandas()  # bounded by the sample
-    keys = chosen["key"].to_numpy(np.int64).view(np.uint64)
-    order = np.argsort(keys)
-    keys, chosen = keys[order], chosen.iloc[order]
-    leans, words = chosen["leans"].to_numpy(bool), chosen["words"].to_numpy(float)
-    idf = np.concatenate([np.log(1 + every / chosen["n"].to_numpy(float)[leans]), EVERYDAY * np.log(1 + every / words[words > 0])])
+    chosen = counts.select("key", "n", "words", leans.alias("leans")).where("leans or words > 0").toArrow()  # bounded by the sample
+    key, n, words, leans = (chosen[c].to_numpy() for c in ("key", "n", "words", "leans"))
+    order = np.argsort(key.view(np.uint64))
+    keys, n, words, leans = key.view(np.uint64)[order], n[order], words[order], leans[order].astype(bool)
+    idf = np.concatenate([np.log(1 + every / n[leans]), EVERYDAY * np.log(1 + every / words[words > 0])])
     known = Terms(keys[leans], keys[words > 0], idf, EVERYDAY * np.log(1 + every))
     held = sample.sparkSession.sparkContext.broadcast(known)
 
-    @F.arrow_udf("array<long>")
+    @F.arrow_udf("array<int>")
     def found(text: pa.Array) -> pa.Array:
         out = []
         for a, b in W.parts(text):
             owner, term, _ = held.value.of(text[a:b])
-            out += np.split(term, np.searchsorted(owner, np.arange(1, b - a)))
-        return pa.array(out, pa.list_(pa.int64()))
+            out += np.split(term.astype(np.int32), np.searchsorted(owner, np.arange(1, b - a)))
+        return pa.array(out, pa.list_(pa.int32()))
 
-    rows = sample.select("doc_id", "label", found("text").alias("terms")).toPandas()
+    rows = sample.select("doc_id", "label", found("text").alias("terms")).toArrow().combine_chunks()
     sample.unpersist()
-    rows["main"] = [min(t) if len(t) else -1 for t in rows["terms"]]
-    rows = rows.sort_values(["main", "doc_id"])  # alike examples share blocks
-    begin = np.concatenate([[0], np.cumsum(rows["terms"].map(len).to_numpy(np.int64))])
-    term = np.concatenate([np.asarray(t, np.int64) for t in rows["terms"]]) if len(rows) else np.empty(0, np.int64)
-    return Index(known, begin, term, rows["label"].to_numpy(float), rows["doc_id"].to_numpy(np.int64))
+    ids, label = rows["doc_id"].to_numpy(), rows["label"].to_numpy().astype(float)
+    size, term = pc.list_value_length(rows["terms"]).to_numpy().astype(np.int64), pc.list_flatten(rows["terms"]).to_numpy()
+    end = np.cumsum(size)
+    main = np.where(size > 0, np.append(term, -1)[end - size], -1)
+    order = np.lexsort((ids, main))  # alike examples share blocks
+    return Index(known, np.concatenate([[0], np.cumsum(size[order])]), term[ranges((end - size)[order], end[order])], label[order], ids[order])
 
 
 def toxicity_scores(docs: DataFrame, labels: DataFrame, sample: int = SAMPLE) -> DataFrame:
