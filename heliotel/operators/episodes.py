@@ -6,13 +6,13 @@ in time buckets rather than in one task per key.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from heliotel.functions.catalog import Signal
 from heliotel.functions.geo import haversine_m
 from heliotel.operators.conform import q, sql_str
-from heliotel.operators.sequences import (colocate, pairs, prior_max, running_count, runs, with_bucket,
+from heliotel.operators.sequences import (BUCKET, colocate, pairs, prior_max, running_count, runs, with_bucket,
                                           with_previous)
 from heliotel.sources.tables import event_date
 
@@ -58,15 +58,51 @@ def flags_long(typed: DataFrame, signals: list[Signal], key: str = "source_id")
             .filter(F.col("value").isNotNull()))
 
 
-def flag_episodes(typed: DataFrame, signals: list[Signal], active: bool, key: str = "source_id",
-                  dedupe: bool = False) -> DataFrame:
+def flag_edges(typed: DataFrame, signals: list[Signal], order: list[str], time_ms: Column | str,
+               key: str = "source_id") -> DataFrame:
+    """The non-null readings of each flag that begin or end a run of equal ones within a time bucket.
+
+    Frames stay one row each until then, so what later steps shuffle and sort grows with the changes of
+    the flags, not with all their readings. Identical frames (repeated deliveries) count once.
+
+    Returns key, signal, the columns of ``order`` (which ends with a frame's unique number), timestamp,
+    value, ``ends`` (false: the run begins here; it sorts last) and ``frames``, which over whole runs
+    adds up to their number of readings.
+    """
+    kept = list(dict.fromkeys([key, *order, "timestamp"]))
+    present = [s for s in signals if s.name in typed.columns]
+    flags = F.expr("array(" + ", ".join(q(s.name) for s in present) + ")").cast("array<boolean>").alias("_flags")
+    rows = colocate(with_bucket(typed.select(*kept, flags), time_ms), [key])
+    w = Window.partitionBy(key, BUCKET).orderBy(*order, "_flags")
+    same = [*order, "_flags"]
+    rows = (rows.select("*", *[F.lag(c).over(w).alias(f"_p_{c}") for c in same])
+            .filter(~(F.col(f"_p_{order[-1]}").isNotNull() & F.expr(" AND ".join(f"`_p_{c}` <=> `{c}`" for c in same))))
+            .select(*kept, BUCKET, "_flags"))
+    before = w.rowsBetween(Window.unboundedPreceding, -1)
+    at = ", ".join(f"'{c}', `{c}`" for c in dict.fromkeys([*order, "timestamp"]))
+    reading = [f"CASE WHEN _flags[{i}] IS NOT NULL THEN named_struct({at}, 'value', _flags[{i}]) END" for i in range(len(present))]
+    rows = rows.select("*", F.lead(F.lit(True)).over(w).isNull().alias("_final"),
+                       *[F.last(F.expr(r), ignorenulls=True).over(before).alias(f"_r{i}") for i, r in enumerate(reading)],
+                       *[F.count(F.expr(f"_flags[{i}]")).over(before).alias(f"_n{i}") for i in range(len(present))])
+    arms = []
+    for i, (s, now) in enumerate(zip(present, reading)):
+        edge = lambda r, ends, n: f"named_struct('signal', {sql_str(s.name)}, 'r', {r}, 'ends', {ends}, 'frames', {n})"
+        arms += [f"CASE WHEN _flags[{i}] <> _r{i}.value THEN {edge(f'_r{i}', 'true', f'_n{i}')} END",
+                 f"CASE WHEN _flags[{i}] IS NOT NULL AND NOT (_flags[{i}] <=> _r{i}.value) THEN {edge(now, 'false', f'-_n{i}')} END",
+                 f"CASE WHEN _final AND _flags[{i}] IS NOT NULL THEN {edge(now, 'true', f'_n{i} + 1')} "
+                 f"WHEN _final AND _r{i} IS NOT NULL THEN {edge(f'_r{i}', 'true', f'_n{i}')} END"]
+    return rows.select(key, F.expr(f"inline(array_compact(array({', '.join(arms)})))")).select(key, "signal", "r.*", "ends", "frames")
+
+
+def flag_episodes(typed: DataFrame, signals: list[Signal], active: bool, key: str = "source_id") -> DataFrame:
     """Maximal runs per key and flag, in (timestamp, seq) order, where the flag equals ``active``."""
-    long = flags_long(typed, signals, key)
-    r = runs(long, [key, "signal"], FRAME_ORDER, "value", "timestamp", dedupe=dedupe)
+    edges = flag_edges(typed, signals, FRAME_ORDER, "timestamp", key)
+    # With all its columns in the order, every step reads the same shuffle of the edges, which are then found only once.
+    r = runs(edges, [key, "signal"], [*FRAME_ORDER, "ends", "frames"], "value", "timestamp")
     return (r.filter(F.col("value") == F.lit(active))
             .groupBy(key, "signal", "run_no")
             .agg(F.min("timestamp").alias("start_ts"), F.max("timestamp").alias("end_ts"),
-                 F.count("*").alias("frames"))
+                 F.sum("frames").alias("frames"))
             .drop("run_no"))
 
 
