@@ -33,7 +33,7 @@ def test_no_python_and_no_whole_key_window(spark, sf001, name):
             assert "_bucket" in m.group(1), line
 
 
-@pytest.mark.parametrize("name", ["fault_episodes"])
+@pytest.mark.parametrize("name", ["fault_episodes", "link_loss_episodes"])
 def test_flags_are_shuffled_with_their_frame(spark, sf001, name):
     first = [line for line in plan(FRAME_AND_HISTORY_JOBS[name](spark, sf001)).splitlines() if "Exchange hashpartitioning" in line][-1]
     assert "_bucket" in first and "signal#" not in first, first
