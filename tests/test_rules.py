@@ -201,3 +201,14 @@ def test_catalog_from_json(spark, tmp_path):
     assert [s.cls for s in cat.signals] == ["numeric", "fault", "numeric"]
     assert cat.by_name["hatch_fault"].unit is None and cat.by_name["roof_load"].category == "Body"
     assert cat.by_name["hatch_fault"].has_range is True and cat.by_name["roof_load"].nominal_max == 35.0
+
+
+def test_a_steady_flag_leaves_two_readings_per_time_bucket(spark, cat):
+    from heliotel.operators import episodes
+    minute = 60_000
+    rows = [(i, T0, "a", i * 1000, None if i % 3 == 0 else 1.0) for i in range(1, 1200)]  # two buckets of ten minutes
+    typed = conform.accepted_frames(frames(spark, rows + rows[5:9], ["bps_fault"]), cat, ["bps_fault"], distinct=False)
+    faults = [cat.by_name["bps_fault"]]
+    edges = episodes.flag_edges(typed, faults, episodes.FRAME_ORDER, "timestamp").collect()
+    assert sorted((r["timestamp"] // (10 * minute), r["ends"]) for r in edges) == [(0, False), (0, True), (1, False), (1, True)]
+    assert [tuple(r) for r in episodes.flag_episodes(typed, faults, True).select("start_ts", "end_ts", "frames").collect()] == [(1000, 1_199_000, 800)]
