@@ -46,18 +46,6 @@ def phase_transitions(phases: DataFrame, key: str = "source_id", dedupe: bool =
             .agg(F.count("*").alias("transitions")))
 
 
-def flags_long(typed: DataFrame, signals: list[Signal], key: str = "source_id") -> DataFrame:
-    """One row per frame and flag with a non-null value: key, signal, seq, timestamp, received_at, value."""
-    present = [s for s in signals if s.name in typed.columns]
-    if not present:
-        return typed.select(key, F.lit(None).cast("string").alias("signal"), "seq", "timestamp",
-                            "received_at", F.lit(None).cast("boolean").alias("value")).limit(0)
-    gen = F.expr("inline(array(" + ", ".join(
-        f"named_struct('signal', {sql_str(s.name)}, 'value', {q(s.name)})" for s in present) + "))")
-    return (typed.select(key, "seq", "timestamp", "received_at", gen)
-            .filter(F.col("value").isNotNull()))
-
-
 def flag_edges(typed: DataFrame, signals: list[Signal], order: list[str], time_ms: Column | str,
                key: str = "source_id") -> DataFrame:
     """The non-null readings of each flag that begin or end a run of equal ones within a time bucket.
@@ -109,14 +97,19 @@ def flag_episodes(typed: DataFrame, signals: list[Signal], active: bool, key: st
 def flag_onsets(typed: DataFrame, signals: list[Signal], key: str = "source_id") -> DataFrame:
     """Frames where a flag turns true in arrival order (received_at, seq), the flag's
     previous non-null value being false or absent."""
-    return reading_onsets(flags_long(typed, signals, key), key).select("seq", "signal", key, "timestamp")
+    return reading_onsets(arrival_edges(typed, signals, key), key).select("seq", "signal", key, "timestamp")
+
+
+def arrival_edges(typed: DataFrame, signals: list[Signal], key: str = "source_id") -> DataFrame:
+    """:func:`flag_edges` in arrival order."""
+    return flag_edges(typed, signals, ["received_at", "seq"], F.unix_millis("received_at"), key)
 
 
-def reading_onsets(readings: DataFrame, key: str = "source_id") -> DataFrame:
-    """The rows of :func:`flags_long` that are true and follow a false reading or none, in arrival order."""
-    r = runs(readings.withColumn("arrival_ms", F.unix_millis("received_at")), [key, "signal"], ["received_at", "seq"],
+def reading_onsets(edges: DataFrame, key: str = "source_id") -> DataFrame:
+    """The rows of :func:`arrival_edges` that are true and follow a false reading or none."""
+    r = runs(edges.withColumn("arrival_ms", F.unix_millis("received_at")), [key, "signal"], ["received_at", "seq", "ends"],
              "value", "arrival_ms")
-    return r.filter(F.col("run_start") & F.col("value")).select(*readings.columns)
+    return r.filter(F.col("run_start") & F.col("value")).select(*edges.columns)
 
 
 def frame_gaps(typed: DataFrame, threshold_ms: int = 5000, key: str = "source_id") -> DataFrame:

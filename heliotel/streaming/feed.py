@@ -134,7 +134,7 @@ def range_alert_batch(spark: SparkSession, catalog: Catalog, batches: FeedBatche
 
 
 FLAG_SCHEMA = ("source_id string, signal string, seq bigint, timestamp bigint, received_at timestamp, value boolean, "
-               "received_date date, batch_id bigint")
+               "ends boolean, received_date date, batch_id bigint")
 ONSET_SCHEMA = ("seq bigint, signal string, source_id string, timestamp bigint, turn bigint, "
                 "received_date date, batch_id bigint")
 
@@ -146,28 +146,33 @@ def fault_onset_batch(spark: SparkSession, catalog: Catalog, batches: FeedBatche
     onset that a frame in a later file has disproved, so the onsets that
     stand do not depend on how files fell into batches. Each batch looks again
     at the arrival days from its first one on, starting from every flag's last
-    reading before them.
+    reading before them. Frames are kept one row each, with a column per flag.
     """
-    flags_path, day_ends_path = f"{batches.base}/_flags", f"{batches.base}/_flag_day_ends"
+    frames_path, day_ends_path = f"{batches.base}/_flag_frames", f"{batches.base}/_flag_day_ends"
+    names = [s.name for s in catalog.faults]
+    frame_schema = ("source_id string, seq bigint, timestamp bigint, received_at timestamp, "
+                    + "".join(f"{conform.q(n)} boolean, " for n in names) + f"received_date date, {BATCH} bigint")
     event = ["seq", "signal", "source_id", "timestamp", "received_date"]
-    last = F.max_by(F.struct("seq", "timestamp", "received_at", "value"), F.struct("received_at", "seq")).alias("r")
+    last = F.max_by(F.struct("seq", "timestamp", "received_at", "value", "ends"), F.struct("received_at", "seq")).alias("r")
+    day = event_date(F.unix_millis("received_at"))
 
     def handle(batch: DataFrame, batch_id: int) -> None:
         new = batches.new_frames(batch, batch_id)
-        acc = conform.accepted_frames(new.drop("received_date"), catalog, [s.name for s in catalog.faults])
-        long = episodes.flags_long(acc, catalog.faults)
-        write_batch(long.withColumn("received_date", event_date(F.unix_millis("received_at"))), flags_path, batch_id,
-                    ["received_date"])
-        flags = read_before(spark, flags_path, batch_id + 1, FLAG_SCHEMA)
-        added = flags.filter(F.col(BATCH) == batch_id)
-        write_batch(added.groupBy("source_id", "signal", "received_date").agg(last)
+        # Repeated deliveries are dropped where the frames are put in order.
+        acc = conform.accepted_frames(new.drop("received_date"), catalog, names, distinct=False)
+        write_batch(acc.withColumn("received_date", day), frames_path, batch_id, ["received_date"])
+        frames = read_before(spark, frames_path, batch_id + 1, frame_schema)
+        added = frames.filter(F.col(BATCH) == batch_id)
+        edges = episodes.arrival_edges(added, catalog.faults).withColumn("received_date", day)
+        write_batch(edges.groupBy("source_id", "signal", "received_date").agg(last)
                     .select("source_id", "signal", "r.*", "received_date"), day_ends_path, batch_id, ["received_date"])
         first = added.agg(F.min("received_date")).first()[0]
         if first is not None:
             before = (read_before(spark, day_ends_path, batch_id + 1, FLAG_SCHEMA)
                       .filter(F.col("received_date") < F.lit(first)).groupBy("source_id", "signal").agg(last)
                       .select("source_id", "signal", "r.*", F.lit(None).cast("date").alias("received_date")))
-            span = flags.filter(F.col("received_date") >= F.lit(first)).drop(BATCH).unionByName(before)
+            span = (episodes.arrival_edges(frames.filter(F.col("received_date") >= F.lit(first)), catalog.faults)
+                    .drop("frames").withColumn("received_date", day).unionByName(before))
             events = (episodes.reading_onsets(span).filter(F.col("received_date").isNotNull())
                       .select(*event, F.lit(1).cast("long").alias("turn")))
             told = read_before(spark, onsets_path, batch_id, ONSET_SCHEMA)

@@ -178,3 +178,10 @@ def test_streams_over_a_feed_without_rows(spark, sf001, tmp_path):
         (rows if name in ("signal_catalog", "telemetry_history") else rows.limit(0)).write.parquet(f"{root}/{name}.parquet")
     assert streams.history_stream_append(spark, root, str(tmp_path / "a")).count() == 0
     assert streams.stream_csv_ingest(spark, root, str(tmp_path / "b")).count() == 0
+
+
+def test_fault_onsets_keep_one_row_per_frame(spark, sf001, tmp_path):
+    base = str(tmp_path / "onsets")
+    streams.stream_fault_onsets(spark, sf001, base)
+    kept = spark.read.parquet(f"{base}/_flag_frames")
+    assert 0 < kept.count() <= read_table(spark, sf001, "telemetry_frames").count()
