@@ -100,13 +100,18 @@ def header_resolution(lines: DataFrame, catalog: Catalog) -> DataFrame:
 
 
 def coerce_numeric(lines: DataFrame, catalog: Catalog) -> DataFrame:
-    """Leading-number reading of every cell under a timestamp or catalog column."""
-    cells = csv_ingest(lines)
-    known = header_resolution(lines, catalog).filter(F.col("status") != "unknown").select("file_id", "column_pos")
-    c = cells.join(known, ["file_id", "column_pos"])
+    """Leading-number reading of every cell under a timestamp or catalog column.
+
+    The known positions of a file are joined to its lines, which are split into cells only after that.
+    """
+    resolver = _resolver(catalog)
+    at = F.transform("names", lambda n, p: F.when(F.element_at(resolver, F.lower(n)).isNotNull(), p + 1))
+    known = header_names(lines).select("file_id", F.array_compact(at).alias("known"))
+    cells = (data_lines(lines.join(known, "file_id")).select("file_id", "line_no", "cells", F.explode("known").alias("column_pos"))
+             .select("file_id", "line_no", "column_pos", F.try_element_at("cells", "column_pos").alias("cell")))
     v = leading_number(F.col("cell"))
-    return c.select("file_id", "line_no", "column_pos", v.alias("value"),
-                    F.when(v.isNull() & (F.col("cell") != ""), F.col("cell")).alias("raw"))
+    return cells.select("file_id", "line_no", "column_pos", v.alias("value"),
+                        F.when(v.isNull() & (F.col("cell") != ""), F.col("cell")).alias("raw"))
 
 
 def header_positions(lines: DataFrame, catalog: Catalog) -> DataFrame:

@@ -44,3 +44,8 @@ def test_history_window_reaches_the_scan(spark, sf001):
     scan = [line for line in p.splitlines() if "FileScan parquet" in line][0]
     assert "PushedFilters: [" in scan and "GreaterThanOrEqual(timestamp,1769904000000)" in scan
     assert "TakeOrderedAndProject" in p
+
+
+def test_csv_cells_are_not_joined_one_by_one(spark, sf001):
+    joins = [line for line in plan(uploads.coerce_numeric(spark, sf001)).splitlines() if "Join" in line]
+    assert joins and all("column_pos" not in line for line in joins)
