@@ -8,14 +8,15 @@ supply keep their value, and the last write wins.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from heliotel.functions.catalog import Catalog
 from heliotel.functions.numbers import csv_number_sql, fixed
 from heliotel.operators.conform import q
-from heliotel.operators.sequences import colocate, last_known, with_bucket
+from heliotel.operators.sequences import BUCKET, colocate, last_known, parts_for, with_bucket
 from heliotel.operators.signals import flag_lists
+from heliotel.operators.timeline import order_number
 
 # Initial current state written when a store is set up.
 SEED_ROW = {"id": "latest", "timestamp": 0, "speed": 0.0, "soc": 100.0, "pack_voltage": 105.0}
@@ -39,24 +40,34 @@ def latest_upsert(state: DataFrame, updates: DataFrame, catalog: Catalog, order:
 
 
 def change_rows(state: DataFrame, updates: DataFrame, catalog: Catalog, key: str = "source_id",
-                now: Column | None = None, with_arrival: bool = False) -> DataFrame:
+                now: Column | None = None, with_arrival: bool = False, n_updates: int = 0) -> DataFrame:
     """One row per write: the key's merged row after each of ``updates``, in arrival order.
 
     ``seq`` names the update and ``change`` is 'insert' for a new key's first
     write, else 'update'. Identical rows (repeated deliveries) count once.
-    ``with_arrival`` adds the update's ``received_at``.
+    ``with_arrival`` adds the update's ``received_at`` and ``newest``: whether it is the key's last one.
+    ``n_updates``, how many updates there are at most, bounds what one task takes of them.
+
+    The wide updates are shuffled once, by key and time. The stored state goes to them there, one row for
+    each key and time bucket, so a key with many updates never meets in one task.
     """
     order = ["received_at", "seq"]
     values = [c for c in _value_columns(catalog) if c in updates.columns]
-    rows = colocate(with_bucket(updates.select(key, *order, *values), F.unix_millis("received_at")), [key], dedupe=True)
-    new = last_known(rows, [key], order, values).select(F.col(key).alias("id"), *order, *values).withColumn("_new", F.lit(True))
-    # One narrow row per key tells a new key's first write from the others.
-    first = updates.groupBy(F.col(key).alias("id")).agg(F.expr(f"min_by(seq, {_order_key(order, updates)}) AS _first"))
-    known = first.join(state.withColumn("_old", F.lit(True)), "id", "left")
-    return (new.alias("n").join(known.alias("o"), "id").withColumn("_now", F.current_timestamp() if now is None else now)
+    # Updates without an arrival time come first.
+    timed = with_bucket(updates.select(key, *order, *values), F.unix_millis("received_at")).withColumn(BUCKET, F.coalesce(BUCKET, F.lit(-(2 ** 53))))
+    rows = colocate(timed, [key], dedupe=True, parts=parts_for(state.sparkSession, n_updates))
+    new = last_known(rows, [key], order, values).select(F.col(key).alias("id"), BUCKET, *order, *values).withColumn("_new", F.lit(True))
+    # Narrow rows tell a new key's first write, and each key's last one, from the others.
+    ends = timed.groupBy(F.col(key).alias("id"), BUCKET).agg(
+        F.expr(f"min_by(seq, {_order_key(order, updates)}) AS _first"),
+        F.max_by("seq", order_number(F.unix_micros("received_at"), 0, F.col("seq"))).alias("_last"))
+    whole = Window.partitionBy("id").orderBy(BUCKET).rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    ends = ends.select("id", BUCKET, F.first("_first", ignorenulls=True).over(whole).alias("_first"), F.last("_last").over(whole).alias("_last"))
+    known = ends.join(state.withColumn("_old", F.lit(True)), "id", "left")
+    return (new.alias("n").join(known.alias("o"), ["id", BUCKET]).withColumn("_now", F.current_timestamp() if now is None else now)
             .selectExpr(*_merged_row(catalog, state.columns, new.columns), "seq",
                         "CASE WHEN _old IS NULL AND seq = _first THEN 'insert' ELSE 'update' END AS change",
-                        *(["received_at"] if with_arrival else [])))
+                        *(["received_at", "seq <=> _last AS newest"] if with_arrival else [])))
 
 
 def _value_columns(catalog: Catalog) -> list[str]:

@@ -26,7 +26,6 @@ from heliotel.functions.catalog import HISTORY_SIGNALS, Catalog
 from heliotel.functions.keys import source_key
 from heliotel.operators import conform, episodes, signals
 from heliotel.operators import history as hist
-from heliotel.operators.timeline import order_number
 from heliotel.sources import csv_lines as cl
 from heliotel.sources.sinks import path_exists, remove_written
 from heliotel.sources.tables import event_date
@@ -82,6 +81,11 @@ class FeedBatches:
         seen = seen.filter(F.col("received_date").isin(days)).select("seq", "received_date")
         return b.join(seen, ["seq", "received_date"], "left_anti")
 
+    def recorded(self, batch_id: int) -> int:
+        """How many frames the batch brought, once :meth:`record` has written them."""
+        seqs = read_before(self.spark, self.ledger, batch_id + 1, LEDGER_SCHEMA)
+        return seqs.filter(F.col(BATCH) == batch_id).count() if seqs is not None else 0
+
     def next_id(self, batch_id: int) -> int:
         prev = read_before(self.spark, self.ids, batch_id, IDS_SCHEMA)
         last = prev.agg(F.max("last_id")).first()[0] if prev is not None else None
@@ -395,15 +399,16 @@ def state_upsert_batch(spark: SparkSession, catalog: Catalog, batches: FeedBatch
         new = batches.new_frames(batch, batch_id)
         acc = conform.accepted_frames(new.drop("received_date"), catalog, distinct=False)
         batches.record(new.select("seq", "received_date"), batch_id)
-        rows = st.change_rows(current_state(spark, state_root, initial_state, batch_id), acc, catalog, with_arrival=True)
+        rows = st.change_rows(current_state(spark, state_root, initial_state, batch_id), acc, catalog, with_arrival=True,
+                              n_updates=batches.recorded(batch_id))
         write_batch(rows, changes_path, batch_id)
         # An empty batch leaves no folder to read.
         changes = (spark.read.schema(rows.schema).parquet(f"{changes_path}/{BATCH}={batch_id}")
                    if path_exists(spark, f"{changes_path}/{BATCH}={batch_id}") else rows.limit(0))
-        last = changes.groupBy("id").agg(F.max_by("seq", order_number(F.unix_micros("received_at"), 0, F.col("seq"))).alias("seq"))
+        last = changes.filter("newest")
         touched = [r[0] for r in last.select(state_bucket().alias("bucket")).distinct().collect()]  # at most STATE_BUCKETS
-        others = current_state(spark, state_root, initial_state, batch_id, touched).join(last, "id", "left_anti")
-        state = changes.join(last, ["id", "seq"]).select(*initial_state.columns).unionByName(others)
+        others = current_state(spark, state_root, initial_state, batch_id, touched).join(last.select("id"), "id", "left_anti")
+        state = last.select(*initial_state.columns).unionByName(others)
         (state.withColumn("bucket", state_bucket()).repartition("bucket")
          .write.mode("overwrite").option("partitionOverwriteMode", "static")  # which marks a complete folder
          .partitionBy("bucket").parquet(f"{state_root}/{BATCH}={batch_id}"))
