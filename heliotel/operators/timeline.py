@@ -44,9 +44,13 @@ def from_source(rows: DataFrame, origin: str, arrived: Column, id_: Column, merg
 
 
 def last_lines(rows: DataFrame) -> DataFrame:
-    """Uploaded lines of one file, key and event time as one row: per signal the last non-null value in line order."""
-    last = [F.max_by(s, F.when(F.col(s).isNotNull(), F.col("line_no"))).alias(s) for s in HISTORY_SIGNALS]
-    return rows.groupBy("source_id", "timestamp", "received_at", "file_id").agg(*last, F.count("*").alias("lines"))
+    """The accepted lines of one file, key and event time as one row: per signal the last non-null value in line order.
+
+    Rejected lines are passed over here. A filter before it would check every cell of a line once more.
+    """
+    last = [F.max_by(s, F.when(F.col("accepted") & F.col(s).isNotNull(), F.col("line_no"))).alias(s) for s in HISTORY_SIGNALS]
+    lines = rows.groupBy("source_id", "timestamp", "received_at", "file_id").agg(*last, F.count_if("accepted").alias("lines"))
+    return lines.filter("lines > 0")
 
 
 def merge_sources(rows: DataFrame) -> DataFrame:

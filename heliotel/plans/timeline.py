@@ -26,7 +26,7 @@ def timeline_sources(spark: SparkSession, root: str) -> DataFrame:
     stored = read_table(spark, root, "telemetry_history")
     fed = conform.accepted_frames(read_table(spark, root, "telemetry_frames"), catalog, HISTORY_SIGNALS)
     lines = csv_lines.typed_lines(read_table(spark, root, "upload_lines"), read_table(spark, root, "upload_files"), catalog)
-    lines = timeline.last_lines(lines.filter("accepted").select("source_id", "timestamp", "received_at", "file_id", "line_no", *HISTORY_SIGNALS))
+    lines = timeline.last_lines(lines.select("source_id", "timestamp", "received_at", "file_id", "line_no", "accepted", *HISTORY_SIGNALS))
     uploaded = timeline.from_source(lines, "upload", F.col("received_at"), F.col("file_id"), F.col("lines"))
     return (timeline.from_source(stored, "history", F.col("created_at"), F.col("id"))
             .unionByName(timeline.from_source(fed, "feed", F.col("received_at"), F.col("seq"))).unionByName(uploaded))
@@ -40,7 +40,8 @@ def car_timeline(spark: SparkSession, root: str, base: str | None = None, load_i
     base, load = base or run_dir(spark, "car_timeline"), sinks.Load(spark, load_id or uuid.uuid4().hex)
     rows = timeline_sources(spark, root).persist(StorageLevel.DISK_ONLY)
     trusted = F.col("timestamp") >= F.lit(timeline.CLOCK_SET_MS)
-    load.write(timeline.merge_sources(rows.filter(trusted)), f"{base}/timeline", ["event_date"])
+    # With the rows of a date together, the number of files follows the dates and the data, not dates times tasks.
+    load.write(timeline.merge_sources(rows.filter(trusted)).hint("rebalance", "event_date"), f"{base}/timeline", ["event_date"])
     load.write(rows.filter(~trusted).drop("arrival"), f"{base}/unset_clocks")
     load.commit()
     rows.unpersist()

@@ -86,3 +86,15 @@ def test_timeline_accounts_for_every_row(spark, sf001, sf01, tmp_path):
     assert total(rows) + total(unset) == total(timeline_sources(spark, sf001))
     assert unset.filter(F.col("timestamp") >= timeline.CLOCK_SET_MS).count() == 0
     assert rows.select("source_id", "timestamp").distinct().count() == rows.count()
+
+
+def test_timeline_writes_a_date_in_one_place(spark, sf001, tmp_path):
+    setting = "spark.sql.adaptive.coalescePartitions.enabled"
+    before = spark.conf.get(setting)
+    spark.conf.set(setting, "false")  # else so few rows are one task in any case
+    try:
+        car_timeline(spark, sf001, str(tmp_path), "a")
+    finally:
+        spark.conf.set(setting, before)
+    files = [len(list(day.rglob("*.parquet"))) for day in (tmp_path / "timeline").glob("event_date=*")]
+    assert files and set(files) == {1}, files
